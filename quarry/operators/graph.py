@@ -160,3 +160,47 @@ def transition_matrix(edges: DataFrame, index: DataFrame) -> DataFrame:
     by_src = pairs.join(ids.withColumnRenamed("id", "i"), F.col("src") == F.col("_name")).drop("_name")
     by_dst = salted_join(by_src.select("i", "dst", "w"), ids.withColumnRenamed("id", "j"), "dst", "_name", spread_by=["i"])
     return by_dst.select("i", "j", F.col("w").alias("v"))
+
+
+def _graph_sql() -> str:
+    from quarry.sources.graph_text import ADJACENCY_ROWS_SQL
+
+    return ADJACENCY_ROWS_SQL + r""",
+graph AS (SELECT page, min(list_sort(links)) AS links FROM adj_rows GROUP BY page),
+edges AS (SELECT page AS src, unnest(links) AS dst, len(links)::BIGINT AS out_degree FROM graph),
+targets AS (SELECT DISTINCT dst AS page FROM edges),
+ghosts AS (SELECT t.page FROM targets t WHERE NOT EXISTS (SELECT 1 FROM graph g WHERE g.page = t.page)),
+vertices AS (
+  SELECT page, true AS crawled, len(links) = 0 AS dangling FROM graph
+  UNION ALL SELECT page, false, true FROM ghosts
+),
+vindex AS (SELECT page, (row_number() OVER (ORDER BY page) - 1)::BIGINT AS id FROM vertices)"""
+
+
+# Reference answers in DuckDB SQL over the ``adjacency_feed`` line table.
+GRAPH_SQL = _graph_sql()
+
+ADJACENCY_GRAPH_SQL = GRAPH_SQL + "\nSELECT page, links FROM graph\n"
+ADJACENCY_TO_EDGES_SQL = GRAPH_SQL + "\nSELECT src, dst, out_degree FROM edges\n"
+ALL_VERTICES_SQL = GRAPH_SQL + "\nSELECT page, crawled FROM vertices\n"
+GHOST_TARGETS_SQL = GRAPH_SQL + "\nSELECT page FROM ghosts\n"
+CLOSE_GRAPH_SQL = GRAPH_SQL + "\nSELECT page, links FROM graph UNION ALL SELECT page, []::VARCHAR[] FROM ghosts\n"
+PAGES_WITHOUT_INLINKS_SQL = GRAPH_SQL + r"""
+SELECT g.page FROM graph g WHERE NOT EXISTS (SELECT 1 FROM targets t WHERE t.page = g.page)
+"""
+GRAPH_SIZE_SQL = GRAPH_SQL + r"""
+SELECT (SELECT count(*) FROM graph)::BIGINT AS n_pages,
+       (SELECT count(*) FROM vertices)::BIGINT AS n_vertices,
+       (SELECT coalesce(sum(len(links)), 0) FROM graph)::BIGINT AS n_links,
+       (SELECT count(*) FROM graph WHERE len(links) = 0)::BIGINT AS n_sinks,
+       (SELECT count(*) FROM ghosts)::BIGINT AS n_ghosts
+"""
+VERTEX_INDEX_SQL = GRAPH_SQL + "\nSELECT page, id FROM vindex\n"
+ENCODE_EDGES_SQL = GRAPH_SQL + r"""
+SELECT s.id AS i, d.id AS j FROM edges e JOIN vindex s ON e.src = s.page JOIN vindex d ON e.dst = d.page
+"""
+TRANSITION_MATRIX_SQL = GRAPH_SQL + r"""
+SELECT s.id AS i, d.id AS j, count(*) / any_value(e.out_degree) AS v
+FROM edges e JOIN vindex s ON e.src = s.page JOIN vindex d ON e.dst = d.page
+GROUP BY s.id, d.id
+"""

@@ -103,3 +103,80 @@ def identity_like(m: DataFrame) -> DataFrame:
 def identity_matrix(spark, n: int) -> DataFrame:
     """``n x n`` identity ``(k, k, 1.0)`` for k in 0..n-1."""
     return spark.range(n).select(F.col("id").alias("i"), F.col("id").alias("j"), F.lit(1.0).alias("v"))
+
+
+def _entries_sql() -> str:
+    from quarry.sources.matrix_text import COO_FIELDS_SQL
+
+    return COO_FIELDS_SQL + r""",
+a AS (SELECT i, j, sum(v) AS v FROM entries WHERE matrix = 'a' GROUP BY i, j),
+b AS (SELECT i, j, sum(v) AS v FROM entries WHERE matrix = 'b' GROUP BY i, j)"""
+
+
+def _vector_sql() -> str:
+    from quarry.sources.matrix_text import VECTOR_ENTRIES_SQL
+
+    return VECTOR_ENTRIES_SQL.replace("WITH vec_sides", ", vec_sides", 1) + r""",
+x AS (SELECT id, sum(value) AS v FROM vector_rows GROUP BY id)"""
+
+
+# Reference answers in DuckDB SQL over the ``coo_feed`` and ``vector_feed``
+# line tables.
+MATMUL_SQL = _entries_sql() + r"""
+SELECT a.i, b.j, sum(a.v * b.v) AS v FROM a JOIN b ON a.j = b.i GROUP BY a.i, b.j
+"""
+
+MATRIX_VECTOR_PRODUCT_SQL = _entries_sql() + _vector_sql() + r"""
+SELECT b.j AS id, sum(b.v * x.v) AS v FROM b JOIN x ON b.i = x.id GROUP BY b.j
+"""
+
+SCALE_BY_COLUMN_SUMS_SQL = _entries_sql() + _vector_sql() + r"""
+, s AS (SELECT j AS id, sum(v) AS s FROM b GROUP BY j)
+SELECT s.id, x.v * s.s AS v FROM s JOIN x ON s.id = x.id
+"""
+
+MATRIX_DIFF_SQL = _entries_sql() + r"""
+, d AS (
+  SELECT coalesce(a.i, b.i) AS i, coalesce(a.j, b.j) AS j, a.v AS a_v, b.v AS b_v,
+         CASE WHEN b.v IS NULL THEN 'only_a' WHEN a.v IS NULL THEN 'only_b'
+              WHEN round_even(a.v, 3) <> round_even(b.v, 3) THEN 'value' END AS reason
+  FROM a FULL OUTER JOIN b ON a.i = b.i AND a.j = b.j
+)
+SELECT * FROM d WHERE reason IS NOT NULL
+"""
+
+MATRIX_SIZE_SQL = _entries_sql() + r"""
+SELECT matrix, count(*)::BIGINT AS n_entries,
+       count(DISTINCT CAST(i AS VARCHAR) || ',' || CAST(j AS VARCHAR))::BIGINT AS n_cells,
+       count(DISTINCT i)::BIGINT AS n_rows, count(DISTINCT j)::BIGINT AS n_cols
+FROM entries GROUP BY matrix
+"""
+
+COO_TO_SPARSE_ROWS_SQL = _entries_sql() + r"""
+SELECT i, list(struct_pack(j := j, v := v) ORDER BY j) AS cells FROM a GROUP BY i
+"""
+
+IDENTITY_PRODUCT_CHECK_SQL = _entries_sql() + r"""
+, ident AS (SELECT DISTINCT j AS i, j, 1.0 AS v FROM a)
+, prod AS (SELECT a.i, ident.j, sum(a.v * ident.v) AS v FROM a JOIN ident ON a.j = ident.i GROUP BY a.i, ident.j)
+, diff AS (
+  SELECT 1 FROM prod FULL OUTER JOIN a ON prod.i = a.i AND prod.j = a.j
+  WHERE prod.v IS NULL OR a.v IS NULL OR round_even(prod.v, 3) <> round_even(a.v, 3)
+)
+SELECT (SELECT count(*) FROM entries WHERE matrix = 'a')::BIGINT AS n_a,
+       (SELECT count(*) FROM a)::BIGINT AS n_cells,
+       (SELECT count(*) FROM prod)::BIGINT AS n_product,
+       (SELECT count(*) FROM diff)::BIGINT AS n_mismatch
+"""
+
+def _top_vector_sql() -> str:
+    from quarry.sources.matrix_text import VECTOR_ENTRIES_SQL
+
+    return VECTOR_ENTRIES_SQL + r""",
+x AS (SELECT id, sum(value) AS v FROM vector_rows GROUP BY id)
+SELECT id, v AS value, CAST(row_number() OVER (ORDER BY v DESC, id) AS INTEGER) AS position
+FROM x ORDER BY v DESC, id LIMIT 100
+"""
+
+
+TOP_VECTOR_ENTRIES_SQL = _top_vector_sql()

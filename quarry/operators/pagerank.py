@@ -108,26 +108,38 @@ def column_sums(edges: DataFrame) -> DataFrame:
     return edges.groupBy("dst").agg(F.sum("w").alias("s"))
 
 
-def pagerank_round(state: DataFrame, edges: DataFrame, variant: str, n: float, damping: float, sink_weight: float) -> DataFrame:
-    """One round of ``variant``; returns the next rank table, materialized."""
-    base = (1.0 - damping) / n if n else 0.0
+def pagerank_round(
+    state: DataFrame,
+    edges: DataFrame,
+    variant: str,
+    n: float,
+    damping: float,
+    sink_weight: float,
+    sums: DataFrame | None = None,
+) -> DataFrame:
+    """One round of ``variant``: the next rank table ``node, crawled, dangling, rank``.
+
+    The result is lazy; the caller materializes it. ``crawled`` and
+    ``frontier`` need a total over values computed in the same round, so they
+    checkpoint that intermediate table once before taking the total.
+    """
+    base = round(1.0 - damping, 12) / n if n else 0.0
     if variant == "column_scaled":
         lost = _scalar(dangling_mass(state))
-        nxt = state.select(
-            "node", "crawled", "dangling", "s",
-            (F.lit(base) + damping * (F.col("rank") * F.col("s") + F.lit(lost / n))).alias("rank"),
+        scaled = state.join(sums, F.col("node") == F.col("dst"), "left")
+        return scaled.select(
+            "node", "crawled", "dangling",
+            (F.lit(base) + damping * (F.col("rank") * F.coalesce(F.col("s"), F.lit(0.0)) + F.lit(lost / n))).alias("rank"),
         )
-        return _materialize(nxt)
     contrib = rank_contributions(edges, state.where(F.col("rank").isNotNull()))
     joined = state.join(contrib, F.col("node") == F.col("dst"), "left").select(
         "node", "crawled", "dangling", "rank", F.coalesce(F.col("c"), F.lit(0.0)).alias("c")
     )
     if variant == "standard":
         lost = _scalar(dangling_mass(state))
-        nxt = joined.select(
+        return joined.select(
             "node", "crawled", "dangling", (F.lit(base) + damping * (F.col("c") + F.lit(lost / n))).alias("rank")
         )
-        return _materialize(nxt)
     if variant == "crawled":
         staged = _materialize(joined.select("node", "crawled", "dangling", (F.lit(base) + damping * F.col("c")).alias("b")))
         lost = _scalar(staged.where(F.col("dangling")).agg(F.sum("b")))
@@ -155,38 +167,39 @@ def iterate(
     sink_weight: float = 2.0,
     start_state: DataFrame | None = None,
     start_round: int = 0,
+    persist_round: Callable[[int, DataFrame], DataFrame] | None = None,
     on_round: Callable[[int, DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Run ``rounds`` rounds of ``variant`` over ``vertices`` (``node, crawled,
-    dangling``) and weighted ``edges`` (``src, dst, w``).
+    """Run rounds ``start_round+1 .. rounds`` of ``variant`` over ``vertices``
+    (``node, crawled, dangling``) and weighted ``edges`` (``src, dst, w``).
 
     Returns the final rank table ``node, crawled, dangling, rank`` (ghosts
-    have a null rank under ``crawled``). ``start_state``/``start_round``
-    resume from a stored round; ``on_round(k, state)`` is called after each
-    round, for jobs that write every round out.
+    keep a null rank under ``crawled``). ``start_state`` resumes from a stored
+    round. ``persist_round(k, state)`` materializes round k and returns the
+    stored table (default: a reliable checkpoint); jobs pass one that writes
+    the round to their own folder. ``on_round(k, state)`` runs after each
+    stored round.
     """
     if variant not in VARIANTS:
         raise ValueError(f"unknown PageRank variant {variant!r}; expected one of {VARIANTS}")
     checkpoint_root(vertices.sparkSession)
-    vertices = _materialize(vertices.repartition(_partitions(vertices), "node"))
+    parts = _partitions(vertices)
+    vertices = _materialize(vertices.repartition(parts, "node"))
     if variant in ("crawled", "frontier"):
         n = float(vertices.where(F.col("crawled")).count())
     else:
         n = float(vertices.count())
     edges = prepare_edges(edges)
+    sums = _materialize(column_sums(edges).repartition(parts, "dst")) if variant == "column_scaled" else None
     if start_state is None:
         state = initial_state(vertices, variant, n)
         start_round = 0
     else:
-        state = start_state.select("node", "crawled", "dangling", "rank").repartition(_partitions(vertices), "node")
-    if variant == "column_scaled":
-        sums = column_sums(edges)
-        state = state.join(sums, F.col("node") == F.col("dst"), "left").select(
-            "node", "crawled", "dangling", "rank", F.coalesce(F.col("s"), F.lit(0.0)).alias("s")
-        )
+        state = start_state.select("node", "crawled", "dangling", "rank").repartition(parts, "node")
     state = _materialize(state)
+    persist = persist_round or (lambda k, df: _materialize(df))
     for k in range(start_round, rounds):
-        state = pagerank_round(state, edges, variant, n, damping, sink_weight)
+        state = persist(k + 1, pagerank_round(state, edges, variant, n, damping, sink_weight, sums))
         if on_round is not None:
             on_round(k + 1, state)
     return state.select("node", "crawled", "dangling", "rank")
@@ -214,5 +227,62 @@ def damped_update(state: DataFrame, contributions: DataFrame, lost: float, n: fl
     """One standard update: ``(1-d)/N + d (incoming + lost/N)`` for every vertex."""
     return state.join(contributions, F.col("node") == F.col("dst"), "left").select(
         F.col("node").alias("page"),
-        (F.lit((1.0 - damping) / n) + damping * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(lost / n))).alias("rank"),
+        (F.lit(round(1.0 - damping, 12) / n) + damping * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(lost / n))).alias("rank"),
     )
+
+
+def _unrolled_standard_sql(rounds: int, damping: float = 0.85) -> str:
+    """Standard PageRank as ``rounds`` chained CTEs over the graph CTEs."""
+    from quarry.operators.graph import GRAPH_SQL
+
+    parts = [
+        GRAPH_SQL + ",",
+        "n_vertices AS (SELECT count(*)::DOUBLE AS n FROM vertices),",
+        "r0 AS MATERIALIZED (SELECT v.page, v.dangling, 1.0 / n.n AS rank FROM vertices v, n_vertices n),",
+    ]
+    for k in range(1, rounds + 1):
+        prev = f"r{k - 1}"
+        parts.append(
+            f"""r{k} AS MATERIALIZED (
+  SELECT v.page, v.dangling,
+         {round(1 - damping, 12)!r} / n.n + {damping!r} * (coalesce(c.c, 0) + l.lost / n.n) AS rank
+  FROM {prev} v CROSS JOIN n_vertices n
+  CROSS JOIN (SELECT coalesce(sum(rank) FILTER (WHERE dangling), 0) AS lost FROM {prev}) l
+  LEFT JOIN (SELECT e.dst, sum(p.rank / e.out_degree) AS c FROM edges e JOIN {prev} p ON e.src = p.page GROUP BY e.dst) c
+    ON c.dst = v.page
+),"""
+        )
+    parts[-1] = parts[-1].rstrip(",")
+    return "\n".join(parts) + f"\nSELECT page, rank FROM r{rounds}\n"
+
+
+# Reference answers in DuckDB SQL over the ``adjacency_feed`` line table.
+PAGERANK_STANDARD_SQL = _unrolled_standard_sql(10)
+DAMPED_UPDATE_SQL = _unrolled_standard_sql(1)
+TOP_RANKED_PAGES_SQL = (
+    "SELECT page, rank, CAST(row_number() OVER (ORDER BY rank DESC, page) AS INTEGER) AS position FROM ("
+    + PAGERANK_STANDARD_SQL
+    + ") ORDER BY rank DESC, page LIMIT 100"
+)
+def _decode_top_sql() -> str:
+    body = _unrolled_standard_sql(10).rsplit("SELECT page, rank FROM r10", 1)[0]
+    return body + r"""
+SELECT x.id, t.page, t.rank, CAST(row_number() OVER (ORDER BY t.rank DESC, x.id) AS INTEGER) AS position
+FROM r10 t JOIN vindex x ON x.page = t.page
+ORDER BY t.rank DESC, x.id LIMIT 100
+"""
+
+
+DECODE_TOP_RANKS_SQL = _decode_top_sql()
+
+UNIFORM_RANKS_SQL = (
+    _unrolled_standard_sql(0).rsplit("SELECT page, rank FROM r0", 1)[0] + "SELECT page, rank FROM r0\n"
+)
+RANK_CONTRIBUTIONS_SQL = (
+    _unrolled_standard_sql(0).rsplit("SELECT page, rank FROM r0", 1)[0]
+    + "SELECT e.dst AS page, sum(p.rank / e.out_degree) AS incoming FROM edges e JOIN r0 p ON e.src = p.page GROUP BY e.dst\n"
+)
+DANGLING_MASS_SQL = (
+    _unrolled_standard_sql(0).rsplit("SELECT page, rank FROM r0", 1)[0]
+    + "SELECT coalesce(sum(rank) FILTER (WHERE dangling), 0) AS lost FROM r0\n"
+)

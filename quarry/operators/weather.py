@@ -132,3 +132,53 @@ def series_report_line(station: Column, series: Column) -> Column:
         ),
     )
     return F.concat(station, F.lit(",["), F.array_join(entry, ","), F.lit("]"))
+
+
+def _mean_sql(element: str, where: str = "") -> str:
+    cond = f"element = '{element}'{where}"
+    return (
+        f"CAST(sum(value) FILTER (WHERE {cond}) AS DOUBLE) / "
+        f"nullif(count(*) FILTER (WHERE {cond}), 0)"
+    )
+
+
+def _readings_sql() -> str:
+    from quarry.sources.weather import TEMPERATURE_LINES_SQL
+
+    return TEMPERATURE_LINES_SQL
+
+
+# Reference answers in DuckDB SQL over the ``station_obs`` line table.
+STATION_MEANS_SQL = _readings_sql() + f"""
+SELECT station, {_mean_sql('TMIN')} AS mean_tmin, {_mean_sql('TMAX')} AS mean_tmax
+FROM readings GROUP BY station
+"""
+
+STATION_MEANS_BLANK_SKIP_SQL = _readings_sql() + f"""
+SELECT station, {_mean_sql('TMIN')} AS mean_tmin, {_mean_sql('TMAX')} AS mean_tmax
+FROM readings WHERE NOT blank GROUP BY station
+"""
+
+STATION_TMAX_STATS_SQL = _readings_sql() + r"""
+, t AS (SELECT station, CAST(sum(value) AS BIGINT) AS total, count(*)::BIGINT AS n
+        FROM readings WHERE element = 'TMAX' GROUP BY station)
+SELECT station, total, n,
+       CASE WHEN total >= 0 THEN total // n ELSE -((-total) // n) END AS mean_int
+FROM t
+"""
+
+FILE_STATION_SUMMARIES_SQL = _readings_sql() + r"""
+SELECT "file", station, element, CAST(sum(value) AS BIGINT) AS total, count(*)::BIGINT AS n
+FROM readings GROUP BY "file", station, element
+"""
+
+MERGE_STATION_SUMMARIES_SQL = _readings_sql() + r"""
+SELECT station, element, CAST(sum(value) AS BIGINT) AS total, count(*)::BIGINT AS n,
+       CAST(sum(value) AS DOUBLE) / count(*) AS mean
+FROM readings GROUP BY station, element
+"""
+
+STATION_YEAR_MEANS_SQL = _readings_sql() + f"""
+SELECT station, year, {_mean_sql('TMIN')} AS mean_tmin, {_mean_sql('TMAX')} AS mean_tmax
+FROM readings WHERE year IS NOT NULL GROUP BY station, year
+"""

@@ -21,16 +21,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; it is used as
     is. A session without one (a local test run) gets a fresh local folder,
-    which is then registered with the SparkContext.
+    registered with ``SparkContext.setCheckpointDir``.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

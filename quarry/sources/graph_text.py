@@ -110,3 +110,42 @@ def initial_layout_line(page: Column, links: Column) -> Column:
 
 def ranked_layout_line(page: Column, rank: Column, links: Column) -> Column:
     return F.concat_ws(SEPARATOR, page, rank.cast("string"), F.array_join(links, ","))
+
+
+# Reference answers in DuckDB SQL over the ``adjacency_feed`` and
+# ``page_dump`` line tables.
+ADJACENCY_ROWS_SQL = r"""
+WITH adj_sep AS (
+  SELECT "file", "offset", line, strpos(line, '~~~') AS sep FROM adjacency_feed
+), adj_parts AS (
+  SELECT "file", "offset", line,
+         CASE WHEN sep > 0 THEN trim(left(line, sep - 1)) END AS page,
+         CASE WHEN sep > 0 THEN substr(line, sep + 3) END AS rest,
+         CASE WHEN sep = 0 THEN 'no_separator' WHEN trim(left(line, sep - 1)) = '' THEN 'empty_page' END AS reason
+  FROM adj_sep
+), adj_rows AS (
+  SELECT "file", "offset", page,
+         list_filter(list_transform(string_split(rest, ','), lambda x: trim(x)), lambda x: x <> '') AS links
+  FROM adj_parts WHERE reason IS NULL
+)"""
+
+READ_ADJACENCY_SQL = ADJACENCY_ROWS_SQL + r"""
+SELECT "file", "offset", page, links FROM adj_rows
+"""
+
+ADJACENCY_REJECTS_SQL = ADJACENCY_ROWS_SQL + r"""
+SELECT "file", "offset", line, reason FROM adj_parts WHERE reason IS NOT NULL
+"""
+
+READ_PAGE_DUMP_SQL = r"""
+SELECT "file", "offset", left(line, strpos(line, ':') - 1) AS page, substr(line, strpos(line, ':') + 1) AS html
+FROM page_dump WHERE strpos(line, ':') > 0
+"""
+
+ARTICLE_PAGES_SQL = r"""
+WITH d AS (
+  SELECT "file", "offset", left(line, strpos(line, ':') - 1) AS page, substr(line, strpos(line, ':') + 1) AS html
+  FROM page_dump WHERE strpos(line, ':') > 0
+)
+SELECT * FROM d WHERE page <> '' AND strpos(page, '~') = 0
+"""

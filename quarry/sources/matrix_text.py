@@ -88,3 +88,51 @@ def vector_line(key: F.Column, value: F.Column) -> F.Column:
 def coo_product_line(i: F.Column, j: F.Column, v: F.Column) -> F.Column:
     """``i ,j ,v``: the product layout, with a space before each comma."""
     return F.concat_ws(" ,", i.cast("string"), j.cast("string"), v.cast("string"))
+
+
+# Reference answers in DuckDB SQL over the ``coo_feed`` and ``vector_feed``
+# line tables.
+COO_FIELDS_SQL = r"""
+WITH coo_split AS (
+  SELECT matrix, "file", "offset", line, string_split(line, ',') AS p FROM coo_feed
+), coo_typed AS (
+  SELECT matrix, "file", "offset", line, len(p) AS n_fields,
+         CASE WHEN regexp_full_match(trim(p[1]), '[+-]?[0-9]+') THEN TRY_CAST(trim(p[1]) AS BIGINT) END AS i,
+         CASE WHEN regexp_full_match(trim(p[2]), '[+-]?[0-9]+') THEN TRY_CAST(trim(p[2]) AS BIGINT) END AS j,
+         CASE WHEN regexp_full_match(trim(p[3]), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trim(p[3]) AS DOUBLE) END AS v
+  FROM coo_split
+), coo AS (
+  SELECT *, CASE WHEN n_fields <> 3 THEN 'fields'
+                 WHEN i IS NULL OR j IS NULL OR v IS NULL THEN 'number' END AS reason
+  FROM coo_typed
+), entries AS (
+  SELECT matrix, "file", "offset", i, j, v FROM coo WHERE reason IS NULL
+)"""
+
+READ_COO_SQL = COO_FIELDS_SQL + r"""
+SELECT matrix, "file", "offset", i, j, v FROM entries
+"""
+
+COO_REJECTS_SQL = COO_FIELDS_SQL + r"""
+SELECT matrix, "file", "offset", line, reason FROM coo WHERE reason IS NOT NULL
+"""
+
+VECTOR_ENTRIES_SQL = r"""
+WITH vec_sides AS (
+  SELECT "file", "offset", trim(left(line, strpos(line, ':') - 1)) AS id_text,
+         trim(substr(line, strpos(line, ':') + 1)) AS value_text
+  FROM vector_feed WHERE strpos(line, ':') > 0
+), vec AS (
+  SELECT "file", "offset",
+         CASE WHEN regexp_full_match(id_text, '[+-]?[0-9]+') THEN TRY_CAST(id_text AS BIGINT) END AS id,
+         CASE WHEN regexp_full_match(value_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(value_text AS DOUBLE) END AS value
+  FROM vec_sides
+), vector_rows AS (
+  SELECT * FROM vec WHERE id IS NOT NULL AND value IS NOT NULL
+)"""
+
+READ_VECTOR_SQL = VECTOR_ENTRIES_SQL + r"""
+SELECT "file", "offset", id, value FROM vector_rows
+"""

@@ -43,3 +43,29 @@ def read_sales_csv(lines: DataFrame) -> DataFrame:
     return lines.where((line != "") & (line != SALES_HEADER) & (n_fields > COUNTRY_FIELD)).select(
         "file", "offset", F.nullif(parsed[f"f{COUNTRY_FIELD}"], F.lit("")).alias("country")
     )
+
+
+# Reference answers in DuckDB SQL over the ``sales_feed`` line table.
+READ_SALES_FEED_SQL = r"""
+WITH f AS (
+  SELECT "file", "offset", string_split(regexp_replace(line, ',+$', ''), ',') AS parts FROM sales_feed
+)
+SELECT "file", "offset", parts[8] AS country FROM f WHERE len(parts) >= 8
+"""
+
+READ_SALES_CSV_SQL = r"""
+WITH l AS (
+  SELECT "file", "offset", line FROM sales_feed
+  WHERE line <> '' AND line <> 'order_ref,sku,channel,qty,unit_price,sold_at,store,country'
+), f AS (
+  SELECT "file", "offset",
+         len(string_split(regexp_replace(line, '"([^"]|"")*"', '', 'g'), ',')) AS n_fields,
+         regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS fields
+  FROM l
+)
+SELECT "file", "offset",
+       nullif(CASE WHEN fields[8] LIKE '"%"' AND length(fields[8]) >= 2
+                   THEN replace(fields[8][2:length(fields[8]) - 1], '""', '"')
+                   ELSE fields[8] END, '') AS country
+FROM f WHERE n_fields >= 8
+"""

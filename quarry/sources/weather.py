@@ -39,7 +39,7 @@ def observation_fields(lines: DataFrame) -> DataFrame:
         (value_text == "").alias("blank"),
         parse_int(value_text, "int").alias("parsed"),
         F.when(year_text != "", year_text.cast("int")).alias("year"),
-        F.when(date_text.rlike(r"^[0-9]{8}$"), F.try_to_date(date_text, F.lit("yyyyMMdd"))).alias("obs_date"),
+        F.when(date_text.rlike(r"^[0-9]{8}$"), F.try_to_date(date_text, "yyyyMMdd")).alias("obs_date"),
     )
     value_ok = F.col("blank") | F.col("parsed").isNotNull()
     reason = (
@@ -96,3 +96,53 @@ def temperature_lines(lines: DataFrame, blank: str = "zero") -> DataFrame:
     return obs.select(
         "file", "station", "year", "element", F.coalesce(F.col("parsed"), F.lit(0)).alias("value")
     )
+
+
+# Reference answers in DuckDB SQL over the ``station_obs`` line table. The
+# shared prefix splits each line once (trailing empty fields dropped) and
+# names the outcome of every acceptance rule.
+OBSERVATION_FIELDS_SQL = r"""
+WITH obs_split AS (
+  SELECT "file", "offset", line, string_split(regexp_replace(line, ',+$', ''), ',') AS p FROM station_obs
+), obs_fields AS (
+  SELECT "file", "offset", line, len(p) AS n_fields, p[1] AS station, p[2] AS date_text,
+         trim(p[3]) AS element, trim(p[4]) AS vt
+  FROM obs_split
+), obs_values AS (
+  SELECT *, vt = '' AS blank,
+         CASE WHEN regexp_full_match(vt, '[+-]?[0-9]+') THEN TRY_CAST(vt AS INTEGER) END AS parsed,
+         CASE WHEN regexp_matches(date_text, '^[0-9]{4}') THEN CAST(left(date_text, 4) AS INTEGER) END AS year
+  FROM obs_fields
+), obs AS (
+  SELECT *,
+         CASE WHEN n_fields < 4 THEN 'short'
+              WHEN NOT coalesce(blank OR parsed IS NOT NULL, false) THEN 'value'
+              WHEN year IS NULL THEN 'date' END AS reason,
+         n_fields >= 4 AND coalesce(blank OR parsed IS NOT NULL, false) AS value_ok
+  FROM obs_values
+)"""
+
+READ_STATION_OBS_SQL = OBSERVATION_FIELDS_SQL + r"""
+SELECT "file", "offset", station,
+       CASE WHEN regexp_full_match(date_text, '[0-9]{8}') THEN CAST(try_strptime(date_text, '%Y%m%d') AS DATE) END AS obs_date,
+       year, element, coalesce(parsed, 0) AS value
+FROM obs WHERE reason IS NULL
+"""
+
+STATION_OBS_REJECTS_SQL = OBSERVATION_FIELDS_SQL + r"""
+SELECT "file", "offset", line, reason FROM obs WHERE reason IS NOT NULL
+"""
+
+TEMPERATURE_READINGS_SQL = OBSERVATION_FIELDS_SQL + r"""
+SELECT "file", "offset", station,
+       CASE WHEN regexp_full_match(date_text, '[0-9]{8}') THEN CAST(try_strptime(date_text, '%Y%m%d') AS DATE) END AS obs_date,
+       year, element, coalesce(parsed, 0) AS value
+FROM obs WHERE reason IS NULL AND element IN ('TMIN', 'TMAX')
+"""
+
+# Readings for the station statistics: the date is not required.
+TEMPERATURE_LINES_SQL = OBSERVATION_FIELDS_SQL + r""",
+readings AS (
+  SELECT "file", station, year, element, coalesce(parsed, 0) AS value, blank
+  FROM obs WHERE value_ok AND element IN ('TMIN', 'TMAX')
+)"""
