@@ -19,9 +19,22 @@ def split_fields(line: Column, sep: str = ",") -> Column:
     """Split at every ``sep`` after dropping trailing empty fields.
 
     This is the field list of a line as a line-splitting mapper sees it:
-    ``"a,b,,"`` gives ``["a", "b"]`` and ``""`` gives ``[""]``.
+    ``"a,b,,"`` gives ``["a", "b"]`` and ``""`` gives ``[""]``. Trailing
+    separators are removed with a plain trim, not a regular expression.
     """
-    return F.split(F.regexp_replace(line, f"{sep}+$", ""), sep, -1)
+    trimmed = F.rtrim(line, F.lit(sep))
+    return F.split(trimmed, sep, -1)
+
+
+def computed_once(value: Column) -> Column:
+    """Wrap a per-row value so the optimizer evaluates it once.
+
+    Filters are pushed below projections, which copies an expression such as
+    a split into every predicate that reads it. A one-element ``explode`` is a
+    boundary the optimizer does not inline, so the value is computed once per
+    row and the filters read the result. Use it in ``select``.
+    """
+    return F.explode(F.array(value))
 
 
 def field(fields: Column, index: int) -> Column:

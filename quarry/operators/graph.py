@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import salted_join
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, checkpointed
 
 
 def adjacency_graph(adjacency: DataFrame) -> DataFrame:
@@ -102,11 +102,8 @@ def dense_index(names: DataFrame, column: str = "page", buckets: int | None = No
     checkpoint_root(spark)
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucketed = (
-        names.select(column)
-        .repartitionByRange(buckets, column)
-        .withColumn("_bucket", F.spark_partition_id())
-        .checkpoint(eager=True)
+    bucketed = checkpointed(
+        names.select(column).repartitionByRange(buckets, column).withColumn("_bucket", F.spark_partition_id())
     )
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

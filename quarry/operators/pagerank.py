@@ -16,24 +16,29 @@ no convergence test.
 * ``column_scaled``: as standard with ``c(v) = r(v) * sum of 1/deg(u)``
   over links u -> v, the packaged matrix program's literal product.
 
-Plan shape per round. The weighted edges are repartitioned by source once
-and checkpointed, which keeps their hash partitioning; the rank table is kept
-hash-partitioned by vertex with the same number of partitions. The join of
-edges and ranks then needs no shuffle, and the only exchange of a round is
-the partially aggregated sum per destination. Every round ends in a reliable
-checkpoint, so lineage stays one round long and a lost executor costs at
-most one round. Scalars (N and L) are the only values brought to the driver.
+Plan shape per round. Every stored table is first cut from its lineage with
+a reliable checkpoint (computed once: it is persisted before the checkpoint
+is written), so a lost executor costs at most one round. A reliable
+checkpoint forgets how its rows were partitioned, so the working copy is then
+hash-partitioned by key and cached: the weighted edges by source once for all
+rounds, the rank table by vertex after every round, both with
+``spark.sql.shuffle.partitions`` partitions. The join of edges and ranks and
+the join of ranks and contributions then need no exchange; the only shuffle
+of a round is the partially aggregated sum per destination (plus the rank
+table's own repartition, V rows, never the E edge rows). Scalars (N and L)
+are the only values brought to the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import adjacency_to_edges, ghost_targets, weighted_edges
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, checkpointed
 
 VARIANTS = ("standard", "crawled", "frontier", "column_scaled")
 
@@ -84,14 +89,19 @@ def _scalar(df: DataFrame) -> float:
     return float(value) if value is not None else 0.0
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+def _cached(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Working copy, hash-partitioned by ``key`` and cached, so joins on that key need no exchange."""
+    if key is not None:
+        df = df.repartition(_partitions(df), key)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
 
 
 def prepare_edges(edges: DataFrame) -> DataFrame:
-    """Edges hash-partitioned by source and materialized once for all rounds."""
+    """Edges cut from their lineage, then hash-partitioned by source and cached for all rounds."""
     checkpoint_root(edges.sparkSession)
-    return _materialize(edges.repartition(_partitions(edges), "src"))
+    return _cached(checkpointed(edges), "src")
 
 
 def initial_state(vertices: DataFrame, variant: str, n: float) -> DataFrame:
@@ -99,8 +109,7 @@ def initial_state(vertices: DataFrame, variant: str, n: float) -> DataFrame:
     start = F.lit(1.0 / n if n else 0.0)
     if variant in ("crawled", "frontier"):
         start = F.when(F.col("crawled"), start)
-    state = vertices.select("node", "crawled", "dangling", start.alias("rank"))
-    return state.repartition(_partitions(vertices), "node")
+    return vertices.select("node", "crawled", "dangling", start.alias("rank"))
 
 
 def column_sums(edges: DataFrame) -> DataFrame:
@@ -116,13 +125,16 @@ def pagerank_round(
     damping: float,
     sink_weight: float,
     sums: DataFrame | None = None,
+    scratch: list | None = None,
 ) -> DataFrame:
     """One round of ``variant``: the next rank table ``node, crawled, dangling, rank``.
 
-    The result is lazy; the caller materializes it. ``crawled`` and
-    ``frontier`` need a total over values computed in the same round, so they
-    checkpoint that intermediate table once before taking the total.
+    The result is lazy; the caller stores it. ``crawled`` and ``frontier``
+    need a total over values computed in the same round, so they cache that
+    intermediate table (appended to ``scratch`` for the caller to release
+    once the round is stored) before taking the total.
     """
+    scratch = scratch if scratch is not None else []
     base = round(1.0 - damping, 12) / n if n else 0.0
     if variant == "column_scaled":
         lost = _scalar(dangling_mass(state))
@@ -141,13 +153,15 @@ def pagerank_round(
             "node", "crawled", "dangling", (F.lit(base) + damping * (F.col("c") + F.lit(lost / n))).alias("rank")
         )
     if variant == "crawled":
-        staged = _materialize(joined.select("node", "crawled", "dangling", (F.lit(base) + damping * F.col("c")).alias("b")))
+        staged = _cached(joined.select("node", "crawled", "dangling", (F.lit(base) + damping * F.col("c")).alias("b")))
+        scratch.append(staged)
         lost = _scalar(staged.where(F.col("dangling")).agg(F.sum("b")))
         return staged.select(
             "node", "crawled", "dangling", F.when(F.col("crawled"), F.col("b") + F.lit(lost / n)).alias("rank")
         )
     if variant == "frontier":
-        staged = _materialize(joined)
+        staged = _cached(joined)
+        scratch.append(staged)
         sinks = F.when(F.col("crawled") & F.col("dangling"), F.col("rank"))
         ghosts = F.when(~F.col("crawled"), F.col("c"))
         lost_row = staged.agg(F.sum(sinks).alias("s"), F.sum(ghosts).alias("g")).first()
@@ -183,25 +197,33 @@ def iterate(
     if variant not in VARIANTS:
         raise ValueError(f"unknown PageRank variant {variant!r}; expected one of {VARIANTS}")
     checkpoint_root(vertices.sparkSession)
-    parts = _partitions(vertices)
-    vertices = _materialize(vertices.repartition(parts, "node"))
+    vertices = _cached(checkpointed(vertices), "node")
     if variant in ("crawled", "frontier"):
         n = float(vertices.where(F.col("crawled")).count())
     else:
         n = float(vertices.count())
     edges = prepare_edges(edges)
-    sums = _materialize(column_sums(edges).repartition(parts, "dst")) if variant == "column_scaled" else None
+    sums = _cached(checkpointed(column_sums(edges)), "dst") if variant == "column_scaled" else None
     if start_state is None:
-        state = initial_state(vertices, variant, n)
+        state = checkpointed(initial_state(vertices, variant, n))
         start_round = 0
     else:
-        state = start_state.select("node", "crawled", "dangling", "rank").repartition(parts, "node")
-    state = _materialize(state)
-    persist = persist_round or (lambda k, df: _materialize(df))
+        state = start_state.select("node", "crawled", "dangling", "rank")
+    state = _cached(state, "node")
+    vertices.unpersist()
+    store = persist_round or (lambda k, df: checkpointed(df))
     for k in range(start_round, rounds):
-        state = persist(k + 1, pagerank_round(state, edges, variant, n, damping, sink_weight, sums))
+        scratch: list = []
+        stored = store(k + 1, pagerank_round(state, edges, variant, n, damping, sink_weight, sums, scratch))
+        nxt = _cached(stored, "node")
+        for df in scratch + [state]:
+            df.unpersist()
+        state = nxt
         if on_round is not None:
             on_round(k + 1, state)
+    edges.unpersist()
+    if sums is not None:
+        sums.unpersist()
     return state.select("node", "crawled", "dangling", "rank")
 
 
@@ -214,9 +236,14 @@ def pagerank(
 ) -> DataFrame:
     """Ranks ``page, rank`` of an adjacency graph (``page, links``).
 
+    The graph is stored once (reliable checkpoint), so its vertices and edges
+    are derived from the stored rows rather than from a second parse.
+
     ``standard``, ``frontier`` and ``column_scaled`` give one row per vertex
     (pages and ghosts); ``crawled`` gives one row per page.
     """
+    checkpoint_root(graph.sparkSession)
+    graph = checkpointed(graph)
     state = iterate(graph_vertices(graph), graph_edges(graph), variant, rounds, damping, sink_weight)
     if variant == "crawled":
         state = state.where(F.col("crawled"))

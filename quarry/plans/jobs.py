@@ -22,7 +22,7 @@ from quarry.operators import pagerank as pr
 from quarry.operators import sales as sales_ops
 from quarry.operators import weather as wx
 from quarry.operators.ranking import top_k
-from quarry.session import checkpoint_root, is_spark_output, list_dir
+from quarry.session import checkpoint_root, checkpointed, is_spark_output, list_dir
 from quarry.sources import graph_text, matrix_text
 from quarry.sources.lines import read_lines
 from quarry.sources.sales import read_sales_feed
@@ -40,6 +40,19 @@ class JobResult:
     counts: dict[str, int]
 
 
+# ---------------------------------------------------------------- tables
+
+
+def store_table(df: DataFrame, target: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``target`` and return the stored table.
+
+    Used for quarantine tables of rejected lines and for stored summaries:
+    later jobs read the stored rows, not a recomputation of the input.
+    """
+    df.write.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
 # ---------------------------------------------------------------- sales
 
 
@@ -163,7 +176,7 @@ def page_dump_rank_top100(spark: SparkSession, source: str, target: str, rounds:
     """
     checkpoint_root(spark)
     graph = parsed_link_graph(spark, source, fmt)
-    graph = graph.checkpoint(eager=True)
+    graph = checkpointed(graph)
     fits = graph_text.fits_adjacency_layout(F.col("page"), F.col("links"))
     if not is_spark_output(spark, f"{target}/graph"):
         write_lines(graph.where(fits), graph_text.initial_layout_line(F.col("page"), F.col("links")), f"{target}/graph", mode="overwrite")
@@ -189,7 +202,8 @@ def page_dump_frontier_top100(
 ) -> DataFrame:
     """The in-memory ranking program's recurrence over a dump's link graph;
     writes the top 100 vertices as one ordered file of ``(name,rank)`` lines."""
-    graph = parsed_link_graph(spark, source, fmt)
+    checkpoint_root(spark)
+    graph = checkpointed(parsed_link_graph(spark, source, fmt))
     state = pr.iterate(pr.graph_vertices(graph), pr.graph_edges(graph), "frontier", rounds, sink_weight=sink_weight)
     top = _ranked_top(state).persist()
     line = F.concat(F.lit("("), F.col("page"), F.lit(","), F.col("rank").cast("string"), F.lit(")"))
@@ -238,14 +252,14 @@ def indexed_rank_job(
     same doubles.
     """
     checkpoint_root(spark)
-    graph = _adjacency_graph(spark, source, fmt)
+    graph = checkpointed(_adjacency_graph(spark, source, fmt))
     if is_spark_output(spark, f"{target}/index"):
         index = graph_text_dictionary(spark, f"{target}/index")
     else:
-        index = graph_ops.vertex_index(graph).checkpoint(eager=True)
+        index = checkpointed(graph_ops.vertex_index(graph))
         write_vertex_index(index, f"{target}/index", mode="overwrite")
     edges = graph_ops.adjacency_to_edges(graph)
-    matrix = graph_ops.transition_matrix(edges, index).checkpoint(eager=True)
+    matrix = checkpointed(graph_ops.transition_matrix(edges, index))
     if not is_spark_output(spark, f"{target}/matrix"):
         write_transition_rows(index, matrix, f"{target}/matrix", mode="overwrite")
     sources = matrix.select(F.col("i").alias("node")).distinct()
@@ -303,7 +317,7 @@ def sparse_product_job(spark: SparkSession, source: str, target: str, fmt: str =
         a = matrix_text.read_coo(read_lines(spark, f"{source}/mat_a", "text"))
         b = matrix_text.read_coo(read_lines(spark, f"{source}/mat_b", "text"))
     checkpoint_root(spark)
-    product = matrix_ops.matmul(a, b).checkpoint(eager=True)
+    product = checkpointed(matrix_ops.matmul(a, b))
     write_lines(product, matrix_text.coo_product_line(F.col("i"), F.col("j"), F.col("v")), target)
     counts = {"a": a.count(), "b": b.count(), "product": product.count()}
     return JobResult(product, counts)

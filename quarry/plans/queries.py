@@ -20,7 +20,7 @@ from quarry.operators import sales as sales_ops
 from quarry.operators import weather as wx
 from quarry.operators.ranking import top_k
 from quarry.plans import jobs
-from quarry.session import scratch_dir
+from quarry.session import checkpointed, scratch_dir
 from quarry.sources import graph_text, matrix_text
 from quarry.sources import sales as sales_src
 from quarry.sources import weather as weather_src
@@ -51,7 +51,9 @@ def read_station_obs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def station_obs_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    return weather_src.station_obs_rejects(_lines(spark, tables, "station_obs"))
+    """Rejected observation lines, written to a quarantine table."""
+    rejects = weather_src.station_obs_rejects(_lines(spark, tables, "station_obs"))
+    return jobs.store_table(rejects, scratch_dir(spark, "station-obs-quarantine"))
 
 
 def read_page_dump(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,7 +69,9 @@ def read_adjacency(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def adjacency_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    return graph_text.adjacency_rejects(_lines(spark, tables, "adjacency_feed"))
+    """Rejected adjacency lines, written to a quarantine table."""
+    rejects = graph_text.adjacency_rejects(_lines(spark, tables, "adjacency_feed"))
+    return jobs.store_table(rejects, scratch_dir(spark, "adjacency-quarantine"))
 
 
 def read_coo(spark: SparkSession, tables: str) -> DataFrame:
@@ -75,7 +79,9 @@ def read_coo(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def coo_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    return matrix_text.coo_rejects(_lines(spark, tables, "coo_feed", ("matrix",)))
+    """Rejected matrix lines, written to a quarantine table."""
+    rejects = matrix_text.coo_rejects(_lines(spark, tables, "coo_feed", ("matrix",)))
+    return jobs.store_table(rejects, scratch_dir(spark, "coo-quarantine"))
 
 
 def read_vector(spark: SparkSession, tables: str) -> DataFrame:
@@ -121,15 +127,14 @@ def station_tmax_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def file_station_summaries(spark: SparkSession, tables: str) -> DataFrame:
-    return wx.file_station_summaries(_readings(spark, tables))
+    """Per-file partial sums and counts, stored as a summary table."""
+    summaries = wx.file_station_summaries(_readings(spark, tables))
+    return jobs.store_table(summaries, scratch_dir(spark, "station-summaries"))
 
 
 def merge_station_summaries(spark: SparkSession, tables: str) -> DataFrame:
-    """Summaries are stored per file as a table, then merged."""
-    summaries = file_station_summaries(spark, tables)
-    path = scratch_dir(spark, "station-summaries")
-    summaries.write.parquet(path)
-    return wx.merge_station_summaries(spark.read.parquet(path))
+    """Merge the stored per-file summary table into per-station totals and means."""
+    return wx.merge_station_summaries(file_station_summaries(spark, tables))
 
 
 def station_year_means(spark: SparkSession, tables: str) -> DataFrame:
@@ -202,8 +207,8 @@ def transition_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _start(spark: SparkSession, tables: str):
-    graph = adjacency_graph(spark, tables)
-    vertices = pr.graph_vertices(graph).checkpoint(eager=True)
+    graph = checkpointed(adjacency_graph(spark, tables))
+    vertices = checkpointed(pr.graph_vertices(graph))
     n = vertices.count()
     ranks = vertices.withColumn("rank", F.lit(1.0 / n if n else 0.0))
     return graph, vertices, ranks, n
@@ -259,8 +264,8 @@ def top_ranked_pages(spark: SparkSession, tables: str) -> DataFrame:
 def decode_top_ranks(spark: SparkSession, tables: str) -> DataFrame:
     """Standard PageRank on integer ids (dictionary and transition matrix),
     then the names of the top 100 restored by a join with the dictionary."""
-    graph = adjacency_graph(spark, tables)
-    index = graph_ops.vertex_index(graph).checkpoint(eager=True)
+    graph = checkpointed(adjacency_graph(spark, tables))
+    index = checkpointed(graph_ops.vertex_index(graph))
     matrix = graph_ops.transition_matrix(graph_ops.adjacency_to_edges(graph), index)
     sources = matrix.select(F.col("i").alias("node")).distinct().withColumn("_out", F.lit(True))
     vertices = index.select(F.col("id").alias("node")).join(sources, "node", "left").select(
@@ -318,7 +323,7 @@ def link_graph_size(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def link_graph_ranks(spark: SparkSession, tables: str) -> DataFrame:
-    return pr.pagerank(link_graph(spark, tables).checkpoint(eager=True), "standard", 10)
+    return pr.pagerank(link_graph(spark, tables), "standard", 10)
 
 
 def top_pages(spark: SparkSession, tables: str) -> DataFrame:
@@ -379,8 +384,8 @@ def sparse_product_job(spark: SparkSession, tables: str) -> DataFrame:
 def identity_product_check(spark: SparkSession, tables: str) -> DataFrame:
     """Multiply matrix a by an identity over its columns and compare with a."""
     entries = read_coo(spark, tables).where(F.col("matrix") == "a").select("i", "j", "v")
-    cells = matrix_ops.combine(entries).checkpoint(eager=True)
-    product = matrix_ops.matmul(cells, matrix_ops.identity_like(cells)).checkpoint(eager=True)
+    cells = checkpointed(matrix_ops.combine(entries))
+    product = checkpointed(matrix_ops.matmul(cells, matrix_ops.identity_like(cells)))
     mismatches = matrix_ops.matrix_diff(product, cells)
     return (
         entries.agg(F.count(F.lit(1)).alias("n_a"))

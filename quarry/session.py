@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -32,6 +33,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut ``df`` from its lineage with a reliable checkpoint, computing it once.
+
+    A reliable checkpoint is written to the shared checkpoint directory, so a
+    lost executor never forces a recomputation of earlier stages. The rows
+    are persisted while the checkpoint is written; otherwise Spark would
+    compute them twice (once for the action, once for the files).
+    """
+    checkpoint_root(df.sparkSession)
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cut = staged.checkpoint(eager=True)
+    staged.unpersist()
+    return cut
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder name below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.fields import parse_decimal, parse_int
+from quarry.functions.fields import computed_once, parse_decimal, parse_int
 
 
 def _coo_parts(lines: DataFrame) -> DataFrame:
     parts = F.split(F.col("line"), ",", -1)
     cols = [F.col(c) for c in lines.columns]
-    out = lines.select(*cols, parts.alias("_p")).select(
+    out = lines.select(*cols, computed_once(parts).alias("_p")).select(
         *cols,
         F.size("_p").alias("_n"),
         parse_int(F.trim(F.get("_p", 0)), "bigint").alias("i"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.fields import field, split_fields
+from quarry.functions.fields import computed_once, field, split_fields
 
 COUNTRY_FIELD = 7
 SALES_HEADER = "order_ref,sku,channel,qty,unit_price,sold_at,store,country"
@@ -24,7 +24,7 @@ def read_sales_feed(lines: DataFrame) -> DataFrame:
     """
     fields = split_fields(F.col("line"))
     return (
-        lines.select("file", "offset", fields.alias("_f"))
+        lines.select("file", "offset", computed_once(fields).alias("_f"))
         .where(F.size("_f") > COUNTRY_FIELD)
         .select("file", "offset", field(F.col("_f"), COUNTRY_FIELD).alias("country"))
     )

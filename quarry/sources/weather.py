@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.fields import field, parse_int, split_fields
+from quarry.functions.fields import computed_once, field, parse_int, split_fields
 
 TEMPERATURE_ELEMENTS = ("TMIN", "TMAX")
 
@@ -28,7 +28,7 @@ def observation_fields(lines: DataFrame) -> DataFrame:
     value_text = F.trim(field(F.col("_f"), 3))
     date_text = field(F.col("_f"), 1)
     year_text = F.regexp_extract(date_text, r"^([0-9]{4})", 1)
-    out = lines.select("file", "offset", "line", f.alias("_f")).select(
+    out = lines.select("file", "offset", "line", computed_once(f).alias("_f")).select(
         "file",
         "offset",
         "line",

@@ -115,6 +115,20 @@ def test_page_dump_jobs_write_layouts(spark, tmp_path):
     assert len(lines) == 4 and " , " in lines[0]
 
 
+def test_bzip2_dump_reads_like_plain_text(spark, tmp_path):
+    import bz2
+
+    from quarry.operators.links import link_graph
+    from quarry.sources.graph_text import read_page_dump
+
+    page = 'A:<html><div id="bodyContent"><a href="./B.html"/></div></html>'
+    (tmp_path / "dump").mkdir()
+    (tmp_path / "dump" / "pages-1.xml.bz2").write_bytes(bz2.compress((page + "\n").encode("utf-8")))
+    _write(str(tmp_path / "dump" / "pages-2.xml"), ['C:<html><div id="bodyContent"/></html>'])
+    got = {r["page"]: r["links"] for r in link_graph(read_page_dump(read_text_files(spark, str(tmp_path / "dump")))).collect()}
+    assert got == {"A": ["B"], "C": []}
+
+
 def test_sparse_product_job_lines_and_counts(spark, tmp_path):
     _write(str(tmp_path / "m" / "mat_a" / "a.csv"), ["0,0,1.0", "0, 1, 2.0", "1 ,1 ,3.0", "bad"])
     _write(str(tmp_path / "m" / "mat_b" / "b.csv"), ["0,0,4.0", "1,0,-2.0", "1,1,5.0"])
