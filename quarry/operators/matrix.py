@@ -180,3 +180,23 @@ FROM x ORDER BY v DESC, id LIMIT 100
 
 
 TOP_VECTOR_ENTRIES_SQL = _top_vector_sql()
+
+
+def random_sparse_matrix(spark, n: int = 100, seed: int = 0, max_draws: int = 9) -> DataFrame:
+    """A reproducible random ``n x n`` sparse matrix for product checks.
+
+    Row ``i`` makes 0 to ``max_draws`` draws; each draw picks a column and a
+    value in [0, 100) with three decimals, all from hashes of (seed, row,
+    draw), so every task regenerates the same rows after a retry. When two
+    draws hit the same cell, the first draw wins.
+    """
+    rows = spark.range(n).select(F.col("id").alias("i"))
+    draws_of_row = F.pmod(F.xxhash64(F.lit(seed), F.col("i"), F.lit("draws")), F.lit(max_draws + 1))
+    draws = rows.select("i", F.explode(F.sequence(F.lit(0), F.lit(max_draws - 1))).alias("draw"), draws_of_row.alias("n_draws"))
+    picked = draws.where(F.col("draw") < F.col("n_draws")).select(
+        "i",
+        "draw",
+        F.pmod(F.xxhash64(F.lit(seed), F.col("i"), F.col("draw"), F.lit("col")), F.lit(n)).alias("j"),
+        (F.pmod(F.xxhash64(F.lit(seed), F.col("i"), F.col("draw"), F.lit("val")), F.lit(100_000)) / 1000.0).alias("v"),
+    )
+    return picked.groupBy("i", "j").agg(F.min_by("v", "draw").alias("v"))

@@ -98,6 +98,14 @@ def _cached(df: DataFrame, key: str | None = None) -> DataFrame:
     return df
 
 
+def _cached_ranks(df: DataFrame) -> tuple[DataFrame, float]:
+    """Cache a rank table partitioned by vertex; the job that fills the cache
+    also returns the rank held by dangling vertices (the next round's L)."""
+    df = df.repartition(_partitions(df), "node").persist(StorageLevel.MEMORY_AND_DISK)
+    lost = df.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0]
+    return df, float(lost or 0.0)
+
+
 def prepare_edges(edges: DataFrame) -> DataFrame:
     """Edges cut from their lineage, then hash-partitioned by source and cached for all rounds."""
     checkpoint_root(edges.sparkSession)
@@ -126,18 +134,21 @@ def pagerank_round(
     sink_weight: float,
     sums: DataFrame | None = None,
     scratch: list | None = None,
+    lost: float | None = None,
 ) -> DataFrame:
     """One round of ``variant``: the next rank table ``node, crawled, dangling, rank``.
 
     The result is lazy; the caller stores it. ``crawled`` and ``frontier``
     need a total over values computed in the same round, so they cache that
     intermediate table (appended to ``scratch`` for the caller to release
-    once the round is stored) before taking the total.
+    once the round is stored) before taking the total. ``lost``, the rank
+    on dangling vertices of ``state``, is computed when not given.
     """
     scratch = scratch if scratch is not None else []
     base = round(1.0 - damping, 12) / n if n else 0.0
-    if variant == "column_scaled":
+    if lost is None and variant in ("standard", "column_scaled"):
         lost = _scalar(dangling_mass(state))
+    if variant == "column_scaled":
         scaled = state.join(sums, F.col("node") == F.col("dst"), "left")
         return scaled.select(
             "node", "crawled", "dangling",
@@ -148,7 +159,6 @@ def pagerank_round(
         "node", "crawled", "dangling", "rank", F.coalesce(F.col("c"), F.lit(0.0)).alias("c")
     )
     if variant == "standard":
-        lost = _scalar(dangling_mass(state))
         return joined.select(
             "node", "crawled", "dangling", (F.lit(base) + damping * (F.col("c") + F.lit(lost / n))).alias("rank")
         )
@@ -209,13 +219,13 @@ def iterate(
         start_round = 0
     else:
         state = start_state.select("node", "crawled", "dangling", "rank")
-    state = _cached(state, "node")
+    state, lost = _cached_ranks(state)
     vertices.unpersist()
     store = persist_round or (lambda k, df: checkpointed(df))
     for k in range(start_round, rounds):
         scratch: list = []
-        stored = store(k + 1, pagerank_round(state, edges, variant, n, damping, sink_weight, sums, scratch))
-        nxt = _cached(stored, "node")
+        stored = store(k + 1, pagerank_round(state, edges, variant, n, damping, sink_weight, sums, scratch, lost))
+        nxt, lost = _cached_ranks(stored)
         for df in scratch + [state]:
             df.unpersist()
         state = nxt

@@ -79,3 +79,16 @@ def test_salted_join_equals_plain_join(spark):
     plain = sorted(tuple(r) for r in big.join(small, big.key == small.k).select("val", "name").collect())
     salted = sorted(tuple(r) for r in salted_join(big, small, "key", "k", threshold=20).select("val", "name").collect())
     assert plain == salted
+
+
+def test_random_matrix_times_identity_is_itself(spark):
+    a = m.random_sparse_matrix(spark, n=200, seed=3)
+    again = m.random_sparse_matrix(spark, n=200, seed=3)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, again.collect()))
+    rows = a.collect()
+    assert all(0 <= r["j"] < 200 and 0 <= r["v"] < 100 for r in rows)
+    per_row = a.groupBy("i").count().agg({"count": "max"}).first()[0]
+    assert per_row <= 9
+    product = m.matmul(a, m.identity_matrix(spark, 200))
+    assert m.matrix_diff(product, a).count() == 0
+    assert product.count() == len(rows)
