@@ -64,8 +64,11 @@ def _reference_links(html):
     return sorted(set(out))
 
 
-def test_link_graph_matches_brute_force_on_dump(spark, data_dir):
-    path = os.path.join(data_dir, "sf0.001", "page_dump.parquet")
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_link_graph_matches_brute_force_on_dump(spark, data_dir, which):
+    path = os.path.join(data_dir, which, "page_dump.parquet")
+    if not os.path.exists(path):
+        pytest.skip(f"no {which} tables")
     lines = read_line_table(spark, path)
     got = {r["page"]: r["links"] for r in link_ops.link_graph(read_page_dump(lines)).collect()}
     want = {}
