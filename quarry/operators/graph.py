@@ -72,19 +72,18 @@ def pages_without_inlinks(graph: DataFrame) -> DataFrame:
 
 
 def graph_size(graph: DataFrame) -> DataFrame:
-    """One row: pages, vertices, links, sinks and ghosts of ``graph``."""
-    pages = graph.agg(
-        F.count(F.lit(1)).alias("n_pages"),
-        F.coalesce(F.sum(F.size("links")), F.lit(0)).cast("bigint").alias("n_links"),
-        F.count(F.when(F.size("links") == 0, F.lit(1))).alias("n_sinks"),
-    )
-    ghosts = ghost_targets(graph).agg(F.count(F.lit(1)).alias("n_ghosts"))
-    return pages.crossJoin(ghosts).select(
-        "n_pages",
-        (F.col("n_pages") + F.col("n_ghosts")).alias("n_vertices"),
-        "n_links",
-        "n_sinks",
-        "n_ghosts",
+    """One row: pages, vertices, links, sinks and ghosts of ``graph``, in one aggregate."""
+    pages = graph.select(F.lit(True).alias("_page"), F.size("links").cast("bigint").alias("_n"))
+    ghosts = ghost_targets(graph).select(F.lit(False).alias("_page"), F.lit(0).cast("bigint").alias("_n"))
+    return (
+        pages.unionByName(ghosts)
+        .agg(
+            F.count(F.when(F.col("_page"), F.lit(1))).alias("n_pages"),
+            F.count(F.lit(1)).alias("n_vertices"),
+            F.coalesce(F.sum(F.when(F.col("_page"), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_links"),
+            F.count(F.when(F.col("_page") & (F.col("_n") == 0), F.lit(1))).alias("n_sinks"),
+            F.count(F.when(~F.col("_page"), F.lit(1))).alias("n_ghosts"),
+        )
     )
 
 

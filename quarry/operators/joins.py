@@ -2,16 +2,21 @@
 
 A plain shuffle join sends every row of a key to one task. When a key (a
 dense inner matrix index, a hub page) holds a third of the rows, that task
-does a third of the work. ``salted_join`` finds such hot keys with one
-aggregate, spreads the rows of each hot key on the large side over several
-salt buckets, and copies the matching rows of the other side into every
-bucket, so the join stays one shuffle with even tasks. Cold keys are not
-copied. The hot-key table is bounded: at most ``max_hot_keys`` keys can
-exceed the threshold, so broadcasting it is safe at any input size.
+does a third of the work. ``salted_join`` counts rows per key with one
+partially aggregated pass; when no key is hot it is a plain join. Otherwise
+it spreads the rows of each hot key on the large side over several salt
+buckets and copies the matching rows of the other side into every bucket,
+so the join stays one shuffle with even tasks. Cold keys are not copied.
+The hot-key table is bounded: at most ``max_hot_keys`` keys can exceed the
+threshold, so broadcasting it is safe at any input size. Only two scalars
+(the total and the largest count) reach the driver.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,23 +25,11 @@ _BUCKETS = "_hot_buckets"
 _SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, threshold: int | None = None, max_hot_keys: int = 2000) -> DataFrame:
-    """Keys of ``df`` with more rows than the threshold, and how many salt buckets each needs.
-
-    With ``threshold=None`` a key is hot when it holds more than
-    ``1/max_hot_keys`` of all rows (and over 10,000 rows), so the result never
-    has more than ``max_hot_keys`` rows. Everything stays lazy: the total is a
-    one-row aggregate over the per-key counts.
-    """
-    per_key = df.groupBy(F.col(key).alias(_HOT_KEY)).count()
-    if threshold is None:
-        total = per_key.agg(F.sum("count").alias("_total"))
-        limit = F.greatest(F.lit(10_000), F.ceil(F.col("_total") / max_hot_keys))
-        per_key = per_key.crossJoin(F.broadcast(total)).withColumn("_limit", limit)
-    else:
-        per_key = per_key.withColumn("_limit", F.lit(threshold))
-    return per_key.where(F.col("count") > F.col("_limit")).select(
-        _HOT_KEY, F.ceil(F.col("count") / F.col("_limit")).cast("int").alias(_BUCKETS)
+def hot_keys(per_key: DataFrame, threshold: int) -> DataFrame:
+    """Keys of ``per_key`` (``_hot_key, count``) above ``threshold`` rows, with
+    the number of salt buckets each needs."""
+    return per_key.where(F.col("count") > threshold).select(
+        _HOT_KEY, F.ceil(F.col("count") / threshold).cast("int").alias(_BUCKETS)
     )
 
 
@@ -61,7 +54,14 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(big, big_key, threshold, max_hot_keys))
+    per_key = big.groupBy(F.col(big_key).alias(_HOT_KEY)).count().persist(StorageLevel.MEMORY_AND_DISK)
+    total, largest = per_key.agg(F.sum("count"), F.max("count")).first()
+    if threshold is None:
+        threshold = max(10_000, math.ceil((total or 0) / max_hot_keys))
+    if largest is None or largest <= threshold:
+        per_key.unpersist()
+        return big.join(small, big[big_key] == small[small_key], how)
+    hot = F.broadcast(hot_keys(per_key, threshold))
     spread = spread_by or [c for c in big.columns if c != big_key]
     salt_source = F.xxhash64(*[F.col(c) for c in spread]) if spread else F.lit(0)
     big_salted = (

@@ -387,9 +387,12 @@ def identity_product_check(spark: SparkSession, tables: str) -> DataFrame:
     cells = checkpointed(matrix_ops.combine(entries))
     product = checkpointed(matrix_ops.matmul(cells, matrix_ops.identity_like(cells)))
     mismatches = matrix_ops.matrix_diff(product, cells)
-    return (
-        entries.agg(F.count(F.lit(1)).alias("n_a"))
-        .crossJoin(cells.agg(F.count(F.lit(1)).alias("n_cells")))
-        .crossJoin(product.agg(F.count(F.lit(1)).alias("n_product")))
-        .crossJoin(mismatches.agg(F.count(F.lit(1)).alias("n_mismatch")))
+    counts = (
+        entries.select(F.lit("n_a").alias("name"))
+        .unionByName(cells.select(F.lit("n_cells").alias("name")))
+        .unionByName(product.select(F.lit("n_product").alias("name")))
+        .unionByName(mismatches.select(F.lit("n_mismatch").alias("name")))
+    )
+    return counts.agg(
+        *[F.count(F.when(F.col("name") == n, F.lit(1))).alias(n) for n in ("n_a", "n_cells", "n_product", "n_mismatch")]
     )
