@@ -182,3 +182,41 @@ STATION_YEAR_MEANS_SQL = _readings_sql() + f"""
 SELECT station, year, {_mean_sql('TMIN')} AS mean_tmin, {_mean_sql('TMAX')} AS mean_tmax
 FROM readings WHERE year IS NOT NULL GROUP BY station, year
 """
+
+
+def late_readings(obs: DataFrame) -> DataFrame:
+    """Per station: temperature readings, and those filed late.
+
+    Observation files are delivered per year (``.../by_year/YYYY/...``); a
+    reading is late when its own year is earlier than the year of the file it
+    arrived in. This sizes the late data that yearly statistics must absorb.
+    Input: typed observations with ``file``, ``station``, ``year``, ``element``.
+    """
+    file_year = F.regexp_extract(F.col("file"), r"by_year/([0-9]{4})/", 1)
+    filed = F.when(file_year != "", file_year.cast("int"))
+    return (
+        obs.where(F.col("element").isin("TMIN", "TMAX"))
+        .groupBy("station")
+        .agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            F.count(F.when(F.col("year") < filed, F.lit(1))).alias("n_late"),
+        )
+    )
+
+
+LATE_READINGS_SQL = r"""
+WITH obs_split AS (
+  SELECT "file", string_split(rtrim(line, ','), ',') AS p FROM station_obs
+), obs AS (
+  SELECT "file", p[1] AS station, trim(p[3]) AS element, trim(p[4]) AS vt,
+         CASE WHEN regexp_matches(p[2], '^[0-9]{4}') THEN CAST(left(p[2], 4) AS INTEGER) END AS year
+  FROM obs_split WHERE len(p) >= 4
+), ok AS (
+  SELECT * FROM obs
+  WHERE (vt = '' OR (regexp_full_match(vt, '[+-]?[0-9]+') AND TRY_CAST(vt AS INTEGER) IS NOT NULL))
+    AND year IS NOT NULL AND element IN ('TMIN', 'TMAX')
+)
+SELECT station, count(*)::BIGINT AS n_readings,
+       count(*) FILTER (WHERE year < TRY_CAST(nullif(regexp_extract("file", 'by_year/([0-9]{4})/', 1), '') AS INTEGER))::BIGINT AS n_late
+FROM ok GROUP BY station
+"""

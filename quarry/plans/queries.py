@@ -141,6 +141,10 @@ def station_year_means(spark: SparkSession, tables: str) -> DataFrame:
     return wx.station_year_means(_readings(spark, tables))
 
 
+def late_readings(spark: SparkSession, tables: str) -> DataFrame:
+    return wx.late_readings(read_station_obs(spark, tables))
+
+
 def station_year_series(spark: SparkSession, tables: str) -> DataFrame:
     return wx.station_year_series(station_year_means(spark, tables))
 

@@ -39,6 +39,7 @@ CASES = [
     (q.file_station_summaries, weather_ops.FILE_STATION_SUMMARIES_SQL),
     (q.merge_station_summaries, weather_ops.MERGE_STATION_SUMMARIES_SQL),
     (q.station_year_means, weather_ops.STATION_YEAR_MEANS_SQL),
+    (q.late_readings, weather_ops.LATE_READINGS_SQL),
     (q.adjacency_graph, graph_ops.ADJACENCY_GRAPH_SQL),
     (q.adjacency_to_edges, graph_ops.ADJACENCY_TO_EDGES_SQL),
     (q.all_vertices, graph_ops.ALL_VERTICES_SQL),
