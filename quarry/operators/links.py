@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.fields import computed_once
 from quarry.functions.xml_anchors import body_anchors
 
 
@@ -20,32 +21,41 @@ def article_pages(pages: DataFrame) -> DataFrame:
 
 
 def extract_anchors(pages: DataFrame) -> DataFrame:
-    """``hrefs``: every anchor href inside the bodyContent div; malformed pages give no row."""
+    """``hrefs``: every anchor href inside the bodyContent div; malformed pages give no row.
+
+    The parser runs once per page: its result passes a compute-once boundary,
+    so the null test that drops malformed pages is not pushed below it as a
+    second evaluation.
+    """
     return (
-        pages.select("file", "offset", "page", body_anchors(F.col("html")).alias("hrefs"))
+        pages.select("file", "offset", "page", computed_once(body_anchors(F.col("html"))).alias("hrefs"))
         .where(F.col("hrefs").isNotNull())
     )
 
 
-def link_name(href: F.Column) -> F.Column:
-    """Page name a relative href points to, or null.
+def resolve_links(hrefs: F.Column) -> F.Column:
+    """Page names that relative hrefs point to, in order, repeats kept.
 
-    The href is decoded as UTF-8 form encoding (the raw text is kept when
+    Each href is decoded as UTF-8 form encoding (the raw text is kept when
     decoding fails). It must start with ``.`` and end with ``.html``; the name
     is the last path segment without ``.html`` and must be non-empty and hold
-    no ``~``.
+    no ``~``. Each step is its own array pass, so every href is decoded once.
     """
-    decoded = F.coalesce(F.try_url_decode(href), href)
-    segment = F.substring_index(decoded, "/", -1)
-    name = F.left(segment, F.length(segment) - 5)
-    ok = decoded.startswith(".") & decoded.endswith(".html")
-    return F.when(ok & (name != "") & ~name.contains("~"), name)
+    decoded = F.transform(hrefs, lambda h: F.coalesce(F.try_url_decode(h), h))
+    relative = F.filter(decoded, lambda d: d.startswith(".") & d.endswith(".html"))
+    names = F.transform(relative, lambda d: F.substring_index(d, "/", -1))
+    names = F.transform(names, lambda seg: F.left(seg, F.length(seg) - 5))
+    return F.filter(names, lambda n: (n != "") & ~n.contains("~"))
+
+
+def link_name(href: F.Column) -> F.Column:
+    """The page name one href points to, or null (see ``resolve_links``)."""
+    return F.get(resolve_links(F.array(href)), 0)
 
 
 def normalize_links(anchors: DataFrame) -> DataFrame:
     """``links``: linked page names in document order, repeats kept."""
-    links = F.filter(F.transform("hrefs", link_name), lambda x: x.isNotNull())
-    return anchors.select("file", "offset", "page", links.alias("links"))
+    return anchors.select("file", "offset", "page", resolve_links(F.col("hrefs")).alias("links"))
 
 
 def distinct_links(rows: DataFrame) -> DataFrame:
@@ -77,6 +87,8 @@ def page_dump_rejects(lines: DataFrame) -> DataFrame:
         html.alias("_html"),
     )
     early = staged.where(F.col("reason").isNotNull()).select("file", "offset", "line", "reason")
-    parsed = staged.where(F.col("reason").isNull()).select("file", "offset", "line", body_anchors(F.col("_html")).alias("_h"))
+    parsed = staged.where(F.col("reason").isNull()).select(
+        "file", "offset", "line", computed_once(body_anchors(F.col("_html"))).alias("_h")
+    )
     malformed = parsed.where(F.col("_h").isNull()).select("file", "offset", "line", F.lit("xml").alias("reason"))
     return early.unionByName(malformed)
