@@ -211,10 +211,13 @@ def page_dump_frontier_top100(
     return top
 
 
-def top_pages_file(spark: SparkSession, source: str, target: str, rounds: int = 10, fmt: str = "table") -> DataFrame:
-    """Standard PageRank of a dump's link graph; the top 100 as one ordered ``name , rank`` file."""
+def top_pages_file(
+    spark: SparkSession, source: str, target: str, rounds: int = 10, fmt: str = "table", variant: str = "standard", k: int = 100
+) -> DataFrame:
+    """PageRank (``variant``, standard by default) of a dump's link graph; the
+    top ``k`` as one ordered ``name , rank`` file."""
     graph = parsed_link_graph(spark, source, fmt)
-    top = top_k(pr.pagerank(graph, "standard", rounds), "rank", "page", 100).persist()
+    top = top_k(pr.pagerank(graph, variant, rounds), "rank", "page", k).persist()
     write_single_ordered_file(top, F.concat_ws(" , ", F.col("page"), F.col("rank").cast("string")), [F.col("position")], target)
     return top
 

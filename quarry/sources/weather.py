@@ -84,18 +84,21 @@ def temperature_lines(lines: DataFrame, blank: str = "zero") -> DataFrame:
     These statistics do not read the date, so a line only needs four fields,
     an element that is exactly ``TMIN`` or ``TMAX`` after trimming and a
     readable value. ``blank='zero'`` counts a blank value as 0,
-    ``blank='skip'`` leaves such lines out.
+    ``blank='skip'`` leaves such lines out and ``blank='error'`` fails the
+    job on the first blank temperature value.
     Columns: ``file, station, year, element, value`` (``year`` null when the
     date does not start with four digits).
     """
-    if blank not in ("zero", "skip"):
-        raise ValueError(f"blank must be 'zero' or 'skip', not {blank!r}")
+    if blank not in ("zero", "skip", "error"):
+        raise ValueError(f"blank must be 'zero', 'skip' or 'error', not {blank!r}")
     obs = observation_fields(lines).where(F.col("value_ok") & F.col("element").isin(*TEMPERATURE_ELEMENTS))
     if blank == "skip":
         obs = obs.where(~F.col("blank"))
-    return obs.select(
-        "file", "station", "year", "element", F.coalesce(F.col("parsed"), F.lit(0)).alias("value")
-    )
+    value = F.coalesce(F.col("parsed"), F.lit(0))
+    if blank == "error":
+        message = F.concat(F.lit("blank temperature value: "), F.col("line"))
+        value = F.when(F.col("blank"), F.raise_error(message).cast("int")).otherwise(value)
+    return obs.select("file", "station", "year", "element", value.alias("value"))
 
 
 # Reference answers in DuckDB SQL over the ``station_obs`` line table. The

@@ -66,6 +66,15 @@ def test_blank_value_counts_as_zero_or_is_skipped(spark):
     assert _means(wx.station_means(temperature_lines(lines, "skip")))["ST1"][0] == -20.0
 
 
+def test_blank_value_can_fail_the_job(spark):
+    import pytest
+
+    lines = line_table(spark, WEATHER + ["ST1,18800103,TMIN,,,,E,"])
+    assert wx.station_means(temperature_lines(line_table(spark, WEATHER), "error")).count() == 2
+    with pytest.raises(Exception, match="blank temperature value"):
+        wx.station_means(temperature_lines(lines, "error")).collect()
+
+
 def test_tmax_stats_truncates_toward_zero(spark):
     rows = {r["station"]: tuple(r)[1:] for r in wx.station_tmax_stats(temperature_lines(line_table(spark, WEATHER))).collect()}
     assert rows == {"ST1": (181, 3, 60), "ST2": (-7, 2, -3)}
