@@ -18,7 +18,7 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def split_fields(line: Column, sep: str = ",") -> Column:
     """Split at every ``sep`` after dropping trailing empty fields.
 
-    This is the field list of a line as a line-splitting mapper sees it:
+    This is the field list a plain line splitter gives:
     ``"a,b,,"`` gives ``["a", "b"]`` and ``""`` gives ``[""]``. Trailing
     separators are removed with a plain trim, not a regular expression.
     """

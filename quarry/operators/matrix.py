@@ -47,7 +47,8 @@ def matvec(m: DataFrame, x: DataFrame, hot_threshold: int | None = None) -> Data
 
 def scale_by_column_sums(m: DataFrame, x: DataFrame) -> DataFrame:
     """``y[j] = x[j] * sum_i M[i,j]``: each vector entry times its own column
-    sum (the original "column by row" job's literal result)."""
+    sum, the literal result of a "column by row" product that never
+    transposes the matrix; kept for compatibility."""
     sums = m.groupBy(F.col("j").alias("id")).agg(F.sum("v").alias("s"))
     return sums.join(x, "id").select("id", (F.col("v") * F.col("s")).alias("v"))
 

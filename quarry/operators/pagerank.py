@@ -1,5 +1,5 @@
-"""PageRank by power iteration, in the four recurrences of the original
-programs, plus the single-round building blocks.
+"""PageRank by power iteration in four recurrences, plus the single-round
+building blocks.
 
 Notation: V is every vertex (pages and ghosts), P the pages, ``deg(u)`` the
 size of u's link list (repeats and self-links included) and
@@ -11,10 +11,11 @@ no convergence test.
 * ``crawled``: N = |P|, start 1/N on P, ``b = (1-d)/N + d c`` on V,
   ``L`` = b on dangling vertices, ``r' = b + L/N`` on P only.
 * ``frontier``: N = |P|, start 1/N on P, ``L = w * (rank on sinks) + c on
-  ghosts``, ``r' = (1-d)/N + d (c + L/N)`` on V (``w = 2`` reproduces the
-  original in-memory program, ``w = 1`` its apparent intent).
+  ghosts``, ``r' = (1-d)/N + d (c + L/N)`` on V (``w = 2`` counts a sink's
+  rank twice, matching rankings made that way; ``w = 1`` counts it once).
 * ``column_scaled``: as standard with ``c(v) = r(v) * sum of 1/deg(u)``
-  over links u -> v, the packaged matrix program's literal product.
+  over links u -> v: each vertex's own rank scaled by its column sum, kept
+  for compatibility with rankings computed that way; not a true PageRank.
 
 Plan shape per round. Every stored table is first cut from its lineage with
 a reliable checkpoint (computed once: it is persisted before the checkpoint
