@@ -31,6 +31,7 @@ def _text(folder):
     return out
 
 
+# Made-up feed lines for the test, including short and malformed lines.
 SALES = ["a,b,c,d,e,f,g,France", "a,b,c,d,e,f,g,Peru", "a,b,c,d,e,f,g,France,x", "short,line"]
 WEATHER = ["ST1,18800101,TMAX,100,,,E,", "ST1,18800101,TMIN,-20,,,E,", "ST2,18810101,TMAX,-3,,,E,", "ST2,18820101,TMAX,4", "bad"]
 
@@ -92,6 +93,7 @@ def test_indexed_rank_job_writes_pieces_and_resumes(spark, tmp_path):
 
 
 def test_page_dump_jobs_write_layouts(spark, tmp_path):
+    # Made-up dump pages for the test; one link holds a comma.
     pages = [
         'A:<html><div id="bodyContent"><a href="./B.html"/><a href="./C.html"/></div></html>',
         'B:<html><div id="bodyContent"><a href="./Paris,_Texas.html"/></div></html>',

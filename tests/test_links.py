@@ -11,6 +11,7 @@ from quarry.operators import links as link_ops
 from quarry.sources.graph_text import read_page_dump
 from quarry.sources.lines import read_line_table
 
+# Made-up dump lines for the test: valid pages, a user page, a malformed page and lines without a usable name.
 PAGES = [
     'A:<html><a href="./Nav.html"/><div id="bodyContent"><div><a href="./B.html"/></div><a href="./C.html"/><a href="./B.html"/><a/></div><a href="./Foot.html"/></html>',
     "D:<html><p>time: noon</p></html>",

@@ -9,6 +9,7 @@ from quarry.sources import graph_text, matrix_text
 from quarry.sources.sales import read_sales_csv, read_sales_feed
 from quarry.sources.weather import read_station_obs, station_obs_rejects, temperature_lines
 
+# Made-up sales lines for the test, including a header, a quoted comma and short lines.
 SALES = [
     "a,b,c,d,e,f,g,Country",
     "a,b,c,d,e,f,g,France",
@@ -37,6 +38,7 @@ def test_csv_sales_split_honours_quotes_and_skips_headers(spark):
     assert counts == {"Country": 1, "France": 2, "Peru": 1, None: 2, "Korea, Republic of": 1}
 
 
+# Made-up observation lines for the test.
 WEATHER = [
     "ST1,18800101,TMAX,100,,,E,",
     "ST1,18800102,TMAX,51,,,E,",
@@ -146,6 +148,7 @@ def test_adjacency_reader_and_rejects(spark):
 
 
 def test_coo_and_vector_readers(spark):
+    # Made-up matrix and vector lines for the test, with malformed ones.
     lines = line_table(spark, ["1,2,3.5", " 4 , 5 , -1e2 ", "1,2", "x,2,3", "1,2,NaN", "", "18446744073709551616,1,1", "7,8,9,"], extra={"matrix": "a"})
     got = sorted((r["i"], r["j"], r["v"]) for r in matrix_text.read_coo(lines).collect())
     assert got == [(1, 2, 3.5), (4, 5, -100.0)]
