@@ -5,14 +5,11 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from quarry.operators import sales as sales_ops
 from quarry.operators import weather as wx
 from quarry.plans import jobs
 from quarry.sources.graph_text import read_ranked_adjacency
 from quarry.sources.lines import read_text_files
-from quarry.sources.sales import read_sales_feed
 from quarry.sources.weather import temperature_lines
 from quarry.streaming import feeds
 
