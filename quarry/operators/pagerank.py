@@ -324,3 +324,34 @@ DANGLING_MASS_SQL = (
     _unrolled_standard_sql(0).rsplit("SELECT page, rank FROM r0", 1)[0]
     + "SELECT coalesce(sum(rank) FILTER (WHERE dangling), 0) AS lost FROM r0\n"
 )
+
+
+def convergence(graph: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:
+    """Per round of standard PageRank: the L1 change of the rank vector and the total rank.
+
+    Shows whether a fixed round count is enough. Consecutive rank tables are
+    both cached and hash-partitioned by vertex, so their join needs no
+    exchange; one pair of scalars per round reaches the driver.
+    """
+    spark = graph.sparkSession
+    graph = checkpointed(graph)
+    previous: dict = {}
+    rows = []
+
+    def measure(k: int, state: DataFrame) -> None:
+        if "state" in previous:
+            diff = state.alias("cur").join(previous["state"].alias("old"), "node").agg(
+                F.sum(F.abs(F.col("cur.rank") - F.col("old.rank"))), F.sum("cur.rank")
+            ).first()
+            rows.append((k, float(diff[0] or 0.0), float(diff[1] or 0.0)))
+            previous["state"].unpersist()
+        kept = state.select("node", "rank").persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        previous["state"] = kept
+
+    vertices, edges = graph_vertices(graph), graph_edges(graph)
+    start = _cached(checkpointed(initial_state(vertices, "standard", float(vertices.count()))), "node")
+    measure(0, start)
+    iterate(vertices, edges, "standard", rounds, damping, start_state=start, on_round=measure)
+    previous["state"].unpersist()
+    return spark.createDataFrame(rows, "round int, l1_change double, total double")

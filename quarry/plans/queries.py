@@ -261,6 +261,10 @@ def pagerank_column_scaled(spark: SparkSession, tables: str, rounds: int = 10) -
     return pr.pagerank(adjacency_graph(spark, tables), "column_scaled", rounds)
 
 
+def pagerank_convergence(spark: SparkSession, tables: str, rounds: int = 10) -> DataFrame:
+    return pr.convergence(adjacency_graph(spark, tables), rounds)
+
+
 def top_ranked_pages(spark: SparkSession, tables: str) -> DataFrame:
     return top_k(pagerank_standard(spark, tables), "rank", "page", 100)
 

@@ -101,3 +101,12 @@ def test_resuming_from_a_stored_round_gives_the_same_ranks(spark, graph):
     start = spark.createDataFrame(stored[3], "node string, crawled boolean, dangling boolean, rank double")
     resumed = {r["node"]: r["rank"] for r in pr.iterate(vertices, edges, "standard", 6, start_state=start, start_round=3).collect()}
     assert all(full[k] == pytest.approx(resumed[k], rel=1e-12) for k in full)
+
+
+def test_convergence_shrinks_and_conserves_rank(spark, graph):
+    rows = sorted(tuple(r) for r in pr.convergence(graph, 12).collect())
+    assert [r[0] for r in rows] == list(range(1, 13))
+    assert all(r[2] == pytest.approx(1.0, abs=1e-12) for r in rows)
+    assert rows[-1][1] < rows[0][1]
+    ranks = {r["page"]: r["rank"] for r in pr.pagerank(graph, "standard", 1).collect()}
+    assert rows[0][1] == pytest.approx(sum(abs(v - 1 / 6) for v in ranks.values()))
