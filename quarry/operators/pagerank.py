@@ -194,6 +194,7 @@ def iterate(
     start_round: int = 0,
     persist_round: Callable[[int, DataFrame], DataFrame] | None = None,
     on_round: Callable[[int, DataFrame], None] | None = None,
+    checkpoint_every: int = 1,
 ) -> DataFrame:
     """Run rounds ``start_round+1 .. rounds`` of ``variant`` over ``vertices``
     (``node, crawled, dangling``) and weighted ``edges`` (``src, dst, w``).
@@ -203,7 +204,10 @@ def iterate(
     round. ``persist_round(k, state)`` materializes round k and returns the
     stored table (default: a reliable checkpoint); jobs pass one that writes
     the round to their own folder. ``on_round(k, state)`` runs after each
-    stored round.
+    stored round. Without ``persist_round``, ``checkpoint_every`` rounds share
+    one reliable checkpoint (the rounds between are cached only, so a lost
+    executor recomputes at most that many rounds); the last round is always
+    checkpointed.
     """
     if variant not in VARIANTS:
         raise ValueError(f"unknown PageRank variant {variant!r}; expected one of {VARIANTS}")
@@ -225,7 +229,9 @@ def iterate(
     store = persist_round or (lambda k, df: checkpointed(df))
     for k in range(start_round, rounds):
         scratch: list = []
-        stored = store(k + 1, pagerank_round(state, edges, variant, n, damping, sink_weight, sums, scratch, lost))
+        nxt_round = pagerank_round(state, edges, variant, n, damping, sink_weight, sums, scratch, lost)
+        cut = persist_round is not None or (k + 1) % checkpoint_every == 0 or k + 1 == rounds
+        stored = store(k + 1, nxt_round) if cut else nxt_round
         nxt, lost = _cached_ranks(stored)
         for df in scratch + [state]:
             df.unpersist()

@@ -110,3 +110,14 @@ def test_convergence_shrinks_and_conserves_rank(spark, graph):
     assert rows[-1][1] < rows[0][1]
     ranks = {r["page"]: r["rank"] for r in pr.pagerank(graph, "standard", 1).collect()}
     assert rows[0][1] == pytest.approx(sum(abs(v - 1 / 6) for v in ranks.values()))
+
+
+def test_checkpoint_interval_does_not_change_ranks(graph):
+    vertices, edges = pr.graph_vertices(graph), pr.graph_edges(graph)
+    every_round = {r["node"]: r["rank"] for r in pr.iterate(vertices, edges, "crawled", 7).collect()}
+    every_third = {r["node"]: r["rank"] for r in pr.iterate(vertices, edges, "crawled", 7, checkpoint_every=3).collect()}
+    assert every_round.keys() == every_third.keys()
+    assert all(
+        (every_round[k] is None and every_third[k] is None) or every_round[k] == pytest.approx(every_third[k], rel=1e-12)
+        for k in every_round
+    )
