@@ -153,7 +153,7 @@ def pagerank_round(
         scaled = state.join(sums, F.col("node") == F.col("dst"), "left")
         return scaled.select(
             "node", "crawled", "dangling",
-            (F.lit(base) + damping * (F.col("rank") * F.coalesce(F.col("s"), F.lit(0.0)) + F.lit(lost / n))).alias("rank"),
+            (F.lit(base) + damping * (F.col("rank") * F.coalesce(F.col("s"), F.lit(0.0)) + F.lit(lost / n if n else 0.0))).alias("rank"),
         )
     contrib = rank_contributions(edges, state.where(F.col("rank").isNotNull()))
     joined = state.join(contrib, F.col("node") == F.col("dst"), "left").select(
@@ -161,14 +161,14 @@ def pagerank_round(
     )
     if variant == "standard":
         return joined.select(
-            "node", "crawled", "dangling", (F.lit(base) + damping * (F.col("c") + F.lit(lost / n))).alias("rank")
+            "node", "crawled", "dangling", (F.lit(base) + damping * (F.col("c") + F.lit(lost / n if n else 0.0))).alias("rank")
         )
     if variant == "crawled":
         staged = _cached(joined.select("node", "crawled", "dangling", (F.lit(base) + damping * F.col("c")).alias("b")))
         scratch.append(staged)
         lost = _scalar(staged.where(F.col("dangling")).agg(F.sum("b")))
         return staged.select(
-            "node", "crawled", "dangling", F.when(F.col("crawled"), F.col("b") + F.lit(lost / n)).alias("rank")
+            "node", "crawled", "dangling", F.when(F.col("crawled"), F.col("b") + F.lit(lost / n if n else 0.0)).alias("rank")
         )
     if variant == "frontier":
         staged = _cached(joined)
@@ -178,7 +178,7 @@ def pagerank_round(
         lost_row = staged.agg(F.sum(sinks).alias("s"), F.sum(ghosts).alias("g")).first()
         lost = sink_weight * float(lost_row["s"] or 0.0) + float(lost_row["g"] or 0.0)
         return staged.select(
-            "node", "crawled", "dangling", (F.lit(base) + damping * (F.col("c") + F.lit(lost / n))).alias("rank")
+            "node", "crawled", "dangling", (F.lit(base) + damping * (F.col("c") + F.lit(lost / n if n else 0.0))).alias("rank")
         )
     raise ValueError(f"unknown PageRank variant {variant!r}; expected one of {VARIANTS}")
 
@@ -271,7 +271,7 @@ def damped_update(state: DataFrame, contributions: DataFrame, lost: float, n: fl
     """One standard update: ``(1-d)/N + d (incoming + lost/N)`` for every vertex."""
     return state.join(contributions, F.col("node") == F.col("dst"), "left").select(
         F.col("node").alias("page"),
-        (F.lit(round(1.0 - damping, 12) / n) + damping * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(lost / n))).alias("rank"),
+        (F.lit(round(1.0 - damping, 12) / n if n else 0.0) + damping * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(lost / n if n else 0.0))).alias("rank"),
     )
 
 

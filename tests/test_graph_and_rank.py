@@ -121,3 +121,15 @@ def test_checkpoint_interval_does_not_change_ranks(graph):
         (every_round[k] is None and every_third[k] is None) or every_round[k] == pytest.approx(every_third[k], rel=1e-12)
         for k in every_round
     )
+
+
+@pytest.mark.parametrize("variant", ["standard", "crawled", "frontier", "column_scaled"])
+def test_empty_graph_gives_no_ranks(spark, variant):
+    empty = spark.createDataFrame([], "page string, links array<string>")
+    assert pr.pagerank(empty, variant, 3).count() == 0
+
+
+def test_graph_without_dangling_vertices_keeps_uniform_ranks(spark):
+    cycle = spark.createDataFrame([("a", ["b"]), ("b", ["c"]), ("c", ["a"])], "page string, links array<string>")
+    ranks = {r["page"]: r["rank"] for r in pr.pagerank(cycle, "standard", 10).collect()}
+    assert all(v == pytest.approx(1 / 3) for v in ranks.values())
