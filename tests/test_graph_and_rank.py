@@ -133,3 +133,13 @@ def test_graph_without_dangling_vertices_keeps_uniform_ranks(spark):
     cycle = spark.createDataFrame([("a", ["b"]), ("b", ["c"]), ("c", ["a"])], "page string, links array<string>")
     ranks = {r["page"]: r["rank"] for r in pr.pagerank(cycle, "standard", 10).collect()}
     assert all(v == pytest.approx(1 / 3) for v in ranks.values())
+
+
+def test_self_link_counts_in_degree_and_as_inlink(spark):
+    g2 = spark.createDataFrame([("a", ["a", "b"]), ("b", []), ("c", ["b"])], "page string, links array<string>")
+    assert sorted(r["page"] for r in g.pages_without_inlinks(g2).collect()) == ["c"]
+    edges = {(r["src"], r["dst"]): r["out_degree"] for r in g.adjacency_to_edges(g2).collect()}
+    assert edges == {("a", "a"): 2, ("a", "b"): 2, ("c", "b"): 1}
+    ranks = {r["page"]: r["rank"] for r in pr.pagerank(g2, "standard", 1).collect()}
+    # c(a) = r(a)/2 = 1/6; no dangling rank except b's 1/3
+    assert ranks["a"] == pytest.approx(0.05 + 0.85 * (1 / 6 + 1 / 9))

@@ -92,3 +92,10 @@ def test_random_matrix_times_identity_is_itself(spark):
     product = m.matmul(a, m.identity_matrix(spark, 200))
     assert m.matrix_diff(product, a).count() == 0
     assert product.count() == len(rows)
+
+
+def test_product_with_an_empty_operand_is_empty(spark):
+    a = spark.createDataFrame([(0, 0, 1.0)], SCHEMA)
+    empty = spark.createDataFrame([], SCHEMA)
+    assert m.matmul(a, empty).count() == 0
+    assert m.matmul(empty, a).count() == 0
