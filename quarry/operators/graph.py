@@ -87,32 +87,37 @@ def graph_size(graph: DataFrame) -> DataFrame:
     )
 
 
-def dense_index(names: DataFrame, column: str = "page", buckets: int | None = None) -> DataFrame:
-    """Number the distinct values of ``column`` 0..N-1 in ascending byte order.
-
-    A single global window would pull every name into one task. Instead the
-    names are range-partitioned into sorted buckets, the bucket of each name is
-    stored (range bounds are sampled, so the split is materialized with a
-    reliable checkpoint before it is used twice), each bucket is numbered by
-    its own task, and the per-bucket counts - one number per bucket - give
-    every bucket its starting offset.
+def number_rows(
+    df: DataFrame, order: list[str], group: list[str] | None = None, name: str = "id", slices: int | None = None
+) -> DataFrame:
+    """Add ``name``: 0, 1, 2, ... in ``order`` within each ``group`` (over all rows when no group).
+
+    A window ordered over a whole group would pull that group into one task.
+    Instead the rows are range-partitioned by (group, order) into sorted
+    slices, the slice of each row is stored (range bounds are sampled, so the
+    split is materialized with a reliable checkpoint before it is used twice),
+    each (slice, group) is numbered by its own task, and per-(slice, group)
+    counts - a small table with at most slices x groups rows - give each
+    slice its starting offset within its group. Ties in ``order`` are numbered
+    in an arbitrary but consistent order.
     """
-    spark: SparkSession = names.sparkSession
-    checkpoint_root(spark)
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucketed = checkpointed(
-        names.select(column).repartitionByRange(buckets, column).withColumn("_bucket", F.spark_partition_id())
-    )
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_start"),
-    ).fillna(0, subset=["_start"])
-    local = bucketed.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(column)))
-    return local.join(F.broadcast(offsets), "_bucket").select(
-        column, (F.col("_start") + F.col("_rn") - 1).cast("bigint").alias("id")
-    )
+    group = group or []
+    spark: SparkSession = df.sparkSession
+    if slices is None:
+        slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = checkpointed(df.repartitionByRange(slices, *group, *order).withColumn("_slice", F.spark_partition_id()))
+    counts = sliced.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_slice", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    local = sliced.withColumn("_rn", F.row_number().over(Window.partitionBy("_slice", *group).orderBy(*order)))
+    numbered = local.join(F.broadcast(offsets), ["_slice", *group])
+    return numbered.withColumn(name, (F.col("_start") + F.col("_rn") - 1).cast("bigint")).drop("_slice", "_rn", "_start")
+
+
+def dense_index(names: DataFrame, column: str = "page", buckets: int | None = None) -> DataFrame:
+    """Number the distinct values of ``column`` 0..N-1 in ascending byte order
+    without a global window (see ``number_rows``)."""
+    return number_rows(names.select(column), [column], name="id", slices=buckets).select(column, "id")
 
 
 def vertex_index(graph: DataFrame) -> DataFrame:

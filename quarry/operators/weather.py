@@ -97,22 +97,15 @@ def station_bucket(station: Column, buckets: int = LAYOUT_BUCKETS) -> Column:
 def station_year_layout(year_means: DataFrame, buckets: int = LAYOUT_BUCKETS) -> DataFrame:
     """Yearly means clustered by station into ``buckets`` outputs.
 
-    ``position`` counts from 0 within a bucket in (station, year) order. The
-    numbering is a window partitioned by bucket, so each bucket is numbered
-    by its own task.
+    ``position`` counts from 0 within a bucket in (station, year) order. It
+    is computed by ``number_rows``, so numbering a bucket is spread over many
+    tasks rather than one task per bucket.
     """
-    from pyspark.sql import Window
+    from quarry.operators.graph import number_rows
 
     with_bucket = year_means.withColumn("bucket", station_bucket(F.col("station"), buckets))
-    order = Window.partitionBy("bucket").orderBy("station", "year")
-    return with_bucket.select(
-        "bucket",
-        (F.row_number().over(order) - 1).cast("bigint").alias("position"),
-        "station",
-        "year",
-        "mean_tmin",
-        "mean_tmax",
-    )
+    numbered = number_rows(with_bucket, ["station", "year"], ["bucket"], name="position")
+    return numbered.select("bucket", "position", "station", "year", "mean_tmin", "mean_tmax")
 
 
 def series_report_line(station: Column, series: Column) -> Column:

@@ -143,3 +143,13 @@ def test_self_link_counts_in_degree_and_as_inlink(spark):
     ranks = {r["page"]: r["rank"] for r in pr.pagerank(g2, "standard", 1).collect()}
     # c(a) = r(a)/2 = 1/6; no dangling rank except b's 1/3
     assert ranks["a"] == pytest.approx(0.05 + 0.85 * (1 / 6 + 1 / 9))
+
+
+def test_number_rows_within_groups(spark):
+    rows = [(k % 3, f"n{k:04d}") for k in range(500)]
+    df = spark.createDataFrame(rows, "grp int, name string")
+    got = g.number_rows(df, ["name"], ["grp"], name="pos", slices=7).collect()
+    for grp in range(3):
+        items = sorted((r["pos"], r["name"]) for r in got if r["grp"] == grp)
+        assert [p for p, _ in items] == list(range(len(items)))
+        assert [n for _, n in items] == sorted(n for n, in [(r["name"],) for r in got if r["grp"] == grp])
