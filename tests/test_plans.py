@@ -48,3 +48,24 @@ def test_matrix_filter_reaches_the_scan(spark, tables):
 def test_lines_are_split_once(spark, tables):
     plan = _plan(q.station_means(spark, tables))
     assert plan.count("split(") == 1
+
+
+def test_pagerank_round_shuffles_only_contributions(spark, tables):
+    from quarry.operators import pagerank as pr
+    from quarry.session import checkpointed
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        graph = checkpointed(q.adjacency_graph(spark, tables))
+        vertices = pr.graph_vertices(graph)
+        n = float(vertices.count())
+        edges = pr.prepare_edges(pr.graph_edges(graph))
+        state, lost = pr._cached_ranks(checkpointed(pr.initial_state(vertices, "standard", n)))
+        nxt = pr.pagerank_round(state, edges, "standard", n, 0.85, 2.0, lost=lost)
+        nxt.write.format("noop").mode("overwrite").save()
+        plan = _plan(nxt)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line and "ENSURE_REQUIREMENTS" in line]
+    assert len(shuffles) == 1 and "hashpartitioning(dst" in shuffles[0]
