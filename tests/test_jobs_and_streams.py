@@ -167,3 +167,22 @@ def test_station_streams_equal_batch(spark, tmp_path):
     want = wx.station_year_series(wx.station_year_means(temperature_lines(batch_lines)))
     norm = lambda df: sorted((r["station"], [tuple(e) for e in r["series"]]) for r in df.collect())
     assert norm(series) == norm(want)
+
+
+def test_page_dump_rank_job_resumes_after_a_stop(spark, tmp_path):
+    # Made-up dump pages for the test.
+    pages = [
+        'A:<html><div id="bodyContent"><a href="./B.html"/><a href="./C.html"/></div></html>',
+        'B:<html><div id="bodyContent"><a href="./C.html"/><a href="./X.html"/></div></html>',
+        'C:<html><div id="bodyContent"><a href="./A.html"/><a href="./D.html"/></div></html>',
+        "D:<html/>",
+        'E:<html><div id="bodyContent"><a href="./A.html"/></div></html>',
+    ]
+    _write(str(tmp_path / "dump" / "pages-0.xml"), pages)
+    src, target = str(tmp_path / "dump"), str(tmp_path / "ranked")
+    jobs.page_dump_rank_top100(spark, src, target, rounds=2, fmt="text")
+    resumed = {r["page"]: r["rank"] for r in jobs.page_dump_rank_top100(spark, src, target, rounds=4, fmt="text").collect()}
+    fresh = {r["page"]: r["rank"] for r in jobs.page_dump_rank_top100(spark, src, str(tmp_path / "fresh"), rounds=4, fmt="text").collect()}
+    assert resumed.keys() == fresh.keys() == set("ABCDE")
+    assert all(resumed[k] == pytest.approx(fresh[k], rel=1e-12) for k in fresh)
+    assert len(glob.glob(f"{target}/rounds/round-*")) == 4
