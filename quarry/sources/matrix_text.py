@@ -52,9 +52,11 @@ def read_vector(lines: DataFrame) -> DataFrame:
     colon = F.instr(F.col("line"), ":")
     id_text = F.trim(F.substring_index(F.col("line"), ":", 1))
     value_text = F.trim(F.expr("substr(line, instr(line, ':') + 1)"))
+    parsed = F.struct(parse_int(id_text, "bigint").alias("id"), parse_decimal(value_text).alias("value"))
     return (
         lines.where(colon > 0)
-        .select("file", "offset", parse_int(id_text, "bigint").alias("id"), parse_decimal(value_text).alias("value"))
+        .select("file", "offset", computed_once(parsed).alias("_v"))
+        .select("file", "offset", "_v.id", "_v.value")
         .where(F.col("id").isNotNull() & F.col("value").isNotNull())
     )
 
