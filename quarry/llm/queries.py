@@ -16,9 +16,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.fields import computed_once
-from quarry.llm import contamination, near_duplicates, pieces, repeats, sharding
+from quarry.llm import contamination, near_duplicates, pieces, repeats, sharding, url_rules, warc
+from quarry.session import scratch_dir
 
 SHARDS = 24
+# Host, path and verdict of each URL rule.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+CRAWL_TIME = "2024-01-01T00:00:00Z"  # the pages table has no capture times: one crawl
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -35,6 +45,13 @@ def piece_model_bytes(folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
 
 
+def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Allow or block every page by the URL rules and by its redirects and canonical links."""
+    pages = table(spark, tables, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(pages, rules, url_rules.page_links(pages))
+
+
 def piece_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Encode every document into SentencePiece ids and decode them again."""
     model = piece_model_bytes()
@@ -68,6 +85,14 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive all pages, read the archives back and merge their capture histories."""
+    folder = scratch_dir(spark, "archives")
+    warc.write_archives(table(spark, tables, "pages"), folder, CRAWL_TIME)
+    history = warc.capture_history(warc.read_captures(spark, folder))
+    return history.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "offset")
+
+
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Deal all documents into shards that hold the same mixture of sources."""
     dealt = sharding.interleaved_shards(table(spark, tables, "documents"), SHARDS)
