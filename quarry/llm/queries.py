@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.fields import computed_once
-from quarry.llm import contamination, near_duplicates, pieces, repeats, sharding, url_rules, warc
+from quarry.llm import contamination, near_duplicates, neighbours, pieces, quality, repeats, sharding, url_rules, warc
 from quarry.session import scratch_dir
 
 SHARDS = 24
@@ -45,6 +45,11 @@ def piece_model_bytes(folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
 
 
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the 20 nearest vectors of every twentieth embedding."""
+    return neighbours.nearest_neighbours(table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
     """Allow or block every page by the URL rules and by its redirects and canonical links."""
     pages = table(spark, tables, "pages")
@@ -93,6 +98,13 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     return history.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "offset")
 
 
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document; junk and toxic documents are to be rejected."""
+    docs = table(spark, tables, "documents")
+    model = quality.fit(docs, table(spark, tables, "labels"))
+    return quality.with_quality(docs, model, "scored").select("doc_id", "scored.*")
+
+
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Deal all documents into shards that hold the same mixture of sources."""
     dealt = sharding.interleaved_shards(table(spark, tables, "documents"), SHARDS)
