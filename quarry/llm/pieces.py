@@ -32,7 +32,8 @@ SPACE = "▁"
 NO_RANK = np.iinfo(np.int64).max
 HASH_FACTOR = np.int64(0x1E3779B97F4A7C15)
 WORDS_AT_ONCE = 20_000
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 120_000
+ROWS_AT_ONCE = 500
 
 
 class PieceModel:
@@ -45,7 +46,7 @@ class PieceModel:
         size = library.get_piece_size()
         names = [library.id_to_piece(i) for i in range(size)]
         special = [library.is_control(i) or library.is_unknown(i) or library.is_byte(i) for i in range(size)]
-        self.end_id = library.eos_id()
+        self.end_id, self.unknown_id = library.eos_id(), library.unk_id()
         self.byte_ids = np.array([library.piece_to_id(f"<0x{b:02X}>") for b in range(256)], dtype=np.int32)
         if not library.is_byte(int(self.byte_ids[0])):
             raise ValueError("only models that spell unknown characters in bytes are supported")
@@ -87,7 +88,7 @@ class PieceModel:
         self._fill_hash_table(keys)
 
         spelled = [bytes([int(n[3:5], 16)]) if library.is_byte(i) else b"" if library.is_control(i) else n.replace(SPACE, " ").encode() for i, n in enumerate(names)]
-        spelled[library.unk_id()] = " ⁇ ".encode()
+        spelled[self.unknown_id] = " ⁇ ".encode()
         self.spelled = pa.array(spelled, pa.large_binary())
         self.silent = np.array([library.is_control(i) for i in range(size)])
         for sample in (" a  b\n", "x <s> é　"):
@@ -224,6 +225,25 @@ class PieceModel:
             symbols[spell] = self.byte_ids[np.frombuffer("".join(odd).encode(), dtype=np.uint8)]
         return symbols.astype(np.int32), np.bincount(word, minlength=n)
 
+    def texts(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids (see ``decode``)."""
+        lists = ids.fill_null([]) if ids.null_count else ids
+        flat = lists.flatten()
+        bounds = np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
+        spelled = self.spelled.take(flat)
+        _, offsets, data = spelled.buffers()
+        at = np.frombuffer(offsets, dtype=np.int64)[: len(flat) + 1]
+        raw, numbers = memoryview(data if data is not None else b""), flat.to_numpy()
+        texts = []
+        for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            while start < stop and self.silent[numbers[start]]:
+                start += 1
+            text = bytes(raw[at[start] : at[stop]]) if start < stop else b""
+            if text[:1] == b" " and numbers[start] != self.unknown_id:
+                text = text[1:]
+            texts.append(text.decode("utf-8", "one-by-one"))
+        return texts
+
 
 @lru_cache(maxsize=2)
 def piece_model(model: bytes) -> PieceModel:
@@ -291,23 +311,8 @@ def decode(ids: Column, model: bytes) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = piece_model(model)
         for batch in batches:
-            lists = batch.fill_null([]) if batch.null_count else batch
-            flat = lists.flatten()
-            bounds = np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
-            spelled = pieces.spelled.take(flat)
-            data = spelled.buffers()[2]
-            at = np.frombuffer(spelled.buffers()[1], dtype=np.int64)[spelled.offset :][: len(flat) + 1]
-            raw = memoryview(data) if data is not None else memoryview(b"")
-            numbers = flat.to_numpy()
-            texts = []
-            for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                while start < stop and pieces.silent[numbers[start]]:
-                    start += 1
-                text = bytes(raw[at[start] : at[stop]]) if len(at) else b""
-                if text[:1] == b" " and start < stop and numbers[start] != 0:
-                    text = text[1:]
-                texts.append(text.decode("utf-8", "one-by-one"))
-            yield pa.array(texts, pa.string())
+            parts = [pa.array(pieces.texts(batch.slice(i, ROWS_AT_ONCE)), pa.string()) for i in range(0, len(batch), ROWS_AT_ONCE)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return F.arrow_udf(decoded, "string")(ids)
 
