@@ -7,8 +7,8 @@ means sink or ghost.
 
 Popular targets (hub pages) make the destination column skewed. Every
 operator that groups by destination lets Spark's partial aggregation collapse
-the repeats before the shuffle, and the one join keyed by destination
-(``encode_edges``) salts hot keys.
+the repeats before the shuffle; the joins keyed by destination have one row per
+key on the other side, so adaptive execution splits the hubs.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import salted_join
 from quarry.session import checkpointed
 
 
@@ -128,17 +127,12 @@ def vertex_index(graph: DataFrame) -> DataFrame:
 def encode_edges(edges: DataFrame, index: DataFrame) -> DataFrame:
     """Both ends of every edge replaced by their vertex ids; repeats kept.
 
-    The destination side is skewed by hub pages, so that join is salted.
+    The destination side is skewed by hub pages. A name has one id, so Spark's
+    adaptive skew join can split the hubs without copying much.
     """
     ids = index.select(F.col("page").alias("_name"), F.col("id"))
     by_src = edges.join(ids.withColumnRenamed("id", "i"), F.col("src") == F.col("_name")).drop("_name")
-    by_dst = salted_join(
-        by_src.select("i", "dst", "out_degree"),
-        ids.withColumnRenamed("id", "j"),
-        "dst",
-        "_name",
-        spread_by=["i"],
-    )
+    by_dst = by_src.select("i", "dst").join(ids.withColumnRenamed("id", "j"), F.col("dst") == F.col("_name"))
     return by_dst.select("i", "j")
 
 
@@ -159,7 +153,7 @@ def transition_matrix(edges: DataFrame, index: DataFrame) -> DataFrame:
     pairs = weighted_edges(edges)
     ids = index.select(F.col("page").alias("_name"), F.col("id"))
     by_src = pairs.join(ids.withColumnRenamed("id", "i"), F.col("src") == F.col("_name")).drop("_name")
-    by_dst = salted_join(by_src.select("i", "dst", "w"), ids.withColumnRenamed("id", "j"), "dst", "_name", spread_by=["i"])
+    by_dst = by_src.select("i", "dst", "w").join(ids.withColumnRenamed("id", "j"), F.col("dst") == F.col("_name"))
     return by_dst.select("i", "j", F.col("w").alias("v"))
 
 

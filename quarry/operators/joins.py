@@ -3,13 +3,12 @@
 A plain shuffle join sends every row of a key to one task. When a key (a
 dense inner matrix index, a hub page) holds a third of the rows, that task
 does a third of the work. ``salted_join`` counts rows per key with one
-partially aggregated pass; when no key is hot it is a plain join. Otherwise
-it spreads the rows of each hot key on the large side over several salt
+partially aggregated pass, then spreads the rows of each hot key on the large side over several salt
 buckets and copies the matching rows of the other side into every bucket,
 so the join stays one shuffle with even tasks. Cold keys are not copied.
 The hot-key table is bounded: at most ``max_hot_keys`` keys can exceed the
-threshold, so broadcasting it is safe at any input size. Only two scalars
-(the total and the largest count) reach the driver.
+default threshold; Spark broadcasts it when it is small. Only the total count
+reaches the driver.
 """
 
 from __future__ import annotations
@@ -55,13 +54,10 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     per_key = big.groupBy(F.col(big_key).alias(_HOT_KEY)).count().persist(StorageLevel.MEMORY_AND_DISK)
-    total, largest = per_key.agg(F.sum("count"), F.max("count")).first()
+    total = per_key.agg(F.sum("count")).first()[0]
     if threshold is None:
         threshold = max(10_000, math.ceil((total or 0) / max_hot_keys))
-    if largest is None or largest <= threshold:
-        per_key.unpersist()
-        return big.join(small, big[big_key] == small[small_key], how)
-    hot = F.broadcast(hot_keys(per_key, threshold))
+    hot = hot_keys(per_key, threshold)
     spread = spread_by or [c for c in big.columns if c != big_key]
     salt_source = F.xxhash64(*[F.col(c) for c in spread]) if spread else F.lit(0)
     big_salted = (

@@ -135,30 +135,31 @@ def page_dump_to_adjacency(spark: SparkSession, source: str, target: str, fmt: s
     return JobResult(flagged, {"N": n})
 
 
-def _last_complete_round(spark: SparkSession, folder: str) -> int:
+def _last_complete_round(spark: SparkSession, folder: str, rounds: int) -> int:
+    """The last stored round that is complete and not above ``rounds``; 0 when there is none."""
     done = [
         int(name.split("-")[1])
         for name in list_dir(spark, folder)
         if name.startswith("round-") and is_spark_output(spark, f"{folder}/{name}")
     ]
-    return max(done, default=0)
+    return max((k for k in done if k <= rounds), default=0)
 
 
 def _round_dir(folder: str, k: int) -> str:
     return f"{folder}/round-{k:04d}"
 
 
-def _stored_rounds(spark: SparkSession, folder: str):
+def _stored_rounds(spark: SparkSession, folder: str, rounds: int):
     """A round writer for ``pagerank.iterate`` that stores each rank table as
     Parquet under ``folder`` (the lineage cut and the resume point) and reads
-    it back, plus the last round already stored there."""
+    it back, plus the last of ``rounds`` already stored there."""
 
     def persist(k: int, state: DataFrame) -> DataFrame:
         path = _round_dir(folder, k)
         state.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    return persist, _last_complete_round(spark, folder)
+    return persist, _last_complete_round(spark, folder, rounds)
 
 
 def _ranked_top(state: DataFrame, k: int = 100) -> DataFrame:
@@ -171,8 +172,10 @@ def page_dump_rank_top100(spark: SparkSession, source: str, target: str, rounds:
     Writes ``target/graph`` (``INITIAL~~~page~~~a,b``), ``target/rounds/round-k``
     (``page~~~rank~~~a,b`` after round k), ``target/state/round-k`` (the exact
     rank table, used to resume) and ``target/top`` (one ordered file of
-    ``name , rank`` lines). A rerun on the same target resumes after the last
-    complete round.
+    ``name , rank`` lines). Pages whose name or links hold a comma or ``~~~``
+    don't fit these layouts; they go to ``target/rejects`` as JSON, once for the
+    graph and once for every round. A rerun on the same target resumes after
+    the last complete round.
     """
     checkpoint_root(spark)
     graph = parsed_link_graph(spark, source, fmt)
@@ -180,12 +183,16 @@ def page_dump_rank_top100(spark: SparkSession, source: str, target: str, rounds:
     fits = graph_text.fits_adjacency_layout(F.col("page"), F.col("links"))
     if not is_spark_output(spark, f"{target}/graph"):
         write_lines(graph.where(fits), graph_text.initial_layout_line(F.col("page"), F.col("links")), f"{target}/graph", mode="overwrite")
-    persist, done = _stored_rounds(spark, f"{target}/state")
+    if not is_spark_output(spark, f"{target}/rejects/graph"):
+        graph.where(~fits).select("page", "links").write.mode("overwrite").json(f"{target}/rejects/graph")
+    persist, done = _stored_rounds(spark, f"{target}/state", rounds)
     start = spark.read.parquet(_round_dir(f"{target}/state", done)) if done else None
 
     def write_round(k: int, state: DataFrame) -> None:
-        ranked = graph.where(fits).join(state.select(F.col("node").alias("page"), "rank"), "page")
-        write_lines(ranked, graph_text.ranked_layout_line(F.col("page"), F.col("rank"), F.col("links")), _round_dir(f"{target}/rounds", k), mode="overwrite")
+        ranked = graph.join(state.select(F.col("node").alias("page"), "rank"), "page").persist()
+        ranked.where(~fits).select("page", "rank", "links").write.mode("overwrite").json(_round_dir(f"{target}/rejects", k))
+        write_lines(ranked.where(fits), graph_text.ranked_layout_line(F.col("page"), F.col("rank"), F.col("links")), _round_dir(f"{target}/rounds", k), mode="overwrite")
+        ranked.unpersist()
 
     state = pr.iterate(
         pr.graph_vertices(graph), pr.graph_edges(graph), "crawled", rounds,
@@ -266,9 +273,11 @@ def indexed_rank_job(
     if not is_spark_output(spark, f"{target}/matrix"):
         write_transition_rows(index, matrix, f"{target}/matrix", mode="overwrite")
     sources = matrix.select(F.col("i").alias("node")).distinct()
-    vertices = index.select(F.col("id").alias("node")).join(
-        sources.withColumn("_has_out", F.lit(True)), "node", "left"
-    ).select("node", F.lit(True).alias("crawled"), F.col("_has_out").isNull().alias("dangling"))
+    vertices = checkpointed(
+        index.select(F.col("id").alias("node"))
+        .join(sources.withColumn("_has_out", F.lit(True)), "node", "left")
+        .select("node", F.lit(True).alias("crawled"), F.col("_has_out").isNull().alias("dangling"))
+    )
     weighted = matrix.select(F.col("i").alias("src"), F.col("j").alias("dst"), F.col("v").alias("w"))
     rank_dir = f"{target}/rank"
 
@@ -277,7 +286,7 @@ def indexed_rank_job(
         state.select(matrix_text.vector_line(F.col("node"), F.col("rank")).alias("value")).write.mode("overwrite").text(path)
         return _read_rank_round(spark, path, vertices)
 
-    done = _last_complete_round(spark, rank_dir)
+    done = _last_complete_round(spark, rank_dir, rounds)
     if done:
         start = _read_rank_round(spark, _round_dir(rank_dir, done), vertices)
     else:
@@ -289,7 +298,7 @@ def indexed_rank_job(
     write_single_ordered_file(
         named, F.concat_ws(" , ", F.col("page"), F.col("rank").cast("string")), [F.col("position")], f"{target}/top", mode="overwrite"
     )
-    return named
+    return named.orderBy("position")
 
 
 def graph_text_dictionary(spark: SparkSession, path: str) -> DataFrame:

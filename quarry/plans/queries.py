@@ -24,7 +24,8 @@ from quarry.session import checkpointed, scratch_dir
 from quarry.sources import graph_text, matrix_text
 from quarry.sources import sales as sales_src
 from quarry.sources import weather as weather_src
-from quarry.sources.lines import read_line_table
+from quarry.sources.lines import read_line_table, read_text_files
+from quarry.sources.writers import write_lines
 
 
 def table(tables: str, name: str) -> str:
@@ -197,7 +198,10 @@ def graph_size(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def vertex_index(spark: SparkSession, tables: str) -> DataFrame:
-    return graph_ops.vertex_index(adjacency_graph(spark, tables))
+    """The dictionary, written as ``name~~id`` lines and read back."""
+    path = scratch_dir(spark, "vertex-index")
+    jobs.write_vertex_index(graph_ops.vertex_index(adjacency_graph(spark, tables)), path)
+    return jobs.graph_text_dictionary(spark, path)
 
 
 def encode_edges(spark: SparkSession, tables: str) -> DataFrame:
@@ -206,8 +210,12 @@ def encode_edges(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def transition_matrix(spark: SparkSession, tables: str) -> DataFrame:
-    graph = adjacency_graph(spark, tables)
-    return graph_ops.transition_matrix(graph_ops.adjacency_to_edges(graph), graph_ops.vertex_index(graph))
+    """The transition matrix, also written as one ``i:j,v#j,v`` line per vertex."""
+    graph = checkpointed(adjacency_graph(spark, tables))
+    index = checkpointed(graph_ops.vertex_index(graph))
+    matrix = checkpointed(graph_ops.transition_matrix(graph_ops.adjacency_to_edges(graph), index))
+    jobs.write_transition_rows(index, matrix, scratch_dir(spark, "transition-matrix"))
+    return matrix
 
 
 def _start(spark: SparkSession, tables: str):
@@ -282,7 +290,7 @@ def decode_top_ranks(spark: SparkSession, tables: str) -> DataFrame:
     edges = matrix.select(F.col("i").alias("src"), F.col("j").alias("dst"), F.col("v").alias("w"))
     state = pr.iterate(vertices, edges, "standard", 10)
     top = top_k(state.select(F.col("node").alias("id"), "rank"), "rank", "id", 100)
-    return top.join(index, "id").select("id", "page", "rank", "position")
+    return top.join(index, "id").select("id", "page", "rank", "position").orderBy("position")
 
 
 def adjacency_matrix_rank_top100(spark: SparkSession, tables: str) -> DataFrame:
@@ -378,7 +386,11 @@ def matrix_size(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def coo_to_sparse_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return matrix_ops.to_sparse_rows(_matrix(spark, tables, "a"))
+    """Matrix a as ``i:j,v#j,v`` lines, read back from the files."""
+    path = scratch_dir(spark, "sparse-rows")
+    rows = matrix_ops.to_sparse_rows(_matrix(spark, tables, "a"))
+    write_lines(rows, matrix_text.sparse_row_line(F.col("i"), F.col("cells")), path)
+    return matrix_text.read_sparse_rows(read_text_files(spark, path))
 
 
 def top_vector_entries(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,11 +21,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint directory, choosing one only if unset.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; it is used as
-    is. A session without one (a local test run) gets a fresh local folder,
-    registered with ``SparkContext.setCheckpointDir``.
+    is. A session with a local master gets a fresh local folder, registered
+    with ``SparkContext.setCheckpointDir``; on a cluster, where executors could
+    not share it, a missing setting is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not root and sc.master.split("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
     if not sc.getCheckpointDir():

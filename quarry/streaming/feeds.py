@@ -32,12 +32,12 @@ LINE_SCHEMA = "file string, offset bigint, line string"
 
 
 def stream_lines(spark: SparkSession, source: str, fmt: str = "text", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming lines ``file, offset, line`` from new files in ``source``.
+    """Streaming lines ``file, offset, line`` from new files in ``source`` and the folders below it.
 
     ``fmt='text'`` reads text files (offset is null, as for batch text
     input); ``fmt='table'`` reads Parquet files of line-table rows.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "table":
