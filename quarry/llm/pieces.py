@@ -32,7 +32,7 @@ SPACE = "▁"
 NO_RANK = np.iinfo(np.int64).max
 HASH_FACTOR = np.int64(0x1E3779B97F4A7C15)
 WORDS_AT_ONCE = 20_000
-REMEMBERED_WORDS = 120_000
+REMEMBERED_WORDS = 80_000
 ROWS_AT_ONCE = 500
 
 

@@ -30,7 +30,7 @@ ROUNDS = 3
 SURE = 0.97
 MAX_FEATURES = 3_000
 MIN_DOCUMENTS = 4
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 STEMS = (4, 5)
 METADATA = ("lang", "source", "n_chars")
 

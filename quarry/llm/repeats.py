@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from quarry.llm.text import text_slices
 
 WINDOW = 35
-PART_BYTES = 16 << 20
-SLICE_BYTES = 2 << 20
+PART_BYTES = 12 << 20
+SLICE_BYTES = 1 << 20
 
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 BASE, INVERSE = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))

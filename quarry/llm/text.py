@@ -8,24 +8,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list[bytes]]:
-    """The texts of one Arrow batch as UTF-8 bytes, a few megabytes at a time.
+    """The texts of one Arrow batch as UTF-8 bytes, a megabyte at a time.
 
     Batches are sized in rows, so one may hold hundreds of megabytes; working
     in slices keeps the arrays of a task small. A text longer than a slice is
     a slice of its own. Null reads as the empty text.
     """
-    raw = texts.cast(pa.large_binary()).fill_null(b"")
-    ends = np.cumsum(pc.binary_length(raw).to_numpy())
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
-    while start < len(raw):
+    while start < len(texts):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + slice_bytes, side="right")))
-        yield raw.slice(start, stop - start).to_pylist()
+        yield [text or b"" for text in texts.slice(start, stop - start).cast(pa.binary()).to_pylist()]
         start = stop
+    pa.default_memory_pool().release_unused()  # idle workers keep no batch memory
 
 
 def list_array(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
