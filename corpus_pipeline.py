@@ -68,9 +68,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """``doc_id, ids, n_tokens, decoded``: token ids with the end id, and the text they stand for."""
-    model = piece_model_bytes()
-    encoded = docs.select("doc_id", computed_once(pieces.encode(F.col("text"), model)).alias("ids"))
-    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), pieces.decode(F.col("ids"), model).alias("decoded"))
+    encoded = docs.select("doc_id", computed_once(pieces.encode_and_decode(F.col("text"), piece_model_bytes())).alias("text"))
+    return encoded.select("doc_id", "text.ids", F.size("text.ids").cast("bigint").alias("n_tokens"), "text.decoded")
 
 
 STAGES = [

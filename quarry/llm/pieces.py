@@ -271,6 +271,21 @@ class _WordIds:
             self.number.update(zip(new, range(len(self.counts), len(self.counts) + len(new)), strict=True))
             self.flat, self.counts = np.concatenate([self.flat, ids]), np.concatenate([self.counts, counts])
 
+    def ids_of(self, texts: list[bytes]) -> pa.ListArray:
+        """The ids of each text, the end id last."""
+        split = [self.model.split(t.decode("utf-8", "replace")) for t in texts]
+        self.add({w for words in split for w in words})
+        numbers: list[int] = []
+        for words in split:
+            numbers.extend(map(self.number.__getitem__, words))
+            numbers.append(0)
+        flat = np.array(numbers, dtype=np.int64)
+        counts = self.counts[flat]
+        starts = np.cumsum(self.counts) - self.counts
+        ends = np.cumsum(np.fromiter((len(words) + 1 for words in split), np.int64, len(split)))
+        per_text = np.diff(np.r_[0, np.cumsum(counts)[ends - 1]])
+        return list_array(pa.array(self.flat[expand(starts[flat], counts)]), per_text)
+
 
 def encode(text: Column, model: bytes) -> Column:
     """The ids of each text with the end id last, as ``array<int>``.
@@ -282,25 +297,33 @@ def encode(text: Column, model: bytes) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen = _WordIds(piece_model(model))
         for batch in batches:
-            parts = []
-            for texts in text_slices(batch):
-                split = [seen.model.split(t.decode("utf-8", "replace")) for t in texts]
-                seen.add({w for words in split for w in words})
-                numbers: list[int] = []
-                for words in split:
-                    numbers.extend(map(seen.number.__getitem__, words))
-                    numbers.append(0)
-                flat = np.array(numbers, dtype=np.int64)
-                counts = seen.counts[flat]
-                starts = np.cumsum(seen.counts) - seen.counts
-                ends = np.cumsum(np.fromiter((len(words) + 1 for words in split), np.int64, len(split)))
-                per_text = np.diff(np.r_[0, np.cumsum(counts)[ends - 1]])
-                parts.append(list_array(pa.array(seen.flat[expand(starts[flat], counts)]), per_text))
+            parts = [seen.ids_of(texts) for texts in text_slices(batch)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return F.arrow_udf(encoded, "array<int>")(text)
 
 
+def encode_and_decode(text: Column, model: bytes) -> Column:
+    """``ids`` as ``encode`` gives them and ``decoded``, the text that ``decode`` makes of them.
+
+    Both steps run in one Python worker. As two functions in a row they would
+    take two workers per task, each with the tables of the model.
+    """
+    fields = [pa.field("ids", pa.list_(pa.int32())), pa.field("decoded", pa.string())]
+
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = piece_model(model)
+        seen = _WordIds(pieces)
+        for batch in batches:
+            parts = []
+            for texts in text_slices(batch):
+                ids = seen.ids_of(texts)
+                parts.append(pa.StructArray.from_arrays([ids, pa.array(pieces.texts(ids), pa.string())], fields=fields))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct(fields))
+
+    return F.arrow_udf(both, "ids array<int>, decoded string")(text)
+
+
 def decode(ids: Column, model: bytes) -> Column:
     """The text that a row of ids stands for; null ids give the empty text.
 

@@ -60,12 +60,12 @@ def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
 def piece_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Encode every document into SentencePiece ids and decode them again."""
     model = piece_model_bytes()
-    encoded = table(spark, tables, "documents").select("doc_id", computed_once(pieces.encode(F.col("text"), model)).alias("ids"))
+    encoded = table(spark, tables, "documents").select("doc_id", computed_once(pieces.encode_and_decode(F.col("text"), model)).alias("text"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        sha256(F.array_join("ids", " ")).alias("ids_sha256"),
-        sha256(pieces.decode(F.col("ids"), model)).alias("decoded_sha256"),
+        F.size("text.ids").cast("bigint").alias("n_tokens"),
+        sha256(F.array_join("text.ids", " ")).alias("ids_sha256"),
+        sha256(F.col("text.decoded")).alias("decoded_sha256"),
     )
 
 

@@ -102,10 +102,16 @@ def test_piece_ids_equal_the_library(spark):
     texts = ["".join(draw.choice("  abe\n▁thesion éß日\t<0x>s😀١-==__//") for _ in range(draw.randint(0, 30))) for _ in range(3000)]
     texts += [None, " " * 5000 + "a" * 5000]
     ids = F.col("ids")
-    encoded = docs_frame(spark, texts).select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
-    for row in encoded.select("doc_id", "ids", pieces.decode(ids, model).alias("decoded")).collect():
-        expected = library.encode(texts[row.doc_id] or "", add_eos=True)
-        assert (row.ids, row.decoded) == (expected, library.decode(expected))
+    docs = docs_frame(spark, texts)
+    encoded = docs.select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
+    in_two_steps = encoded.select("doc_id", "ids", pieces.decode(ids, model).alias("decoded"))
+    in_one_step = docs.select("doc_id", pieces.encode_and_decode(F.col("text"), model).alias("both")).select("doc_id", "both.*")
+    for result in (in_two_steps, in_one_step):
+        rows = result.collect()
+        assert len(rows) == len(texts)
+        for row in rows:
+            expected = library.encode(texts[row.doc_id] or "", add_eos=True)
+            assert (row.ids, row.decoded) == (expected, library.decode(expected))
 
 
 def test_shards_hold_the_same_mixture(spark):
