@@ -13,7 +13,7 @@ key on the other side, so adaptive execution splits the hubs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import checkpointed
@@ -42,47 +42,54 @@ def adjacency_to_edges(graph: DataFrame) -> DataFrame:
     )
 
 
-def link_targets(graph: DataFrame) -> DataFrame:
-    """Distinct link targets; partial aggregation absorbs popular targets."""
-    return graph.select(F.explode("links").alias("page")).distinct()
+def _mentions(graph: DataFrame, value: Column, kind: str) -> DataFrame:
+    """``page, value``: each page with its own ``value`` (of type ``kind``) and each link target with null.
+
+    Grouped by name, this tells pages from ghosts in one pass over ``graph``;
+    partial aggregation absorbs popular targets.
+    """
+    own = F.array(F.struct(F.col("page").alias("page"), value.cast(kind).alias("value")))
+    targets = F.transform("links", lambda t: F.struct(t.alias("page"), F.lit(None).cast(kind).alias("value")))
+    return graph.select(F.inline(F.concat(own, targets)))
+
+
+def vertex_degrees(graph: DataFrame) -> DataFrame:
+    """``page, degree``: every page with the length of its list, every ghost with null."""
+    return _mentions(graph, F.size("links"), "bigint").groupBy("page").agg(F.max("value").alias("degree"))
 
 
 def ghost_targets(graph: DataFrame) -> DataFrame:
     """Distinct targets that are not pages of ``graph``."""
-    return link_targets(graph).join(graph.select("page"), "page", "left_anti")
+    return vertex_degrees(graph).where(F.col("degree").isNull()).select("page")
 
 
 def all_vertices(graph: DataFrame) -> DataFrame:
     """Every page and every target once, with ``crawled`` true for pages."""
-    pages = graph.select("page", F.lit(True).alias("crawled"))
-    ghosts = ghost_targets(graph).select("page", F.lit(False).alias("crawled"))
-    return pages.unionByName(ghosts)
+    return vertex_degrees(graph).select("page", F.col("degree").isNotNull().alias("crawled"))
 
 
 def close_graph(graph: DataFrame) -> DataFrame:
     """``graph`` plus an empty list for each ghost, so every vertex has a row."""
     empty = F.array().cast("array<string>")
-    return graph.select("page", "links").unionByName(ghost_targets(graph).select("page", empty.alias("links")))
+    lists = _mentions(graph, F.col("links"), "array<string>").groupBy("page").agg(F.max("value").alias("links"))
+    return lists.select("page", F.coalesce("links", empty).alias("links"))
 
 
 def pages_without_inlinks(graph: DataFrame) -> DataFrame:
     """Pages that no list names (a self-link is an in-link)."""
-    return graph.select("page").join(link_targets(graph), "page", "left_anti")
+    named = F.count(F.when(F.col("value").isNull(), F.lit(1)))
+    return _mentions(graph, F.size("links"), "bigint").groupBy("page").agg(named.alias("inlinks")).where("inlinks = 0").select("page")
 
 
 def graph_size(graph: DataFrame) -> DataFrame:
-    """One row: pages, vertices, links, sinks and ghosts of ``graph``, in one aggregate."""
-    pages = graph.select(F.lit(True).alias("_page"), F.size("links").cast("bigint").alias("_n"))
-    ghosts = ghost_targets(graph).select(F.lit(False).alias("_page"), F.lit(0).cast("bigint").alias("_n"))
-    return (
-        pages.unionByName(ghosts)
-        .agg(
-            F.count(F.when(F.col("_page"), F.lit(1))).alias("n_pages"),
-            F.count(F.lit(1)).alias("n_vertices"),
-            F.coalesce(F.sum(F.when(F.col("_page"), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_links"),
-            F.count(F.when(F.col("_page") & (F.col("_n") == 0), F.lit(1))).alias("n_sinks"),
-            F.count(F.when(~F.col("_page"), F.lit(1))).alias("n_ghosts"),
-        )
+    """One row: pages, vertices, links, sinks and ghosts of ``graph``."""
+    degree = F.col("degree")
+    return vertex_degrees(graph).agg(
+        F.count(degree).alias("n_pages"),
+        F.count(F.lit(1)).alias("n_vertices"),
+        F.coalesce(F.sum(degree), F.lit(0)).cast("bigint").alias("n_links"),
+        F.count(F.when(degree == 0, F.lit(1))).alias("n_sinks"),
+        F.count(F.when(degree.isNull(), F.lit(1))).alias("n_ghosts"),
     )
 
 

@@ -1,80 +1,42 @@
-"""Equi-joins that stay balanced when one key holds a large share of rows.
-
-A plain shuffle join sends every row of a key to one task. When a key (a
-dense inner matrix index, a hub page) holds a third of the rows, that task
-does a third of the work. ``salted_join`` counts rows per key with one
-partially aggregated pass, then spreads the rows of each hot key on the large side over several salt
-buckets and copies the matching rows of the other side into every bucket,
-so the join stays one shuffle with even tasks. Cold keys are not copied.
-The hot-key table is bounded: at most ``max_hot_keys`` keys can exceed the
-default threshold; Spark broadcasts it when it is small. Only the total count
-reaches the driver.
+"""Equi-joins whose pairs stay spread over many tasks.
+
+A plain shuffle join makes all pairs of a key in one task, and their number is
+the product of the key's rows on both sides. ``block_join`` cuts the rows of
+every key into blocks, on both sides, and joins each pair of blocks in a place
+of its own. No place makes more than about ``block_rows`` squared pairs, and a
+row is copied once per block of the other side, so copies stay a small fraction
+of the pairs. Keys with few rows are one block and are not copied.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_HOT_KEY = "_hot_key"
-_BUCKETS = "_hot_buckets"
-_SALT = "_salt"
-
-
-def hot_keys(per_key: DataFrame, threshold: int) -> DataFrame:
-    """Keys of ``per_key`` (``_hot_key, count``) above ``threshold`` rows, with
-    the number of salt buckets each needs."""
-    return per_key.where(F.col("count") > threshold).select(
-        _HOT_KEY, F.ceil(F.col("count") / threshold).cast("int").alias(_BUCKETS)
-    )
+BLOCK_ROWS = 4096
 
 
-def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    big_key: str,
-    small_key: str,
-    how: str = "inner",
-    threshold: int | None = None,
-    max_hot_keys: int = 2000,
-    spread_by: list[str] | None = None,
+def block_join(
+    left: DataFrame, right: DataFrame, key: str, left_values: list[str], right_values: list[str], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Join ``big`` and ``small`` on ``big[big_key] == small[small_key]``.
+    """Inner join of ``left`` and ``right`` on ``key``: the key and the values of both sides.
 
-    Both key columns survive under their own names. ``threshold`` is the row
-    count above which a key of ``big`` counts as hot; by default it is the
-    size of ``big`` divided by ``max_hot_keys`` (at least 10,000 rows), which
-    bounds the broadcast hot-key table to ``max_hot_keys`` rows. The salt of a ``big`` row is a hash of the
-    ``spread_by`` columns (all columns by default), so a retried task puts
-    every row in the same bucket again.
+    The first of each side's values decides a row's block, by hash, so a retried
+    task deals its rows the same way again; it should differ between the rows of a
+    key. Rows are counted by the last value, which keeps the column in the counting
+    branch: Spark then sees the same input twice and computes it once.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("salted_join supports inner and left joins")
-    per_key = big.groupBy(F.col(big_key).alias(_HOT_KEY)).count().persist(StorageLevel.MEMORY_AND_DISK)
-    total = per_key.agg(F.sum("count")).first()[0]
-    if threshold is None:
-        threshold = max(10_000, math.ceil((total or 0) / max_hot_keys))
-    hot = hot_keys(per_key, threshold)
-    spread = spread_by or [c for c in big.columns if c != big_key]
-    salt_source = F.xxhash64(*[F.col(c) for c in spread]) if spread else F.lit(0)
-    big_salted = (
-        big.join(hot, F.col(big_key) == F.col(_HOT_KEY), "left")
-        .withColumn(_SALT, F.when(F.col(_BUCKETS).isNull(), F.lit(0)).otherwise(F.pmod(salt_source, F.col(_BUCKETS))))
-        .drop(_HOT_KEY, _BUCKETS)
-    )
-    small_salted = (
-        small.join(hot, F.col(small_key) == F.col(_HOT_KEY), "left")
-        .withColumn(
-            _SALT,
-            F.explode(
-                F.when(F.col(_BUCKETS).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col(_BUCKETS) - 1))
-            ),
-        )
-        .drop(_HOT_KEY, _BUCKETS)
-        .withColumnRenamed(_SALT, "_salt_r")
-    )
-    cond = (big_salted[big_key] == small_salted[small_key]) & (big_salted[_SALT] == small_salted["_salt_r"])
-    return big_salted.join(small_salted, cond, how).drop(_SALT, "_salt_r")
+
+    def blocks(side: DataFrame, values: list[str], name: str) -> DataFrame:
+        return side.groupBy(key).agg(F.greatest(F.ceil(F.count(values[-1]) / block_rows), F.lit(1)).cast("bigint").alias(name))
+
+    def dealt(value: str, n: str) -> Column:
+        return F.pmod(F.xxhash64(value), F.col(n))
+
+    def copied(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+
+    grid = blocks(left, left_values, "_rows").join(blocks(right, right_values, "_columns"), key)
+    at_left = left.join(grid, key).select(key, *left_values, dealt(left_values[0], "_rows").alias("_row"), copied("_columns").alias("_column"))
+    at_right = right.join(grid, key).select(key, *right_values, copied("_rows").alias("_row"), dealt(right_values[0], "_columns").alias("_column"))
+    return at_left.join(at_right, [key, "_row", "_column"]).select(key, *left_values, *right_values)

@@ -79,16 +79,8 @@ def page_dump_rejects(lines: DataFrame) -> DataFrame:
     colon = F.instr(F.col("line"), ":") > 0
     name = F.substring_index(F.col("line"), ":", 1)
     html = F.expr("substr(line, instr(line, ':') + 1)")
-    staged = lines.select(
-        "file",
-        "offset",
-        "line",
-        F.when(~colon, F.lit("no_colon")).when((name == "") | name.contains("~"), F.lit("name")).alias("reason"),
-        html.alias("_html"),
-    )
-    early = staged.where(F.col("reason").isNotNull()).select("file", "offset", "line", "reason")
-    parsed = staged.where(F.col("reason").isNull()).select(
-        "file", "offset", "line", computed_once(body_anchors(F.col("_html"))).alias("_h")
-    )
-    malformed = parsed.where(F.col("_h").isNull()).select("file", "offset", "line", F.lit("xml").alias("reason"))
-    return early.unionByName(malformed)
+    reason = F.when(~colon, F.lit("no_colon")).when((name == "") | name.contains("~"), F.lit("name"))
+    # The parser gets null for lines that are rejected already, and gives null back.
+    hrefs = computed_once(body_anchors(F.when(reason.isNull(), html)))
+    parsed = lines.select("file", "offset", "line", hrefs.alias("_hrefs")).where(F.col("_hrefs").isNull())
+    return parsed.select("file", "offset", "line", F.coalesce(reason, F.lit("xml")).alias("reason"))

@@ -3,10 +3,11 @@
 Indices are 64-bit and no shape is stored. Repeated coordinates add up
 (``combine``) before any product, which also shrinks the join inputs.
 
-Skew: a dense inner index (one column of A meeting one row of B) sends all
-its pairs to a single join task. ``matmul`` and ``matvec`` use
-``salted_join`` to spread hot keys over several tasks; the final sums per
-output cell are partially aggregated before their shuffle.
+Skew: a dense inner index (one column of A meeting one row of B) would make all
+its pairs in a single join task. ``matmul`` uses ``block_join`` to spread them;
+the final sums per output cell are partially aggregated before their shuffle.
+In ``matvec`` an index has one vector entry, so its pairs grow with the matrix
+alone and Spark's adaptive skew join splits them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import salted_join
+from quarry.operators.joins import BLOCK_ROWS, block_join
 
 
 def combine(m: DataFrame) -> DataFrame:
@@ -27,22 +28,21 @@ def combine_vector(x: DataFrame, key: str = "id", value: str = "value") -> DataF
     return x.groupBy(F.col(key).alias("id")).agg(F.sum(value).alias("v"))
 
 
-def matmul(a: DataFrame, b: DataFrame, hot_threshold: int | None = None) -> DataFrame:
+def matmul(a: DataFrame, b: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``C[i,j] = sum_k A[i,k] B[k,j]`` for every cell with at least one pair;
     a cell whose terms cancel is kept with value 0."""
     left = combine(a).select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("av"))
-    right = combine(b).select(F.col("i").alias("bk"), F.col("j"), F.col("v").alias("bv"))
-    pairs = salted_join(left, right, "k", "bk", threshold=hot_threshold, spread_by=["i"])
+    right = combine(b).select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("bv"))
+    pairs = block_join(left, right, "k", ["i", "av"], ["j", "bv"], block_rows)
     return pairs.groupBy("i", "j").agg(F.sum(F.col("av") * F.col("bv")).alias("v"))
 
 
-def matvec(m: DataFrame, x: DataFrame, hot_threshold: int | None = None) -> DataFrame:
+def matvec(m: DataFrame, x: DataFrame) -> DataFrame:
     """Transposed product ``y[j] = sum_i M[i,j] x[i]`` over rows that have an
-    ``x`` value; one row ``id, v`` per column with at least one such entry."""
-    cells = combine(m)
-    xs = x.select(F.col("id").alias("xi"), F.col("v").alias("xv"))
-    pairs = salted_join(cells, xs, "i", "xi", threshold=hot_threshold, spread_by=["j"])
-    return pairs.groupBy(F.col("j").alias("id")).agg(F.sum(F.col("v") * F.col("xv")).alias("v"))
+    ``x`` value; one row ``id, v`` per column with at least one such entry.
+    ``x`` has one row per id; repeated coordinates of ``m`` add up in the sum."""
+    xs = x.select(F.col("id").alias("i"), F.col("v").alias("xv"))
+    return m.join(xs, "i").groupBy(F.col("j").alias("id")).agg(F.sum(F.col("v") * F.col("xv")).alias("v"))
 
 
 def scale_by_column_sums(m: DataFrame, x: DataFrame) -> DataFrame:

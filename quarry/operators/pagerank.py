@@ -17,12 +17,12 @@ no convergence test.
   over links u -> v: each vertex's own rank scaled by its column sum, kept
   for compatibility with rankings computed that way; not a true PageRank.
 
-Plan shape per round. Every stored table is first cut from its lineage with
-a reliable checkpoint (computed once: it is persisted before the checkpoint
-is written), so a lost executor costs at most one round. A reliable
-checkpoint forgets how its rows were partitioned, so the working copy is then
-hash-partitioned by key and cached: the weighted edges by source once for all
-rounds, the rank table by vertex after every round, both with
+Plan shape per round. Rank tables are cut from their lineage with reliable
+checkpoints (computed once: a table is persisted before its checkpoint is
+written), so a lost executor costs at most the rounds since the last one. A
+reliable checkpoint forgets how its rows were partitioned, so the working copy is
+then hash-partitioned by key and cached: the weighted edges by source once for
+all rounds, the rank table by vertex after every round, both with
 ``spark.sql.shuffle.partitions`` partitions. The join of edges and ranks and
 the join of ranks and contributions then need no exchange; the only shuffle
 of a round is the partially aggregated sum per destination (plus the rank
@@ -38,7 +38,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.graph import adjacency_to_edges, ghost_targets, weighted_edges
+from quarry.operators.graph import adjacency_to_edges, vertex_degrees
 from quarry.session import checkpoint_root, checkpointed
 
 VARIANTS = ("standard", "crawled", "frontier", "column_scaled")
@@ -50,18 +50,18 @@ def _partitions(df: DataFrame) -> int:
 
 def graph_vertices(graph: DataFrame) -> DataFrame:
     """``node, crawled, dangling`` for every page and ghost of an adjacency graph."""
-    pages = graph.select(
-        F.col("page").alias("node"), F.lit(True).alias("crawled"), (F.size("links") == 0).alias("dangling")
+    degree = F.col("degree")
+    return vertex_degrees(graph).select(
+        F.col("page").alias("node"), degree.isNotNull().alias("crawled"), (F.coalesce(degree, F.lit(0)) == 0).alias("dangling")
     )
-    ghosts = ghost_targets(graph).select(
-        F.col("page").alias("node"), F.lit(False).alias("crawled"), F.lit(True).alias("dangling")
-    )
-    return pages.unionByName(ghosts)
 
 
 def graph_edges(graph: DataFrame) -> DataFrame:
-    """Weighted edges ``src, dst, w`` of an adjacency graph (``w`` = multiplicity / out-degree)."""
-    return weighted_edges(adjacency_to_edges(graph))
+    """Weighted edges ``src, dst, w`` of an adjacency graph, one per link (``w`` = 1 / out-degree).
+
+    Repeated links stay rows of their own: their weights add up in every sum.
+    """
+    return adjacency_to_edges(graph).select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"))
 
 
 def uniform_ranks(vertices: DataFrame, n: int | None = None) -> DataFrame:
@@ -108,9 +108,8 @@ def _cached_ranks(df: DataFrame) -> tuple[DataFrame, float]:
 
 
 def prepare_edges(edges: DataFrame) -> DataFrame:
-    """Edges cut from their lineage, then hash-partitioned by source and cached for all rounds."""
-    checkpoint_root(edges.sparkSession)
-    return _cached(checkpointed(edges), "src")
+    """Edges hash-partitioned by source and cached for all rounds."""
+    return _cached(edges, "src")
 
 
 def initial_state(vertices: DataFrame, variant: str, n: float) -> DataFrame:
@@ -198,6 +197,8 @@ def iterate(
 ) -> DataFrame:
     """Run rounds ``start_round+1 .. rounds`` of ``variant`` over ``vertices``
     (``node, crawled, dangling``) and weighted ``edges`` (``src, dst, w``).
+    Both should come from stored tables: they are cached, and a lost executor
+    computes its share again.
 
     Returns the final rank table ``node, crawled, dangling, rank`` (ghosts
     keep a null rank under ``crawled``). ``start_state`` resumes from a stored
@@ -212,15 +213,18 @@ def iterate(
     if variant not in VARIANTS:
         raise ValueError(f"unknown PageRank variant {variant!r}; expected one of {VARIANTS}")
     checkpoint_root(vertices.sparkSession)
-    vertices = _cached(checkpointed(vertices), "node")
+    vertices = _cached(vertices, "node")
     if variant in ("crawled", "frontier"):
         n = float(vertices.where(F.col("crawled")).count())
     else:
         n = float(vertices.count())
-    edges = prepare_edges(edges)
-    sums = _cached(checkpointed(column_sums(edges)), "dst") if variant == "column_scaled" else None
+    sums = None
+    if variant == "column_scaled":
+        sums = _cached(column_sums(edges), "dst")
+    else:
+        edges = prepare_edges(edges)
     if start_state is None:
-        state = checkpointed(initial_state(vertices, variant, n))
+        state = initial_state(vertices, variant, n)
         start_round = 0
     else:
         state = start_state.select("node", "crawled", "dangling", "rank")
@@ -238,9 +242,7 @@ def iterate(
         state = nxt
         if on_round is not None:
             on_round(k + 1, state)
-    edges.unpersist()
-    if sums is not None:
-        sums.unpersist()
+    (edges if sums is None else sums).unpersist()
     return state.select("node", "crawled", "dangling", "rank")
 
 

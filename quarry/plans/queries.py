@@ -66,7 +66,8 @@ def page_dump_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def read_adjacency(spark: SparkSession, tables: str) -> DataFrame:
-    return graph_text.read_adjacency(_lines(spark, tables, "adjacency_feed"))
+    """Adjacency rows; the number of rejected lines is the observed metric ``adjacency_feed.rejected``."""
+    return graph_text.read_adjacency(_lines(spark, tables, "adjacency_feed"), "adjacency_feed")
 
 
 def adjacency_rejects(spark: SparkSession, tables: str) -> DataFrame:
@@ -76,7 +77,8 @@ def adjacency_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def read_coo(spark: SparkSession, tables: str) -> DataFrame:
-    return matrix_text.read_coo(_lines(spark, tables, "coo_feed", ("matrix",)))
+    """Matrix entries; the number of rejected lines is the observed metric ``coo_feed.rejected``."""
+    return matrix_text.read_coo(_lines(spark, tables, "coo_feed", ("matrix",)), "coo_feed")
 
 
 def coo_rejects(spark: SparkSession, tables: str) -> DataFrame:
@@ -170,7 +172,7 @@ def station_tmax_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def adjacency_graph(spark: SparkSession, tables: str) -> DataFrame:
-    return graph_ops.adjacency_graph(read_adjacency(spark, tables))
+    return graph_ops.adjacency_graph(graph_text.read_adjacency(_lines(spark, tables, "adjacency_feed")))
 
 
 def adjacency_to_edges(spark: SparkSession, tables: str) -> DataFrame:
@@ -282,7 +284,7 @@ def decode_top_ranks(spark: SparkSession, tables: str) -> DataFrame:
     then the names of the top 100 restored by a join with the dictionary."""
     graph = checkpointed(adjacency_graph(spark, tables))
     index = checkpointed(graph_ops.vertex_index(graph))
-    matrix = graph_ops.transition_matrix(graph_ops.adjacency_to_edges(graph), index)
+    matrix = checkpointed(graph_ops.transition_matrix(graph_ops.adjacency_to_edges(graph), index))
     sources = matrix.select(F.col("i").alias("node")).distinct().withColumn("_out", F.lit(True))
     vertices = index.select(F.col("id").alias("node")).join(sources, "node", "left").select(
         "node", F.lit(True).alias("crawled"), F.col("_out").isNull().alias("dangling")
@@ -357,8 +359,12 @@ def page_dump_frontier_top100(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- matrices
 
 
+def _entries(spark: SparkSession, tables: str) -> DataFrame:
+    return matrix_text.read_coo(_lines(spark, tables, "coo_feed", ("matrix",)))
+
+
 def _matrix(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return read_coo(spark, tables).where(F.col("matrix") == name).select("i", "j", "v")
+    return _entries(spark, tables).where(F.col("matrix") == name).select("i", "j", "v")
 
 
 def _vector(spark: SparkSession, tables: str) -> DataFrame:
@@ -382,7 +388,7 @@ def matrix_diff(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def matrix_size(spark: SparkSession, tables: str) -> DataFrame:
-    return matrix_ops.matrix_size(read_coo(spark, tables))
+    return matrix_ops.matrix_size(_entries(spark, tables))
 
 
 def coo_to_sparse_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -403,7 +409,7 @@ def sparse_product_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def identity_product_check(spark: SparkSession, tables: str) -> DataFrame:
     """Multiply matrix a by an identity over its columns and compare with a."""
-    entries = read_coo(spark, tables).where(F.col("matrix") == "a").select("i", "j", "v")
+    entries = _matrix(spark, tables, "a")
     cells = checkpointed(matrix_ops.combine(entries))
     product = checkpointed(matrix_ops.matmul(cells, matrix_ops.identity_like(cells)))
     mismatches = matrix_ops.matrix_diff(product, cells)

@@ -8,10 +8,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarry.functions.fields import DECIMAL_TEXT
+from quarry.sources.lines import counting_rejects
 
 SEPARATOR = "~~~"
 INITIAL_TAG = "INITIAL"
@@ -51,15 +52,16 @@ def _adjacency_parts(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_adjacency(lines: DataFrame) -> DataFrame:
+def read_adjacency(lines: DataFrame, count_as: Observation | str | None = None) -> DataFrame:
     """Page and link targets of every ``page~~~a,b,c`` line.
 
     The page is the trimmed text before the first separator and must not be
     empty; targets are trimmed, empty entries dropped, order and repeats
-    kept. ``INITIAL`` is an ordinary page name here.
+    kept. ``INITIAL`` is an ordinary page name here. ``count_as`` names an
+    observation that counts the rejected lines while the rows are read.
     """
     return (
-        _adjacency_parts(lines)
+        counting_rejects(_adjacency_parts(lines), count_as)
         .where(F.col("reason").isNull())
         .select("file", "offset", "page", _link_list(F.col("rest")).alias("links"))
     )

@@ -11,7 +11,7 @@ Every parser in this package works on a DataFrame of ``file``, ``offset`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LINE_COLUMNS = ("file", "offset", "line")
@@ -47,3 +47,12 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "table", extra: tuple[
     if fmt == "text":
         return read_text_files(spark, path)
     raise ValueError(f"unknown line source format: {fmt!r}")
+
+
+def counting_rejects(parsed: DataFrame, count_as: Observation | str | None) -> DataFrame:
+    """``parsed`` with its rows that have a ``reason`` counted on the way, as the observed metric ``rejected``.
+
+    An ``Observation`` hands the number to the caller after the first action; a
+    name hands it to the session's query listeners. Nothing is read twice.
+    """
+    return parsed if count_as is None else parsed.observe(count_as, F.count("reason").alias("rejected"))

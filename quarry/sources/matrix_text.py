@@ -8,10 +8,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarry.functions.fields import computed_once, parse_decimal, parse_int
+from quarry.sources.lines import counting_rejects
 
 
 def _coo_parts(lines: DataFrame) -> DataFrame:
@@ -30,15 +31,17 @@ def _coo_parts(lines: DataFrame) -> DataFrame:
     return out.withColumn("reason", reason)
 
 
-def read_coo(lines: DataFrame) -> DataFrame:
+def read_coo(lines: DataFrame, count_as: Observation | str | None = None) -> DataFrame:
     """Typed ``(i, j, v)`` entries of ``i, j, v`` lines.
 
     Exactly three comma-separated fields, trimmed; ``i`` and ``j`` are 64-bit
     integers and ``v`` a decimal number. Other columns of the input (such as
     ``matrix``) are carried along. Repeated coordinates stay as separate rows.
+    ``count_as`` names an observation that counts the rejected lines while the
+    entries are read.
     """
     keep = [c for c in lines.columns if c != "line"]
-    return _coo_parts(lines).where(F.col("reason").isNull()).select(*keep, "i", "j", "v")
+    return counting_rejects(_coo_parts(lines), count_as).where(F.col("reason").isNull()).select(*keep, "i", "j", "v")
 
 
 def coo_rejects(lines: DataFrame) -> DataFrame:

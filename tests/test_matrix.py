@@ -1,10 +1,10 @@
-"""Sparse products against NumPy, the identity law and skew salting."""
+"""Sparse products against NumPy, the identity law and skewed inner indices."""
 
 import numpy as np
 import pytest
 
 from quarry.operators import matrix as m
-from quarry.operators.joins import salted_join
+from quarry.operators.joins import block_join
 
 SCHEMA = "i bigint, j bigint, v double"
 
@@ -19,27 +19,24 @@ def test_product_sums_and_keeps_zero(spark):
     assert _cells(m.matmul(a, b)) == {(0, 0): 0.0, (0, 1): 10.0, (1, 0): -6.0, (1, 1): 15.0}
 
 
-def test_product_matches_numpy_with_repeats_and_salting(spark):
+@pytest.mark.parametrize("hot", ["left", "right", "both"])
+def test_product_matches_numpy_with_a_hot_inner_index(spark, hot):
     rng = np.random.default_rng(7)
     n = 30
-    entries = [(int(i), int(j), float(rng.integers(-5, 6))) for i, j in rng.integers(0, n, size=(300, 2))]
-    entries += [(int(i), 3, 1.0) for i in range(n)] * 4  # a dense inner index, with repeated coordinates
-    a = spark.createDataFrame(entries, SCHEMA)
-    b = spark.createDataFrame([(int(i), int(j), float(v)) for i, j, v in zip(rng.integers(0, n, 200), rng.integers(0, n, 200), rng.integers(1, 4, 200))], SCHEMA)
+    a, b = ([(int(i), int(j), float(v)) for i, j, v in zip(*rng.integers(0, n, (2, 200)), rng.integers(-5, 6, 200))] for _ in range(2))
+    if hot != "right":
+        a += [(i, 3, 1.0) for i in range(n)] * 4  # with repeated coordinates
+    if hot != "left":
+        b += [(3, j, 2.0) for j in range(n)] * 4
     dense_a, dense_b = np.zeros((n, n)), np.zeros((n, n))
-    for i, j, v in entries:
-        dense_a[i, j] += v
-    for r in b.collect():
-        dense_b[r["i"], r["j"]] += r["v"]
-    for threshold in (None, 5):
-        got = _cells(m.matmul(a, b, hot_threshold=threshold))
-        want = dense_a @ dense_b
-        for (i, j), v in got.items():
-            assert v == pytest.approx(want[i, j], abs=1e-9)
-        nz_a = {(i, j) for i, j, _ in entries}
-        nz_b = {(r["i"], r["j"]) for r in b.collect()}
-        expected_cells = {(i, j) for i, k in nz_a for k2, j in nz_b if k == k2}
-        assert set(got) == expected_cells
+    for dense, entries in ((dense_a, a), (dense_b, b)):
+        for i, j, v in entries:
+            dense[i, j] += v
+    want = dense_a @ dense_b
+    cells = {(i, j) for i, k, _ in a for k2, j, _ in b if k == k2}
+    for block_rows in (4096, 5):
+        got = _cells(m.matmul(spark.createDataFrame(a, SCHEMA), spark.createDataFrame(b, SCHEMA), block_rows))
+        assert got == {c: pytest.approx(want[c], abs=1e-9) for c in cells}
 
 
 def test_identity_law_and_diff(spark):
@@ -73,12 +70,11 @@ def test_sparse_rows_round_trip(spark):
     assert _cells(m.from_sparse_rows(back)) == _cells(m.combine(a))
 
 
-def test_salted_join_equals_plain_join(spark):
-    big = spark.createDataFrame([(k % 3 if k % 4 else 0, k) for k in range(500)], "key int, val int")
-    small = spark.createDataFrame([(0, "zero"), (1, "one"), (2, "two")], "k int, name string")
-    plain = sorted(tuple(r) for r in big.join(small, big.key == small.k).select("val", "name").collect())
-    salted = sorted(tuple(r) for r in salted_join(big, small, "key", "k", threshold=20).select("val", "name").collect())
-    assert plain == salted
+def test_block_join_equals_plain_join(spark):
+    left = spark.createDataFrame([(k % 3 if k % 4 else 0, k) for k in range(300)] + [(None, -1)], "key int, a int")
+    right = spark.createDataFrame([(k % 2, k) for k in range(40)] + [(0, 7), (9, 1), (None, 2)], "key int, b int")
+    plain = sorted(map(tuple, left.join(right, "key").collect()))
+    assert plain == sorted(map(tuple, block_join(left, right, "key", ["a"], ["b"], block_rows=7).collect()))
 
 
 def test_random_matrix_times_identity_is_itself(spark):

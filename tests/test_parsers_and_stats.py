@@ -156,3 +156,16 @@ def test_coo_and_vector_readers(spark):
     vec = line_table(spark, ["3:0.5", " 4 : 1.234560e-06 ", "5:NaN?", "x:1", "nocolon", "", "3:0.25"])
     got = sorted((r["id"], r["value"]) for r in matrix_text.read_vector(vec).collect())
     assert got == [(3, 0.25), (3, 0.5), (4, 1.23456e-06)]
+
+
+def test_rejected_lines_are_counted_while_reading(spark):
+    from pyspark.sql import Observation
+
+    from quarry.sources.graph_text import read_adjacency
+    from quarry.sources.matrix_text import read_coo
+
+    for reader, texts in ((read_adjacency, ["a~~~b", "no separator", "~~~c"]), (read_coo, ["1,2,3", "1,2", "x,2,3"])):
+        lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file string, offset long, line string")
+        seen = Observation()
+        assert len(reader(lines, seen).collect()) == 1
+        assert seen.get == {"rejected": 2}

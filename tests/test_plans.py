@@ -39,6 +39,17 @@ def test_scans_read_only_the_line_column(spark, tables, query):
     assert schemas and all(s.startswith("struct<line:string>") for s in schemas)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [q.all_vertices, q.ghost_targets, q.close_graph, q.pages_without_inlinks, q.graph_size, q.link_graph_size, q.page_dump_rejects],
+    ids=lambda f: f.__name__,
+)
+def test_input_is_read_once(spark, tables, query):
+    plan = _plan(query(spark, tables))
+    assert plan.count("FileScan") == 1
+    assert plan.count("ArrowEvalPython") <= 1
+
+
 def test_matrix_filter_reaches_the_scan(spark, tables):
     plan = _plan(q.matmul(spark, tables))
     assert "PushedFilters: [IsNotNull(matrix), EqualTo(matrix,a)]" in plan
