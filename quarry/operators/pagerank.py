@@ -201,11 +201,11 @@ def iterate(
     computes its share again.
 
     Returns the final rank table ``node, crawled, dangling, rank`` (ghosts
-    keep a null rank under ``crawled``). ``start_state`` resumes from a stored
+    keep a null rank under ``crawled``) as stored; no cached table is left behind. ``start_state`` resumes from a stored
     round. ``persist_round(k, state)`` materializes round k and returns the
     stored table (default: a reliable checkpoint); jobs pass one that writes
     the round to their own folder. ``on_round(k, state)`` runs after each
-    stored round. Without ``persist_round``, ``checkpoint_every`` rounds share
+    round. Without ``persist_round``, ``checkpoint_every`` rounds share
     one reliable checkpoint (the rounds between are cached only, so a lost
     executor recomputes at most that many rounds); the last round is always
     checkpointed.
@@ -228,21 +228,20 @@ def iterate(
         start_round = 0
     else:
         state = start_state.select("node", "crawled", "dangling", "rank")
-    state, lost = _cached_ranks(state)
-    vertices.unpersist()
     store = persist_round or (lambda k, df: checkpointed(df))
+    behind = [vertices]  # cached tables that ``state`` is computed from
     for k in range(start_round, rounds):
-        scratch: list = []
-        nxt_round = pagerank_round(state, edges, variant, n, damping, sink_weight, sums, scratch, lost)
-        cut = persist_round is not None or (k + 1) % checkpoint_every == 0 or k + 1 == rounds
-        stored = store(k + 1, nxt_round) if cut else nxt_round
-        nxt, lost = _cached_ranks(stored)
-        for df in scratch + [state]:
+        current, lost = _cached_ranks(state)
+        for df in behind:
             df.unpersist()
-        state = nxt
+        behind = [current]
+        nxt = pagerank_round(current, edges, variant, n, damping, sink_weight, sums, behind, lost)
+        cut = persist_round is not None or (k + 1) % checkpoint_every == 0 or k + 1 == rounds
+        state = store(k + 1, nxt) if cut else nxt
         if on_round is not None:
             on_round(k + 1, state)
-    (edges if sums is None else sums).unpersist()
+    for df in [*behind, edges if sums is None else sums]:
+        df.unpersist()
     return state.select("node", "crawled", "dangling", "rank")
 
 
@@ -347,19 +346,18 @@ def convergence(graph: DataFrame, rounds: int = 10, damping: float = 0.85) -> Da
     rows = []
 
     def measure(k: int, state: DataFrame) -> None:
-        if "state" in previous:
-            diff = state.alias("cur").join(previous["state"].alias("old"), "node").agg(
+        ranks = _cached(state.select("node", "rank"), "node")
+        if "ranks" in previous:
+            diff = ranks.alias("cur").join(previous["ranks"].alias("old"), "node").agg(
                 F.sum(F.abs(F.col("cur.rank") - F.col("old.rank"))), F.sum("cur.rank")
             ).first()
             rows.append((k, float(diff[0] or 0.0), float(diff[1] or 0.0)))
-            previous["state"].unpersist()
-        kept = state.select("node", "rank").persist(StorageLevel.MEMORY_AND_DISK)
-        kept.count()
-        previous["state"] = kept
+            previous["ranks"].unpersist()
+        previous["ranks"] = ranks
 
     vertices, edges = graph_vertices(graph), graph_edges(graph)
-    start = _cached(checkpointed(initial_state(vertices, "standard", float(vertices.count()))), "node")
+    start = checkpointed(initial_state(vertices, "standard", float(vertices.count())))
     measure(0, start)
     iterate(vertices, edges, "standard", rounds, damping, start_state=start, on_round=measure)
-    previous["state"].unpersist()
+    previous["ranks"].unpersist()
     return spark.createDataFrame(rows, "round int, l1_change double, total double")

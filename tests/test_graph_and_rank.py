@@ -112,6 +112,16 @@ def test_convergence_shrinks_and_conserves_rank(spark, graph):
     assert rows[0][1] == pytest.approx(sum(abs(v - 1 / 6) for v in ranks.values()))
 
 
+@pytest.mark.parametrize("variant", pr.VARIANTS)
+def test_ranking_leaves_no_cached_tables(spark, graph, variant):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    ranks = pr.pagerank(graph, variant, 2)
+    assert ranks.count() > 0
+    pr.convergence(graph, 2)
+    assert set(cached()) <= before
+
+
 def test_checkpoint_interval_does_not_change_ranks(graph):
     vertices, edges = pr.graph_vertices(graph), pr.graph_edges(graph)
     every_round = {r["node"]: r["rank"] for r in pr.iterate(vertices, edges, "crawled", 7).collect()}
