@@ -2,7 +2,7 @@
 
 The neighbour graph starts from exact neighbours within random blocks. Each
 round of NN-descent then joins every vector with the neighbours of its
-neighbours and keeps the nearest. A query starts at the nearest vectors of a
+neighbours and keeps the nearest, until hardly any link changes. A query starts at the nearest vectors of a
 bounded sample and walks the graph: it always looks at the neighbours of the
 best vectors it has not looked at yet, until its beam stops changing.
 
@@ -28,11 +28,10 @@ from quarry.llm.text import list_array
 LINKS = 16
 BLOCK = 4096
 START_BLOCKS = 3
-ROUNDS = 2
+SETTLED = 0.001  # share of links that may still change when NN-descent ends
 BEAM = 800
 STEP = 200
 ENTRIES = 4096
-MAX_HOPS = 20
 PART_NODES = 4096
 PART_SEARCHERS = 1024
 ROWS_AT_ONCE = 1024
@@ -194,12 +193,19 @@ def _advance(state: DataFrame, graph: DataFrame, parts: int, width: int, beam: i
     return state.groupBy("home").cogroup(seen.groupBy("home")).applyInArrow(merge, STATE)
 
 
-def neighbour_graph(nodes: DataFrame, total: int, width: int, rounds: int = ROUNDS) -> DataFrame:
-    """NN-descent over ``nodes`` (``node, vector``): the graph as rows for ``search``."""
+def neighbour_graph(nodes: DataFrame, total: int, width: int) -> DataFrame:
+    """NN-descent over ``nodes`` (``node, vector``): the graph as rows for ``search``.
+
+    Every round looks at all neighbours again, as their own neighbours may have
+    changed. Links only ever get better, so the rounds come to an end.
+    """
     parts = total // PART_NODES + 1
     beams = stored(_start(nodes, total, width), "neighbours")
-    for _ in range(rounds):
-        beams = stored(_advance(beams, _graph(beams, nodes, parts), parts, width, LINKS, LINKS), "neighbours")
+    changed = total * LINKS if total > BLOCK else 0  # a single block holds the exact neighbours
+    while changed > SETTLED * total * LINKS:
+        again = beams.withColumn("looked", F.transform("looked", lambda x: F.lit(False)))
+        beams = stored(_advance(again, _graph(beams, nodes, parts), parts, width, LINKS, LINKS), "neighbours")
+        changed = beams.agg(F.sum(F.size(F.filter("looked", lambda x: ~x)))).first()[0]
     return stored(_graph(beams, nodes, parts), "neighbour-graph")
 
 
@@ -221,9 +227,7 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, total: int, w
 
     home = F.pmod(F.xxhash64("searcher"), F.lit(homes)).cast("int")
     state = stored(queries.select(home.alias("home"), "searcher", "vector").mapInArrow(enter, STATE), "beams")
-    for _ in range(MAX_HOPS):
-        if not state.where(F.exists("looked", lambda x: ~x)).limit(1).count():
-            break
+    while state.where(F.exists("looked", lambda x: ~x)).limit(1).count():
         state = stored(_advance(state, graph, total // PART_NODES + 1, width, BEAM, STEP), "beams")
     return state
 

@@ -85,6 +85,18 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert hits >= 0.9 * 10 * 30
 
 
+def test_neighbour_graph_settles_from_a_poor_start(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 32)
+    vectors = np.random.default_rng(1).normal(size=(2000, 8))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float16)
+    nodes = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(vectors)], "node long, vector binary")
+    graph = neighbours.neighbour_graph(nodes, 2000, 8).select("node", "others").collect()
+    scores = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(scores, -np.inf)
+    hits = sum(len({*np.argsort(-scores[row.node])[:10].tolist()} & {*row.others}) for row in graph)
+    assert hits >= 0.95 * 10 * 2000
+
+
 def test_classifier_finds_held_out_rejects():
     draw = random.Random(0)
 
