@@ -11,7 +11,8 @@ together with their coordinates; searchers (all vectors in a round of
 NN-descent, the queries in a search) send the places they want to look at to
 the parts of the graph that hold them and get back what beats their beam.
 Equal vectors are one node, so copies neither crowd the graph nor the beams.
-Coordinates travel in half precision; final scores are computed from the
+Coordinates travel in half precision with a scale for each vector, so large
+vectors cost small ones no precision; final scores are computed from the
 original vectors in double precision.
 """
 
@@ -35,13 +36,22 @@ ENTRIES = 4096
 PART_NODES = 4096
 PART_SEARCHERS = 1024
 ROWS_AT_ONCE = 1024
+COMPARED = 256  # so many vectors of one length need no graph
 
-STATE = "home int, searcher bigint, vector binary, nodes array<bigint>, scores array<float>, looked array<boolean>"
+STATE = "home int, searcher bigint, vector binary, nodes array<bigint>, scores array<double>, looked array<boolean>"
 
 
-def _rows(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """A column of half-precision vectors as a matrix."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.float16).reshape(-1, width).astype(np.float32)
+def packed(vectors: np.ndarray) -> list[bytes]:
+    """Each row as its largest component and, in half precision, its components as shares of that."""
+    scale = np.abs(vectors).max(axis=1, initial=0).astype(np.float64)
+    shares = (vectors / scale[:, None]).astype(np.float16)
+    return [size.tobytes() + row.tobytes() for size, row in zip(scale, shares, strict=True)]
+
+
+def _rows(vectors: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Packed vectors as a matrix of half-precision shares, and their scales."""
+    rows = np.frombuffer(b"".join(vectors), np.dtype([("scale", np.float64), ("shares", np.float16, (width,))]))
+    return rows["shares"], rows["scale"]
 
 
 def _flat(table: pa.Table, name: str) -> np.ndarray:
@@ -67,7 +77,7 @@ def _best(owner: np.ndarray, node: np.ndarray, score: np.ndarray, looked: np.nda
 
 def _state(home, searcher, vector, best) -> pa.Table:
     node, score, looked, counts = best
-    lists = [list_array(pa.array(x), counts) for x in (node.astype(np.int64), score.astype(np.float32), looked)]
+    lists = [list_array(pa.array(x), counts) for x in (node.astype(np.int64), score.astype(np.float64), looked)]
     return pa.table([home, searcher, vector, *lists], names=["home", "searcher", "vector", "nodes", "scores", "looked"])
 
 
@@ -78,10 +88,12 @@ def _start(nodes: DataFrame, total: int, width: int) -> DataFrame:
     dealt = nodes.select("node", "vector", F.explode(draws if blocks > 1 else F.slice(draws, 1, 1)).alias("block"))
 
     def nearest(block: pa.Table) -> pa.Table:
-        vectors, names = _rows(block.column("vector"), width), block.column("node").to_numpy()
+        shares, scale = _rows(block.column("vector").to_pylist(), width)
+        vectors, names = shares.astype(np.float32), block.column("node").to_numpy()
         found = []
         for start in range(0, len(names), ROWS_AT_ONCE):
-            scores = vectors[start : start + ROWS_AT_ONCE] @ vectors.T
+            scores = (vectors[start : start + ROWS_AT_ONCE] @ vectors.T) * scale
+            scores *= scale[start : start + ROWS_AT_ONCE, None]
             scores[np.arange(len(scores)), np.arange(start, start + len(scores))] = -np.inf
             at = np.argpartition(-scores, min(LINKS, len(names)) - 1, axis=1)[:, :LINKS]
             at_score = np.take_along_axis(scores, at, 1)
@@ -136,7 +148,7 @@ def _advance(state: DataFrame, graph: DataFrame, parts: int, width: int, beam: i
     floor = F.when(F.size("scores") >= beam, F.element_at("scores", -1)).otherwise(F.lit(float("-inf")))
     by_part = F.pmod(F.xxhash64("place"), F.lit(parts)).cast("int")
     places = (
-        state.select("home", "searcher", "vector", floor.cast("float").alias("floor"), F.explode(next_up["nodes"]).alias("place"))
+        state.select("home", "searcher", "vector", floor.cast("double").alias("floor"), F.explode(next_up["nodes"]).alias("place"))
         .groupBy("home", "searcher", by_part.alias("part"))
         .agg(F.first("vector").alias("vector"), F.first("floor").alias("floor"), F.collect_list("place").alias("places"))
     )
@@ -144,13 +156,14 @@ def _advance(state: DataFrame, graph: DataFrame, parts: int, width: int, beam: i
     def look(asked: pa.Table, part: pa.Table) -> pa.Table:
         names = ["home", "searcher", "nodes", "scores"]
         if not len(asked) or not len(part):
-            return pa.table([pa.array([], t) for t in (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float32()))], names=names)
+            return pa.table([pa.array([], t) for t in (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float64()))], names=names)
         order = np.argsort(part.column("node").to_numpy())
         known = part.column("node").to_numpy()[order]
         counts = _counts(part, "others")
         start, others = np.cumsum(counts) - counts, _flat(part, "others")
-        vectors = np.frombuffer(b"".join(part.column("vectors").combine_chunks().flatten().to_pylist()), np.float16).reshape(-1, width)
-        asking, floors = _rows(asked.column("vector"), width), asked.column("floor").to_numpy()
+        vectors, scale = _rows(part.column("vectors").combine_chunks().flatten().to_pylist(), width)
+        asking, asking_scale = _rows(asked.column("vector").to_pylist(), width)
+        asking, floors = asking.astype(np.float32), asked.column("floor").to_numpy()
         searcher = asked.column("searcher").to_numpy()
         owner, place = np.repeat(np.arange(len(asked)), _counts(asked, "places")), _flat(asked, "places")
         at = np.minimum(np.searchsorted(known, place), len(known) - 1)
@@ -162,15 +175,15 @@ def _advance(state: DataFrame, graph: DataFrame, parts: int, width: int, beam: i
             size = counts[row]
             flat = np.repeat(start[row] - (np.cumsum(size) - size), size) + np.arange(size.sum())
             who = np.repeat(who, size)
-            score = np.einsum("ij,ij->i", vectors[flat].astype(np.float32), asking[who])
+            score = np.einsum("ij,ij->i", vectors[flat].astype(np.float32), asking[who]) * scale[flat] * asking_scale[who]
             better = (score > floors[who]) & (others[flat] != searcher[who])
             kept.append((who[better], others[flat[better]], score[better]))
         who, node, score = (np.concatenate(x) for x in zip(*kept, strict=True)) if kept else (np.zeros(0, int),) * 3
         node, score, _, counts = _best(who, node, score, np.zeros(len(who), bool), len(asked), beam)
-        lists = [list_array(pa.array(x), counts) for x in (node.astype(np.int64), score.astype(np.float32))]
+        lists = [list_array(pa.array(x), counts) for x in (node.astype(np.int64), score.astype(np.float64))]
         return pa.table([asked.column("home"), asked.column("searcher"), *lists], names=names).filter(pa.array(counts > 0))
 
-    seen = places.groupBy("part").cogroup(graph.groupBy("part")).applyInArrow(look, "home int, searcher bigint, nodes array<bigint>, scores array<float>")
+    seen = places.groupBy("part").cogroup(graph.groupBy("part")).applyInArrow(look, "home int, searcher bigint, nodes array<bigint>, scores array<double>")
 
     def merge(old: pa.Table, new: pa.Table) -> pa.Table:
         taken, owner = waiting(old)
@@ -212,14 +225,16 @@ def neighbour_graph(nodes: DataFrame, total: int, width: int) -> DataFrame:
 def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, total: int, width: int) -> DataFrame:
     """Greedy search for ``queries`` (``searcher, vector``): beams of at most ``BEAM`` nodes, best first."""
     sample = nodes.orderBy(F.xxhash64("node", F.lit(-1))).limit(ENTRIES).toArrow()
-    names, entries = sample.column("node").to_numpy(), _rows(sample.column("vector"), width)
+    names, (entries, scale) = sample.column("node").to_numpy(), _rows(sample.column("vector").to_pylist(), width)
+    entries = entries.astype(np.float32)
     homes = queries.count() // PART_SEARCHERS + 1
 
     def enter(batches):
         for batch in batches:
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 rows = pa.Table.from_batches([batch.slice(start, ROWS_AT_ONCE)])
-                scores = _rows(rows.column("vector"), width) @ entries.T
+                shares, own_scale = _rows(rows.column("vector").to_pylist(), width)
+                scores = (shares.astype(np.float32) @ entries.T) * scale * own_scale[:, None]
                 scores[rows.column("searcher").to_numpy()[:, None] == names] = -np.inf
                 owner, at = np.nonzero(np.isfinite(scores))
                 best = _best(owner, names[at], scores[owner, at], np.zeros(len(at), bool), len(rows), BEAM)
@@ -238,44 +253,50 @@ def inner_product(a: Column, b: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
 
 
+def _near(classes: DataFrame, asking: DataFrame, total: int, width: int, k: int) -> DataFrame:
+    """``searcher, node``: what a search finds near the ``asking`` among ``classes``, all (``node, embedding``) of one length."""
+
+    def halved(batches):
+        for batch in batches:
+            values = np.asarray(batch.column("embedding").flatten().to_numpy(zero_copy_only=False), np.float64).reshape(-1, width)
+            yield pa.record_batch([batch.column("node"), pa.array(packed(values), pa.binary())], names=["node", "vector"])
+
+    nodes = stored(classes.select("node", "embedding").mapInArrow(halved, "node bigint, vector binary"), "nodes")
+    searchers = nodes.join(asking.select("node"), "node").select(F.col("node").alias("searcher"), "vector")
+    beams = search(neighbour_graph(nodes, total, width), nodes, searchers, total, width)
+    # A class is a neighbour of its own members; k + 1 more classes are enough for any of them.
+    return beams.select("searcher", F.explode(F.array_append(F.slice("nodes", 1, 2 * k + 1), F.col("searcher"))).alias("node"))
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """The ``k`` nearest other rows of every query row of ``vectors`` (``vec_id, embedding``).
 
     ``is_query`` tells the query rows by ``vec_id``. Returns ``query_id, rank``
     (from 1), ``vec_id, score`` with the largest inner product first and ties to
-    the smaller ``vec_id``; fewer rows when there are fewer vectors.
+    the smaller ``vec_id``; fewer rows when there are fewer vectors
+    of that length.
 
-    Null and zero vectors, vectors with null or non-finite components and
-    vectors shorter than the longest take no part, and neither do null ids. Equal
-    vectors are neighbours of each other like any two vectors. Other columns are ignored.
+    Null and zero vectors and vectors with null or non-finite components take no
+    part, and neither do null ids. Vectors are neighbours only of vectors of
+    their own length. Equal vectors are neighbours of each other like any two vectors. Other columns are ignored.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     good = vectors.select("vec_id", "embedding").where(finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull())
     classes = stored(good.groupBy("embedding").agg(F.min("vec_id").alias("node")), "vectors")
-    largest = F.array_max(F.transform("embedding", F.abs)).cast("double")
-    width, scale = classes.agg(F.max(F.size("embedding")), F.max(largest)).first()
-    classes = classes.where(F.size("embedding") == (width or 0))
-    total = classes.count()
-    if not total:
-        return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-
-    def halved(batches):
-        for batch in batches:
-            values = np.asarray(batch.column("embedding").flatten().to_numpy(zero_copy_only=False), np.float64) / scale
-            packed = values.astype(np.float16).reshape(len(batch), width) if len(batch) else []
-            yield pa.record_batch([batch.column("node"), pa.array([row.tobytes() for row in packed], pa.binary())], names=["node", "vector"])
-
-    nodes = stored(classes.select("node", "embedding").mapInArrow(halved, "node bigint, vector binary"), "nodes")
+    length = F.size("embedding")
+    sizes = {row["width"]: row["count"] for row in classes.groupBy(length.alias("width")).count().collect()}
     member_order = Window.partitionBy("node").orderBy("vec_id")
     of_class = stored(good.join(classes, "embedding").select("vec_id", "node"), "members")
     first_members = of_class.withColumn("nth", F.row_number().over(member_order)).where(F.col("nth") <= k + 1).drop("nth")
     queries = of_class.where(is_query)
-    asking = nodes.join(queries.select("node").distinct(), "node").select(F.col("node").alias("searcher"), "vector")
-    beams = search(neighbour_graph(nodes, total, width), nodes, asking, total, width)
-
-    # A class is a neighbour of its own members; k + 1 more classes are enough for any of them.
-    near = F.explode(F.array_append(F.slice("nodes", 1, 2 * k + 1), F.col("searcher")))
-    pairs = beams.select("searcher", near.alias("node"))
+    asking = classes.join(queries.select("node").distinct(), "node", "left_semi")
+
+    # Few vectors of one length are all compared.
+    few = [width for width, total in sizes.items() if total <= COMPARED]
+    of_few = classes.where(length.isin(few)).select("node", length.alias("width"))
+    pairs = asking.where(length.isin(few)).select(F.col("node").alias("searcher"), length.alias("width")).join(of_few, "width").select("searcher", "node")
+    for width in sizes.keys() - few:
+        pairs = pairs.unionByName(_near(classes.where(length == width), asking.where(length == width), sizes[width], width, k))
     exact = (
         pairs.join(classes.select(F.col("node").alias("searcher"), F.col("embedding").alias("x")), "searcher")
         .join(classes.select("node", F.col("embedding").alias("y")), "node")

@@ -85,11 +85,22 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert hits >= 0.9 * 10 * 30
 
 
+def test_stray_vectors_leave_the_others_their_neighbours(spark):
+    vectors = np.random.default_rng(2).normal(size=(1200, 16)).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(2000, [1e12] + [0.0] * 15), (2001, [1.0] * 17), (2020, [2.0] * 17)]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0, k=10).toPandas()
+    assert found[found.query_id == 2020].vec_id.tolist() == [2001]
+    scores = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(scores, -np.inf)
+    near = found[(found.query_id < 1200) & (found.vec_id < 1200)].groupby("query_id").vec_id
+    assert sum(len({*np.argsort(-scores[query])[:9].tolist()} & {*got}) for query, got in near) >= 0.95 * 9 * 60
+
+
 def test_neighbour_graph_settles_from_a_poor_start(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 32)
     vectors = np.random.default_rng(1).normal(size=(2000, 8))
-    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float16)
-    nodes = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(vectors)], "node long, vector binary")
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    nodes = spark.createDataFrame(list(enumerate(neighbours.packed(vectors))), "node long, vector binary")
     graph = neighbours.neighbour_graph(nodes, 2000, 8).select("node", "others").collect()
     scores = vectors.astype(float) @ vectors.astype(float).T
     np.fill_diagonal(scores, -np.inf)
