@@ -182,8 +182,11 @@ def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float, fl
 def co_train(labelled: list[tuple[np.ndarray, np.ndarray, int]], unlabelled: list[tuple[np.ndarray, np.ndarray]], rounds: int = ROUNDS) -> CoTrained:
     """Fit both views on (text features, metadata features, label) rows and let them teach each other.
 
-    Every fifth labelled row is held back for the calibration.
+    Every fifth labelled row is held back for the calibration. Without labelled
+    rows nothing speaks for a reject, and its probability is 0.
     """
+    if not labelled:
+        return CoTrained(View({}, 0.0), View({}, 0.0), (-np.inf, 0.0, 0.0))
     held = labelled[::5]
     taught = [row for i, row in enumerate(labelled) if i % 5]
     truth = np.array([label for *_, label in taught], dtype=np.float64)
@@ -214,6 +217,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> CoTrained:
     """
     reject = ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max(reject).alias("label")).where("label is not null")
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     draw = F.xxhash64("doc_id", F.lit(7))
     others = docs.select("doc_id").join(known, "doc_id", "left_anti").where("doc_id is not null").distinct()
     sample = known.orderBy(draw).limit(SAMPLE_LABELLED).unionByName(

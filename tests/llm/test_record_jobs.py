@@ -123,3 +123,16 @@ def test_classifier_finds_held_out_rejects():
         odds = bias + text * model.text.score(words.tolist()) + metadata * model.metadata.score(facts.tolist())
         right += (odds > 0) == bool(label)
     assert right >= 380
+
+
+def test_only_labels_of_given_documents_count(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE_LABELLED", 100)
+    # Made-up texts: every other one holds a word that stands for junk.
+    texts = [(i, f"some plain words {i} {'junkword' if i % 2 else 'fine'}", "en", "web", 30) for i in range(100)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.range(20_000).selectExpr("id as doc_id", "cast(if(id < 100, 1 - id % 2, 1) as int) as quality", "0 as toxic")
+    scored = quality.with_quality(docs, quality.fit(docs, labels), "scored").select("doc_id", "scored.rejected").collect()
+    assert {row.doc_id for row in scored if row.rejected} == {*range(1, 100, 2)}
+    for none in (labels.limit(0), labels.where("doc_id >= 100")):
+        scored = quality.with_quality(docs, quality.fit(docs, none), "scored")
+        assert scored.where("not scored.rejected").count() == 100
