@@ -18,7 +18,7 @@ SEPARATOR = "~~~"
 INITIAL_TAG = "INITIAL"
 
 
-def _link_list(text: Column) -> Column:
+def link_list(text: Column) -> Column:
     """Comma-separated targets, each trimmed, empty entries removed, order and repeats kept."""
     return F.filter(F.transform(F.split(text, ",", -1), lambda t: F.trim(t)), lambda t: t != "")
 
@@ -38,7 +38,7 @@ def read_page_dump(lines: DataFrame) -> DataFrame:
     )
 
 
-def _adjacency_parts(lines: DataFrame) -> DataFrame:
+def adjacency_parts(lines: DataFrame) -> DataFrame:
     sep = F.instr(F.col("line"), SEPARATOR)
     return lines.select(
         "file",
@@ -61,15 +61,15 @@ def read_adjacency(lines: DataFrame, count_as: Observation | str | None = None)
     observation that counts the rejected lines while the rows are read.
     """
     return (
-        counting_rejects(_adjacency_parts(lines), count_as)
+        counting_rejects(adjacency_parts(lines), count_as)
         .where(F.col("reason").isNull())
-        .select("file", "offset", "page", _link_list(F.col("rest")).alias("links"))
+        .select("file", "offset", "page", link_list(F.col("rest")).alias("links"))
     )
 
 
 def adjacency_rejects(lines: DataFrame) -> DataFrame:
     """The lines ``read_adjacency`` does not accept: ``no_separator`` or ``empty_page``."""
-    return _adjacency_parts(lines).where(F.col("reason").isNotNull()).select("file", "offset", "line", "reason")
+    return adjacency_parts(lines).where(F.col("reason").isNotNull()).select("file", "offset", "line", "reason")
 
 
 def read_ranked_adjacency(lines: DataFrame, layout: str) -> DataFrame:

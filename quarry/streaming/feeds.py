@@ -1,4 +1,4 @@
-"""Keep counts and station statistics up to date as feed files arrive.
+"""Keep counts, station statistics and the link graph up to date as feed files arrive.
 
 Each job is a Structured Streaming query: a file source picks up new files
 in the source folder, the same parsers as the batch jobs turn lines into
@@ -10,9 +10,10 @@ checkpoint resumes without reading a file twice; a replayed micro-batch
 rewrites the same epoch folder, which makes publishing idempotent.
 
 State size is bounded by the number of groups (countries, stations,
-station-years), not by the number of lines. Late files holding old dates
-simply update the group of their own year: the aggregates are sums, so
-order of arrival does not matter and no watermark is needed.
+station-years, pages), not by the number of lines. Late files holding old dates
+simply update the group of their own year: the aggregates are sums, or for
+pages the latest crawl, so order of arrival does not matter and no watermark
+is needed.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import weather as wx
+from quarry.operators.crawls import current_graph, latest_crawl
 from quarry.session import is_spark_output, list_dir
+from quarry.sources.crawl_log import read_crawls
 from quarry.sources.sales import read_sales_feed
 from quarry.sources.weather import temperature_lines
 
@@ -122,3 +125,45 @@ def station_year_series_stream(
         return wx.station_year_series(batch.select("station", "year", *_means(batch)))
 
     return _start(sums, "station_year_series", checkpoint, output, finish, available_now)
+
+
+LINK_GRAPH_SCHEMA = "page string, crawled_at timestamp, links array<string>"
+
+
+def link_graph_stream(
+    spark: SparkSession, source: str, checkpoint: str, output: str, fmt: str = "text", available_now: bool = False, snapshot_every: int = 20
+) -> StreamingQuery:
+    """Keep the link graph current as crawl files arrive: each page with the links of its latest crawl.
+
+    The state holds one crawl per page. An older crawl that arrives later
+    changes nothing, whatever the order of files. A batch publishes only the
+    pages it touched, in ``output/epoch=<n>``; every ``snapshot_every`` batches
+    the whole graph is written to ``output/snapshot=<n>`` instead, so readers
+    never merge more than that many tables. ``published_link_graph`` reads
+    the graph after any batch.
+    """
+    crawls = read_crawls(stream_lines(spark, source, fmt))
+    latest = crawls.groupBy("page").agg(latest_crawl().alias("_last"))
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        touched = batch.select("page", "_last.crawled_at", "_last.links")
+        if (epoch + 1) % snapshot_every:
+            touched.write.mode("overwrite").parquet(f"{output}/epoch={epoch:09d}")
+        else:
+            earlier = published_link_graph(spark, output, before=epoch)
+            current_graph(earlier.unionByName(touched)).write.mode("overwrite").parquet(f"{output}/snapshot={epoch:09d}")
+
+    writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish).queryName("link_graph")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
+def published_link_graph(spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
+    """The link graph that ``link_graph_stream`` published last, or before the batch ``before``.
+
+    Merges the newest complete snapshot with the batches after it.
+    """
+    tables = [(int(name.partition("=")[2]), name) for name in list_dir(spark, output) if "=" in name and is_spark_output(spark, f"{output}/{name}")]
+    tables = [(epoch, name) for epoch, name in tables if before is None or epoch < before]
+    start = max((epoch for epoch, name in tables if name.startswith("snapshot=")), default=0)
+    paths = [f"{output}/{name}" for epoch, name in tables if epoch >= start]
+    return current_graph(spark.read.schema(LINK_GRAPH_SCHEMA).parquet(*paths)) if paths else spark.createDataFrame([], LINK_GRAPH_SCHEMA)
