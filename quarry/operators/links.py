@@ -73,14 +73,19 @@ def link_graph(dump: DataFrame) -> DataFrame:
     return dedupe_pages(distinct_links(normalize_links(extract_anchors(article_pages(dump)))))
 
 
-def page_dump_rejects(lines: DataFrame) -> DataFrame:
-    """Dump lines that give no row to the link graph, with the first reason:
-    ``no_colon``, ``name`` (empty or holding ``~``) or ``xml`` (not well-formed)."""
+def dump_line_reasons(lines: DataFrame) -> DataFrame:
+    """Dump lines with ``reason``, the first reason why a line gives no row to the link graph:
+    ``no_colon``, ``name`` (empty or holding ``~``) or ``xml`` (not well-formed); null when it gives one."""
     colon = F.instr(F.col("line"), ":") > 0
     name = F.substring_index(F.col("line"), ":", 1)
     html = F.expr("substr(line, instr(line, ':') + 1)")
     reason = F.when(~colon, F.lit("no_colon")).when((name == "") | name.contains("~"), F.lit("name"))
     # The parser gets null for lines that are rejected already, and gives null back.
     hrefs = computed_once(body_anchors(F.when(reason.isNull(), html)))
-    parsed = lines.select("file", "offset", "line", hrefs.alias("_hrefs")).where(F.col("_hrefs").isNull())
-    return parsed.select("file", "offset", "line", F.coalesce(reason, F.lit("xml")).alias("reason"))
+    parsed = lines.select("file", "offset", "line", hrefs.alias("_hrefs"))
+    return parsed.select("file", "offset", "line", F.when(F.col("_hrefs").isNull(), F.coalesce(reason, F.lit("xml"))).alias("reason"))
+
+
+def page_dump_rejects(lines: DataFrame) -> DataFrame:
+    """The dump lines that give no row to the link graph, with the first reason."""
+    return dump_line_reasons(lines).where(F.col("reason").isNotNull())

@@ -213,3 +213,32 @@ SELECT station, count(*)::BIGINT AS n_readings,
        count(*) FILTER (WHERE year < TRY_CAST(nullif(regexp_extract("file", 'by_year/([0-9]{4})/', 1), '') AS INTEGER))::BIGINT AS n_late
 FROM ok GROUP BY station
 """
+
+
+def station_trends(year_means: DataFrame) -> DataFrame:
+    """``station, n_tmin, trend_tmin, n_tmax, trend_tmax``: how fast each station warms or cools.
+
+    A trend is the slope of the least-squares line through a station's yearly
+    means, in their unit per year, each year weighing the same. Years without a
+    mean are left out; with fewer than two there is no trend.
+    """
+
+    def trend(mean: str) -> Column:
+        return F.regr_slope(F.col(mean), F.col("year").cast("double"))
+
+    return year_means.groupBy("station").agg(
+        F.count("mean_tmin").alias("n_tmin"),
+        trend("mean_tmin").alias("trend_tmin"),
+        F.count("mean_tmax").alias("n_tmax"),
+        trend("mean_tmax").alias("trend_tmax"),
+    )
+
+
+STATION_TRENDS_SQL = f"""
+WITH means AS ({STATION_YEAR_MEANS_SQL})
+SELECT station, count(mean_tmin)::BIGINT AS n_tmin,
+       CASE WHEN count(mean_tmin) > 1 THEN regr_slope(mean_tmin, year) END AS trend_tmin,
+       count(mean_tmax)::BIGINT AS n_tmax,
+       CASE WHEN count(mean_tmax) > 1 THEN regr_slope(mean_tmax, year) END AS trend_tmax
+FROM means GROUP BY station
+"""

@@ -136,7 +136,7 @@ def page_dump_to_adjacency(spark: SparkSession, source: str, target: str, fmt: s
 
 
 def _last_complete_round(spark: SparkSession, folder: str, rounds: int) -> int:
-    """The last stored round that is complete and not above ``rounds``; 0 when there is none."""
+    """The last round in ``folder`` that is complete and not above ``rounds``; 0 when there is none."""
     done = [
         int(name.split("-")[1])
         for name in list_dir(spark, folder)
@@ -149,17 +149,18 @@ def _round_dir(folder: str, k: int) -> str:
     return f"{folder}/round-{k:04d}"
 
 
-def _stored_rounds(spark: SparkSession, folder: str, rounds: int):
+def _stored_rounds(spark: SparkSession, folder: str, written: str, rounds: int):
     """A round writer for ``pagerank.iterate`` that stores each rank table as
     Parquet under ``folder`` (the lineage cut and the resume point) and reads
-    it back, plus the last of ``rounds`` already stored there."""
+    it back, plus the last of ``rounds`` that is stored there and whose text is
+    complete under ``written``. A round whose text is missing is computed again."""
 
     def persist(k: int, state: DataFrame) -> DataFrame:
         path = _round_dir(folder, k)
         state.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    return persist, _last_complete_round(spark, folder, rounds)
+    return persist, min(_last_complete_round(spark, f, rounds) for f in (folder, written))
 
 
 def _ranked_top(state: DataFrame, k: int = 100) -> DataFrame:
@@ -185,7 +186,7 @@ def page_dump_rank_top100(spark: SparkSession, source: str, target: str, rounds:
         write_lines(graph.where(fits), graph_text.initial_layout_line(F.col("page"), F.col("links")), f"{target}/graph", mode="overwrite")
     if not is_spark_output(spark, f"{target}/rejects/graph"):
         graph.where(~fits).select("page", "links").write.mode("overwrite").json(f"{target}/rejects/graph")
-    persist, done = _stored_rounds(spark, f"{target}/state", rounds)
+    persist, done = _stored_rounds(spark, f"{target}/state", f"{target}/rounds", rounds)
     start = spark.read.parquet(_round_dir(f"{target}/state", done)) if done else None
 
     def write_round(k: int, state: DataFrame) -> None:

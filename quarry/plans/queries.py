@@ -2,7 +2,7 @@
 
 Each function takes a SparkSession and ``tables``, a folder holding the line
 tables as ``<name>.parquet`` (``sales_feed``, ``station_obs``, ``page_dump``,
-``adjacency_feed``, ``coo_feed``, ``vector_feed``), and returns a lazy
+``adjacency_feed``, ``coo_feed``, ``vector_feed``, ``crawl_feed``), and returns a lazy
 DataFrame. Jobs that also write files put them in a fresh folder below the
 session's checkpoint directory.
 """
@@ -12,18 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import crawls as crawl_ops
+from quarry.operators import deliveries
 from quarry.operators import graph as graph_ops
 from quarry.operators import links as link_ops
 from quarry.operators import matrix as matrix_ops
 from quarry.operators import pagerank as pr
 from quarry.operators import sales as sales_ops
 from quarry.operators import weather as wx
+from quarry.operators.dense_check import random_product_check
 from quarry.operators.ranking import top_k
+from quarry.operators.reach import click_depth as depth_from_start
+from quarry.operators.related import related_pages as most_related
 from quarry.plans import jobs
 from quarry.session import checkpointed, scratch_dir
 from quarry.sources import graph_text, matrix_text
 from quarry.sources import sales as sales_src
 from quarry.sources import weather as weather_src
+from quarry.sources.crawl_log import read_crawls
 from quarry.sources.lines import read_line_table, read_text_files
 from quarry.sources.writers import write_lines
 
@@ -102,6 +108,11 @@ def sales_by_country_csv(spark: SparkSession, tables: str) -> DataFrame:
     return sales_ops.sales_by_country(read_sales_csv(spark, tables))
 
 
+def sales_revenue_monthly(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly orders, units and revenue per country."""
+    return sales_ops.sales_revenue_monthly(_lines(spark, tables, "sales_feed"))
+
+
 def sales_country_report(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.sales_country_report(spark, table(tables, "sales_feed"), scratch_dir(spark, "sales-country-report"))
 
@@ -144,6 +155,10 @@ def station_year_means(spark: SparkSession, tables: str) -> DataFrame:
     return wx.station_year_means(_readings(spark, tables))
 
 
+def station_trends(spark: SparkSession, tables: str) -> DataFrame:
+    return wx.station_trends(station_year_means(spark, tables))
+
+
 def late_readings(spark: SparkSession, tables: str) -> DataFrame:
     return wx.late_readings(read_station_obs(spark, tables))
 
@@ -199,6 +214,11 @@ def graph_size(spark: SparkSession, tables: str) -> DataFrame:
     return graph_ops.graph_size(adjacency_graph(spark, tables))
 
 
+def click_depth(spark: SparkSession, tables: str, start: str | None = None) -> DataFrame:
+    """Clicks from the start page, by default the most linked one, to every name of the adjacency graph."""
+    return depth_from_start(adjacency_graph(spark, tables), start)
+
+
 def vertex_index(spark: SparkSession, tables: str) -> DataFrame:
     """The dictionary, written as ``name~~id`` lines and read back."""
     path = scratch_dir(spark, "vertex-index")
@@ -336,6 +356,11 @@ def page_dump_to_adjacency(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.page_dump_to_adjacency(spark, table(tables, "page_dump"), scratch_dir(spark, "page-dump-adjacency")).rows
 
 
+def related_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten names most related to each name of the dump's link graph."""
+    return most_related(link_graph(spark, tables))
+
+
 def link_graph_size(spark: SparkSession, tables: str) -> DataFrame:
     return graph_ops.graph_size(link_graph(spark, tables))
 
@@ -422,3 +447,33 @@ def identity_product_check(spark: SparkSession, tables: str) -> DataFrame:
     return counts.agg(
         *[F.count(F.when(F.col("name") == n, F.lit(1))).alias(n) for n in ("n_a", "n_cells", "n_product", "n_mismatch")]
     )
+
+
+def random_sparse_product_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Multiply a seeded random matrix by matrix b and compare every cell with a dense product."""
+    return random_product_check(_matrix(spark, tables, "b"))
+
+
+# ---------------------------------------------------------------- crawl log
+
+RANKS_SINCE = "2024-01-01T00:00:00Z"
+
+
+def _crawls(spark: SparkSession, tables: str) -> DataFrame:
+    return read_crawls(_lines(spark, tables, "crawl_feed"))
+
+
+def link_history(spark: SparkSession, tables: str) -> DataFrame:
+    return crawl_ops.link_history(_crawls(spark, tables))
+
+
+def rank_changes(spark: SparkSession, tables: str, since: str = RANKS_SINCE) -> DataFrame:
+    return crawl_ops.rank_changes(_crawls(spark, tables), since)
+
+
+# ---------------------------------------------------------------- deliveries
+
+
+def feed_delivery_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines read, accepted and rejected for every file of every feed."""
+    return deliveries.feed_delivery_audit({feed: _lines(spark, tables, feed) for feed in deliveries.FEEDS})

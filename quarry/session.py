@@ -79,3 +79,15 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 def is_spark_output(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completed Spark write (a ``_SUCCESS`` marker)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    fs, p = _hadoop_path(spark, path)
+    fs.create(p, True).close()
+
+
+def delete_file(spark: SparkSession, path: str) -> None:
+    """Delete one file that ``create_file`` made in this run."""
+    fs, p = _hadoop_path(spark, path)
+    fs.delete(p, False)

@@ -15,7 +15,7 @@ from quarry.functions.fields import computed_once, parse_decimal, parse_int
 from quarry.sources.lines import counting_rejects
 
 
-def _coo_parts(lines: DataFrame) -> DataFrame:
+def coo_parts(lines: DataFrame) -> DataFrame:
     parts = F.split(F.col("line"), ",", -1)
     cols = [F.col(c) for c in lines.columns]
     out = lines.select(*cols, computed_once(parts).alias("_p")).select(
@@ -41,27 +41,31 @@ def read_coo(lines: DataFrame, count_as: Observation | str | None = None) -> Dat
     entries are read.
     """
     keep = [c for c in lines.columns if c != "line"]
-    return counting_rejects(_coo_parts(lines), count_as).where(F.col("reason").isNull()).select(*keep, "i", "j", "v")
+    return counting_rejects(coo_parts(lines), count_as).where(F.col("reason").isNull()).select(*keep, "i", "j", "v")
 
 
 def coo_rejects(lines: DataFrame) -> DataFrame:
     """The lines ``read_coo`` does not accept: ``fields`` or ``number``."""
     keep = [c for c in lines.columns]
-    return _coo_parts(lines).where(F.col("reason").isNotNull()).select(*keep, "reason")
+    return coo_parts(lines).where(F.col("reason").isNotNull()).select(*keep, "reason")
 
 
-def read_vector(lines: DataFrame) -> DataFrame:
-    """Typed ``(id, value)`` entries of ``id:value`` lines (split at the first colon, both sides trimmed)."""
+def vector_parts(lines: DataFrame) -> DataFrame:
+    """``file, offset, id, value`` of every line, split at the first colon and both sides trimmed.
+
+    ``id`` is null where the line has no colon or no integer before it,
+    ``value`` where no decimal number follows.
+    """
     colon = F.instr(F.col("line"), ":")
     id_text = F.trim(F.substring_index(F.col("line"), ":", 1))
     value_text = F.trim(F.expr("substr(line, instr(line, ':') + 1)"))
-    parsed = F.struct(parse_int(id_text, "bigint").alias("id"), parse_decimal(value_text).alias("value"))
-    return (
-        lines.where(colon > 0)
-        .select("file", "offset", computed_once(parsed).alias("_v"))
-        .select("file", "offset", "_v.id", "_v.value")
-        .where(F.col("id").isNotNull() & F.col("value").isNotNull())
-    )
+    parsed = F.struct(F.when(colon > 0, parse_int(id_text, "bigint")).alias("id"), parse_decimal(value_text).alias("value"))
+    return lines.select("file", "offset", computed_once(parsed).alias("_v")).select("file", "offset", "_v.id", "_v.value")
+
+
+def read_vector(lines: DataFrame) -> DataFrame:
+    """Typed ``(id, value)`` entries of ``id:value`` lines; others give no row."""
+    return vector_parts(lines).where(F.col("id").isNotNull() & F.col("value").isNotNull())
 
 
 def sparse_row_line(i: F.Column, cells: F.Column) -> F.Column:

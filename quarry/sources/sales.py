@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.fields import computed_once, field, split_fields
@@ -10,8 +10,9 @@ from quarry.functions.fields import computed_once, field, split_fields
 COUNTRY_FIELD = 7
 SALES_HEADER = "order_ref,sku,channel,qty,unit_price,sold_at,store,country"
 _CSV_SCHEMA = ", ".join(f"f{k} string" for k in range(COUNTRY_FIELD + 1))
-# A double-quoted CSV field, with "" as an escaped quote inside it.
-_QUOTED_FIELD = r'"([^"]|"")*"'
+# Text between quotes, to be left out when fields are counted.
+# A doubled quote inside one simply starts the next match; no match recurses, so fields may be of any length.
+_QUOTED_FIELD = r'"[^"]*"'
 
 
 def read_sales_feed(lines: DataFrame) -> DataFrame:
@@ -30,19 +31,24 @@ def read_sales_feed(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_sales_csv(lines: DataFrame) -> DataFrame:
-    """Country of each sales line parsed as RFC 4180 CSV.
+def csv_fields(lines: DataFrame, *keep: str | Column) -> DataFrame:
+    """``keep`` and the first eight fields ``f0`` to ``f7`` of each sales line parsed as RFC 4180 CSV.
 
     Empty lines, exact header lines and lines with fewer than eight fields
     give no row. A comma inside double quotes does not split and the quotes
-    are removed; an empty country is null. Extra fields are ignored.
+    are removed. Extra fields are ignored.
     """
     line = F.col("line")
     n_fields = F.size(F.split(F.regexp_replace(line, _QUOTED_FIELD, ""), ",", -1))
     parsed = F.from_csv(line, _CSV_SCHEMA, {"escape": '"', "mode": "PERMISSIVE"})
-    return lines.where((line != "") & (line != SALES_HEADER) & (n_fields > COUNTRY_FIELD)).select(
-        "file", "offset", F.nullif(parsed[f"f{COUNTRY_FIELD}"], F.lit("")).alias("country")
-    )
+    kept = lines.where((line != "") & (line != SALES_HEADER) & (n_fields > COUNTRY_FIELD))
+    return kept.select(*keep, parsed.alias("_fields")).select("*", "_fields.*").drop("_fields")
+
+
+def read_sales_csv(lines: DataFrame) -> DataFrame:
+    """Country of each line that ``csv_fields`` accepts; an empty country is null."""
+    country = F.nullif(F.col(f"f{COUNTRY_FIELD}"), F.lit(""))
+    return csv_fields(lines, "file", "offset").select("file", "offset", country.alias("country"))
 
 
 # Reference answers in DuckDB SQL over the ``sales_feed`` line table.

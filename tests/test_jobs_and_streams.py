@@ -186,3 +186,39 @@ def test_page_dump_rank_job_resumes_after_a_stop(spark, tmp_path):
     assert resumed.keys() == fresh.keys() == set("ABCDE")
     assert all(resumed[k] == pytest.approx(fresh[k], rel=1e-12) for k in fresh)
     assert len(glob.glob(f"{target}/rounds/round-*")) == 4
+
+
+def test_a_report_replaces_what_a_stopped_run_left(spark, tmp_path, monkeypatch):
+    _write(str(tmp_path / "in" / "x.csv"), WEATHER)
+    target = tmp_path / "report"
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr("quarry.sources.writers.delete_file", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.station_means_report(spark, str(tmp_path / "in"), str(target), fmt="text")
+    monkeypatch.undo()
+    (target / "_SUCCESS").unlink()  # as if the run had stopped while writing
+    jobs.station_means_report(spark, str(tmp_path / "in"), str(target), fmt="text")
+    assert sorted(_text(str(target))) == ["ST1,-20.0,100.0", "ST2,NaN,0.5"]
+    assert not (tmp_path / "_report.writing").exists()
+
+
+def test_layouts_always_have_ten_files(spark, tmp_path):
+    _write(str(tmp_path / "in" / "x.csv"), WEATHER)
+    for job, name in ((jobs.station_year_series_report, "series"), (jobs.station_year_layout_files, "layout")):
+        job(spark, str(tmp_path / "in"), str(tmp_path / name), fmt="text")
+        assert len(glob.glob(str(tmp_path / name / "bucket=*" / "part-*"))) == 10
+
+
+def test_a_resumed_dump_job_writes_the_round_whose_text_is_missing(spark, tmp_path):
+    dump = ['A:<html><div id="bodyContent"><a href="./B.html">b</a></div></html>', 'B:<html><div id="bodyContent"><a href="./A.html">a</a></div></html>']
+    _write(str(tmp_path / "in" / "pages.xml"), dump)
+    target = tmp_path / "out"
+    jobs.page_dump_rank_top100(spark, str(tmp_path / "in"), str(target), rounds=2, fmt="text")
+    (target / "rounds" / "round-0002" / "_SUCCESS").unlink()  # as if the run had stopped before this text was complete
+    jobs.page_dump_rank_top100(spark, str(tmp_path / "in"), str(target), rounds=3, fmt="text")
+    for k in (1, 2, 3):
+        assert len(_text(str(target / "rounds" / f"round-{k:04d}"))) == 2
+        assert (target / "rounds" / f"round-{k:04d}" / "_SUCCESS").exists()

@@ -5,6 +5,7 @@ import os
 import duckdb
 import pytest
 
+from quarry.operators import crawls as crawl_ops
 from quarry.operators import graph as graph_ops
 from quarry.operators import matrix as matrix_ops
 from quarry.operators import pagerank as pagerank_ops
@@ -16,7 +17,7 @@ from quarry.sources import sales as sales_src
 from quarry.sources import weather as weather_src
 from rowcompare import same_rows
 
-FEEDS = ["sales_feed", "station_obs", "page_dump", "adjacency_feed", "coo_feed", "vector_feed"]
+FEEDS = ["sales_feed", "station_obs", "page_dump", "adjacency_feed", "coo_feed", "vector_feed", "crawl_feed"]
 
 CASES = [
     (q.read_sales_feed, sales_src.READ_SALES_FEED_SQL),
@@ -32,6 +33,7 @@ CASES = [
     (q.read_vector, matrix_text.READ_VECTOR_SQL),
     (q.sales_by_country, sales_ops.SALES_BY_COUNTRY_SQL),
     (q.sales_by_country_csv, sales_ops.SALES_BY_COUNTRY_CSV_SQL),
+    (q.sales_revenue_monthly, sales_ops.SALES_REVENUE_MONTHLY_SQL),
     (q.temperature_readings, weather_src.TEMPERATURE_READINGS_SQL),
     (q.station_means, weather_ops.STATION_MEANS_SQL),
     (q.station_means_blank_skip, weather_ops.STATION_MEANS_BLANK_SKIP_SQL),
@@ -40,6 +42,8 @@ CASES = [
     (q.merge_station_summaries, weather_ops.MERGE_STATION_SUMMARIES_SQL),
     (q.station_year_means, weather_ops.STATION_YEAR_MEANS_SQL),
     (q.late_readings, weather_ops.LATE_READINGS_SQL),
+    (q.station_trends, weather_ops.STATION_TRENDS_SQL),
+    (q.link_history, crawl_ops.LINK_HISTORY_SQL),
     (q.adjacency_graph, graph_ops.ADJACENCY_GRAPH_SQL),
     (q.adjacency_to_edges, graph_ops.ADJACENCY_TO_EDGES_SQL),
     (q.all_vertices, graph_ops.ALL_VERTICES_SQL),
@@ -88,5 +92,5 @@ def test_query_matches_reference_sql(spark, data_dir, which, query, sql):
     tables = _tables(data_dir, which)
     got = query(spark, tables).collect()
     expected = _duck(tables).sql(sql).fetchall()
-    ok, why = same_rows(got, expected)
+    ok, why = same_rows(got, expected, *((1e-6, 1e-6) if query is q.station_trends else ()))
     assert ok, why
