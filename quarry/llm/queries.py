@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.fields import computed_once
-from quarry.llm import contamination, near_duplicates, neighbours, pieces, quality, repeats, sharding, url_rules, warc
+from quarry.llm import contamination, main_text, near_duplicates, neighbours, page_layouts, pieces, quality, repeats, sharding, url_rules, warc
+from quarry.llm import vector_codes as vector_code_ops
 from quarry.session import scratch_dir
 
 SHARDS = 24
@@ -118,3 +119,22 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     left = repeats.with_repeats_removed(table(spark, tables, "documents").select("doc_id", "text"))
     one_space = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return left.select("doc.doc_id", "n_words", "n_removed", sha256(one_space).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Compress all embeddings into four bytes each and add up the errors of every label."""
+    coded, books = vector_code_ops.compress_vectors(table(spark, tables, "embeddings"))
+    entries = ",".join(str(x) for x in books.ravel().tolist())
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    rows = coded.select("vec_id", "label", code.alias("code"), F.aggregate("errors", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("error"))
+    labels = rows.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    joined = rows.join(labels, F.col("label").eqNullSafe(F.col("of_label")))
+    return joined.select("vec_id", "code", "error", "label_error", sha256(F.lit(entries)).alias("codebooks_sha256"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Extract the main text of every page with a model trained on layouts made from the pages' own texts."""
+    pages = table(spark, tables, "pages")
+    model = main_text.fit(page_layouts.labelled_layouts(pages))
+    texts = pages.select("page_id", "url", main_text.main_text(F.col("html"), model).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
