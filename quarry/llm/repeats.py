@@ -20,11 +20,10 @@ the same in every step, and Spark runs it once.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,20 +31,16 @@ from quarry.llm.text import text_slices
 
 WINDOW = 35
 PART_BYTES = 12 << 20
+PARTS_PER_BUCKET = 4  # fewer buckets than parts make fewer and longer messages between them
 SLICE_BYTES = 1 << 20
 
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-BASE, INVERSE = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-
-
-@lru_cache(maxsize=4)
-def _byte_values(seed: int) -> np.ndarray:
-    return np.random.default_rng(seed).integers(0, 1 << 64, 256, dtype=np.uint64)
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-@lru_cache(maxsize=2)
-def _powers(base: np.uint64, size: int) -> np.ndarray:
-    return np.multiply.accumulate(np.r_[np.uint64(1), np.full(size - 1, base, dtype=np.uint64)])
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * FACTOR
+    return values ^ (values >> np.uint64(29))
 
 
 class Words:
@@ -64,6 +59,9 @@ class Words:
         keep = ~(space & after_space)
         self.spaced = np.where(space, np.uint8(32), self.raw)[keep]
         self.at = np.r_[np.cumsum(keep)[self.begin] - 1, len(self.spaced)]
+        offsets, data = pa.py_buffer(self.at.astype(np.int64)), pa.py_buffer(self.spaced)
+        words = pa.Array.from_buffers(pa.large_binary(), len(self.begin), [None, offsets, data]).dictionary_encode()
+        self.distinct, self.number = words.dictionary.to_numpy(zero_copy_only=False), words.indices.to_numpy()
 
     def window_starts(self, size: int) -> np.ndarray:
         """Numbers of the words that start a window of ``size`` words inside one text."""
@@ -93,18 +91,25 @@ class Words:
         return left
 
     def hashes(self, starts: np.ndarray, size: int, seed: int) -> np.ndarray:
-        """64-bit rolling hashes of the windows at ``starts``."""
-        length = 1 << max(len(self.spaced), SLICE_BYTES).bit_length()
-        sums = np.cumsum(_byte_values(seed)[self.spaced] * _powers(BASE, length)[: len(self.spaced)], dtype=np.uint64)
-        sums = np.r_[np.uint64(0), sums]
-        low, high = self.at[starts], self.at[starts + size]
-        value = (sums[high] - sums[low]) * _powers(INVERSE, length)[low]
-        value = (value ^ (value >> np.uint64(32))) * BASE
-        return value ^ (value >> np.uint64(29))
+        """64-bit hashes of the windows at ``starts``; seeds give independent ones.
+
+        Words are hashed by SipHash. Two neighbouring runs of words then make one
+        of twice the length, until two runs that overlap cover the window. Mixing at
+        every step leaves no pattern of letters or words that would cancel out.
+        """
+        if not len(starts):
+            return np.zeros(0, dtype=np.uint64)
+        value = hash_array(self.distinct, hash_key=f"{seed:016}", categorize=False)[self.number]
+        length = 1
+        while length < size:
+            step = min(length, size - length)
+            value = _mixed(_mixed(value[:-step]) * FACTOR + value[step:])
+            length += step
+        return value[starts]
 
 
 def _anchor_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Bucket and 32 more bits: enough to find anchors, as extending them checks the words."""
+    """Bucket and 32 more bits: enough to find anchors, as the windows around them are compared anew."""
     return (_bucket(hashes, buckets) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
 
 
@@ -120,6 +125,14 @@ def _contains(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
     return sorted_values[at] == values
 
 
+def _distinct_pairs(buckets: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs, sorted, and which of them occur more than once."""
+    order = np.lexsort((codes, buckets))
+    buckets, codes = buckets[order], codes[order]
+    first = np.flatnonzero(np.r_[True, (codes[1:] != codes[:-1]) | (buckets[1:] != buckets[:-1])][: len(codes)])
+    return buckets[first], codes[first], np.diff(np.r_[first, len(codes)]) > 1
+
+
 def _distinct(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values, and which of them occur more than once."""
     first = np.flatnonzero(np.r_[True, sorted_values[1:] != sorted_values[:-1]][: len(sorted_values)])
@@ -181,6 +194,7 @@ def with_repeats_removed(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     block = (window + 1) // 2
     size = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     parts = int(size // PART_BYTES) + 1
+    buckets = parts // PARTS_PER_BUCKET + 1
     doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     keyed = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("part"), doc.alias("doc"), "text")
 
@@ -189,26 +203,28 @@ def with_repeats_removed(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for texts in _texts(part):
             words = Words(texts)
             starts = words.window_starts(block)
-            keys.append(_anchor_keys(words.hashes(starts, block, seed=1), parts))
+            keys.append(_anchor_keys(words.hashes(starts, block, seed=1), buckets))
             blocks.append(keys[-1][words.place()[starts] % block == 0])
         distinct, repeated = _distinct(np.sort(np.concatenate(keys)))
         is_block = _contains(np.sort(np.concatenate(blocks)), distinct)
         return _sent(part.column("part")[0].as_py(), distinct, distinct >> np.uint64(32), is_block, repeated, np.uint32)
 
     def extend(part: pa.Table, shared: pa.Table) -> pa.Table:
-        anchors, keys = _received(shared), []
+        anchors, keys, places = _received(shared), [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
         for texts in _texts(part) if len(anchors) else ():
             words = Words(texts)
             starts = words.window_starts(block)
             is_anchor = np.zeros(len(words.begin) + 1, dtype=np.int64)
-            is_anchor[starts + 1] = _contains(anchors, _anchor_keys(words.hashes(starts, block, seed=1), parts))
+            is_anchor[starts + 1] = _contains(anchors, _anchor_keys(words.hashes(starts, block, seed=1), buckets))
             before = np.cumsum(is_anchor)
             starts = words.window_starts(window)
             starts = starts[before[starts + window - block + 1] > before[starts]]
             keys.append(words.hashes(starts, window, seed=2))
-        distinct, repeated = _distinct(np.sort(np.concatenate([np.zeros(0, np.uint64), *keys])))
+            # An independent hash names the bucket, so windows meet only if both agree.
+            places.append(_bucket(words.hashes(starts, window, seed=3), buckets))
+        place, distinct, repeated = _distinct_pairs(np.concatenate(places), np.concatenate(keys))
         number = part.column("part")[0].as_py() if len(part) else 0
-        return _sent(number, distinct, _bucket(distinct, parts), np.ones(len(distinct), bool), repeated, np.uint64)
+        return _sent(number, distinct, place, np.ones(len(distinct), bool), repeated, np.uint64)
 
     def cut(part: pa.Table, shared: pa.Table) -> pa.Table:
         repeats, texts_left, n_words, n_removed = _received(shared), [], [], []

@@ -124,3 +124,25 @@ def test_shards_hold_the_same_mixture(spark):
     for _, of_source in dealt.groupby("source", dropna=False):
         shares = of_source.groupby("shard").size()
         assert shares.max() - shares.min() <= 2
+
+
+def test_words_whose_letters_follow_a_pattern_are_told_apart(spark):
+    # The Thue-Morse sequence and its inverse have equal polynomial hashes modulo 2^64.
+    pattern = [bin(k).count("1") % 2 for k in range(1 << 11)]
+    letters = ["".join("ab"[bit ^ side] for bit in pattern) for side in (0, 1)]
+    shared = [f"w{k}" for k in range(34)]
+    words = [" ".join(shared + [word]) for word in letters]
+    sides = [" ".join("xy"[bit ^ side] for bit in pattern[:512]) + f" {side}" for side in (0, 1)]
+    frame = docs_frame(spark, words + [f"{k} {text}" for k, text in enumerate(words)])
+    assert {r.doc.doc_id: r.n_removed for r in repeats.with_repeats_removed(frame).collect()} == {0: 35, 1: 35, 2: 35, 3: 35}
+    assert [r.n_removed for r in repeats.with_repeats_removed(docs_frame(spark, words)).collect()] == [0, 0]
+    found = {r.doc.doc_id: r.n_removed for r in repeats.with_repeats_removed(docs_frame(spark, sides), 300).collect()}
+    assert found == brute_repeats(sides, 300)
+
+
+def brute_repeats(texts, window):
+    """How many words of each text lie in a window that occurs twice."""
+    windows = [(i, k, tuple(words[k : k + window])) for i, words in enumerate(text.split() for text in texts) for k in range(len(words) - window + 1)]
+    counts = Counter(w for _, _, w in windows)
+    covered = {(i, k + j) for i, k, w in windows if counts[w] > 1 for j in range(window)}
+    return {i: sum(at == i for at, _ in covered) for i in range(len(texts))}
