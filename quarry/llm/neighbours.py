@@ -1,15 +1,16 @@
 """Approximate nearest neighbours by inner product: NN-descent and greedy graph search.
 
-The neighbour graph starts from exact neighbours within random blocks. Each
-round of NN-descent then joins every vector with the neighbours of its
-neighbours and keeps the nearest, until hardly any link changes. A query starts at the nearest vectors of a
-bounded sample and walks the graph: it always looks at the neighbours of the
-best vectors it has not looked at yet, until its beam stops changing.
-
-Both are the same join. A row of the graph holds a vector's neighbours
-together with their coordinates; searchers (all vectors in a round of
-NN-descent, the queries in a search) send the places they want to look at to
-the parts of the graph that hold them and get back what beats their beam.
+The neighbour graph starts from exact neighbours within random blocks. A row of
+the graph holds a vector's neighbours together with their coordinates. Each round of
+NN-descent compares the neighbours of every vector with each other, where one
+of the two is new to it, and tells them what beats their own links, until hardly
+any link changes. So a round sends a bounded number of rows for every vector.
+
+A query starts at the nearest vectors of a bounded sample and walks the graph: it always
+looks at the neighbours of the best vectors it has not looked at yet, until its
+beam stops changing. It sends the places it wants to look at to the parts of
+the graph that hold them. Vectors near the same pivot share a part, so a
+query asks few parts, however many there are.
 Equal vectors are one node, so copies neither crowd the graph nor the beams.
 Coordinates travel in half precision with a scale for each vector, so large
 vectors cost small ones no precision; final scores are computed from the
@@ -34,6 +35,8 @@ BEAM = 800
 STEP = 200
 ENTRIES = 4096
 PART_NODES = 4096
+MOST_PIVOTS = 4096
+PART_SHIFT = 32  # a node's number holds its part above these bits
 PART_SEARCHERS = 1024
 ROWS_AT_ONCE = 1024
 COMPARED = 256  # so many vectors of one length need no graph
@@ -117,39 +120,75 @@ def _start(nodes: DataFrame, total: int, width: int) -> DataFrame:
     return per_block.withColumn("home", home).groupBy("home").applyInArrow(merged, STATE)
 
 
-def _graph(beams: DataFrame, nodes: DataFrame, parts: int) -> DataFrame:
-    """``part, node, others, vectors``: each node's neighbours and the nearest of those it is a neighbour of."""
-    links = beams.select(F.col("searcher").alias("a"), F.explode(F.arrays_zip("nodes", "scores")).alias("to")).select("a", F.col("to.nodes").alias("b"), F.col("to.scores").alias("score"))
+def _graph(beams: DataFrame) -> DataFrame:
+    """``part, node, others, vectors, floors, joined``: each node's neighbours and the nearest of those it is a neighbour of.
+
+    ``floors`` are the scores that a new link of each must beat; ``joined``
+    tells which were there in the round before.
+    """
+    links = beams.select(F.col("searcher").alias("a"), F.explode(F.arrays_zip("nodes", "scores", "looked")).alias("to"))
+    links = links.select("a", F.col("to.nodes").alias("b"), F.col("to.scores").alias("score"), F.col("to.looked").alias("joined"))
     nearest_first = Window.partitionBy("b").orderBy(F.desc("score"), "a")
     back = links.withColumn("nth", F.row_number().over(nearest_first)).where(F.col("nth") <= LINKS)
-    both = links.select("a", "b").unionByName(back.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    with_vectors = both.join(nodes.select(F.col("node").alias("b"), "vector"), "b")
-    rows = with_vectors.groupBy("a").agg(F.collect_list(F.struct("b", "vector")).alias("to"))
+    both = links.select("a", "b", "joined").unionByName(back.select(F.col("b").alias("a"), F.col("a").alias("b"), "joined"))
+    both = both.groupBy("a", "b").agg(F.bool_and("joined").alias("joined"))
+    held = beams.select(F.col("searcher").alias("b"), "vector", _floor(LINKS).alias("floor"))
+    rows = both.join(held, "b").groupBy("a").agg(F.collect_list(F.struct("b", "vector", "floor", "joined")).alias("to"))
     return rows.select(
-        F.pmod(F.xxhash64("a"), F.lit(parts)).cast("int").alias("part"),
+        _part("a").alias("part"),
         F.col("a").alias("node"),
         F.col("to.b").alias("others"),
         F.col("to.vector").alias("vectors"),
+        F.col("to.floor").alias("floors"),
+        F.col("to.joined").alias("joined"),
     )
 
 
-def _advance(state: DataFrame, graph: DataFrame, parts: int, width: int, beam: int, step: int) -> DataFrame:
-    """One hop of all searchers: look at the neighbours of the ``step`` best nodes not looked at yet."""
+def _floor(beam: int) -> Column:
+    """The score that a new entry of a beam must beat."""
+    return F.when(F.size("scores") >= beam, F.element_at("scores", -1)).otherwise(F.lit(float("-inf"))).cast("double")
 
-    def waiting(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Which beam entries are next, and the searcher row of every entry."""
-        owner = np.repeat(np.arange(len(table)), _counts(table, "nodes"))
-        open_ = ~_flat(table, "looked").astype(bool)
-        before = np.cumsum(open_) - open_
-        first = before[np.searchsorted(owner, owner)] if len(owner) else before
-        return open_ & (before - first < step), owner
 
+def _part(node: str) -> Column:
+    """The part of the graph that holds a node."""
+    return F.shiftright(node, PART_SHIFT).cast("int")
+
+
+def _introduced(graph: DataFrame, width: int) -> DataFrame:
+    """``searcher, nodes, scores``: what the neighbours of each node learn from meeting each other."""
+
+    def meet(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        counts = rows.column("others").value_lengths().to_numpy().astype(np.int64)
+        others, floors, joined = (rows.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("others", "floors", "joined"))
+        shares, scale = _rows(rows.column("vectors").flatten().to_pylist(), width)
+        place = np.full((len(rows), counts.max(initial=0)), len(others))
+        place[np.arange(place.shape[1]) < counts[:, None]] = np.arange(len(others))
+        vectors = np.vstack([shares, np.zeros((1, width), np.float16)]).astype(np.float32)[place]
+        scale, floors, joined = (np.r_[x, x.dtype.type(end)][place] for x, end in ((scale, 0), (floors, np.inf), (joined, True)))
+        scores = (vectors @ vectors.transpose(0, 2, 1)) * scale[:, :, None] * scale[:, None, :]
+        useful = (scores > floors[:, :, None]) & ~(joined[:, :, None] & joined[:, None, :]) & (place < len(others))[:, None, :]
+        useful[:, np.arange(place.shape[1]), np.arange(place.shape[1])] = False
+        row, one, other = np.nonzero(useful)
+        return others[place[row, one]], others[place[row, other]], scores[row, one, other]
+
+    def introduce(batches):
+        for batch in batches:
+            met = [meet(batch.slice(start, ROWS_AT_ONCE // 2)) for start in range(0, len(batch), ROWS_AT_ONCE // 2)]
+            who, node, score = (np.concatenate(x) for x in zip(*met, strict=True))
+            searchers, owner = np.unique(who, return_inverse=True)
+            node, score, _, counts = _best(owner, node, score, np.zeros(len(owner), bool), len(searchers), LINKS)
+            lists = [list_array(pa.array(x), counts) for x in (node.astype(np.int64), score.astype(np.float64))]
+            yield pa.RecordBatch.from_arrays([pa.array(searchers), *lists], names=["searcher", "nodes", "scores"])
+
+    return graph.select("others", "vectors", "floors", "joined").mapInArrow(introduce, "searcher bigint, nodes array<bigint>, scores array<double>")
+
+
+def _advance(state: DataFrame, graph: DataFrame, width: int, beam: int, step: int) -> DataFrame:
+    """One hop of all searchers: look at the neighbours of the ``step`` best nodes not looked at yet."""
     next_up = F.slice(F.filter(F.arrays_zip("nodes", "looked"), lambda x: ~x["looked"]), 1, step)
-    floor = F.when(F.size("scores") >= beam, F.element_at("scores", -1)).otherwise(F.lit(float("-inf")))
-    by_part = F.pmod(F.xxhash64("place"), F.lit(parts)).cast("int")
     places = (
-        state.select("home", "searcher", "vector", floor.cast("double").alias("floor"), F.explode(next_up["nodes"]).alias("place"))
-        .groupBy("home", "searcher", by_part.alias("part"))
+        state.select("home", "searcher", "vector", _floor(beam).alias("floor"), F.explode(next_up["nodes"]).alias("place"))
+        .groupBy("home", "searcher", _part("place").alias("part"))
         .agg(F.first("vector").alias("vector"), F.first("floor").alias("floor"), F.collect_list("place").alias("places"))
     )
 
@@ -183,7 +222,21 @@ def _advance(state: DataFrame, graph: DataFrame, parts: int, width: int, beam: i
         lists = [list_array(pa.array(x), counts) for x in (node.astype(np.int64), score.astype(np.float64))]
         return pa.table([asked.column("home"), asked.column("searcher"), *lists], names=names).filter(pa.array(counts > 0))
 
-    seen = places.groupBy("part").cogroup(graph.groupBy("part")).applyInArrow(look, "home int, searcher bigint, nodes array<bigint>, scores array<double>")
+    known = graph.select("part", "node", "others", "vectors").groupBy("part")
+    seen = places.groupBy("part").cogroup(known).applyInArrow(look, "home int, searcher bigint, nodes array<bigint>, scores array<double>")
+    return _merged(state, seen, beam, step)
+
+
+def _merged(state: DataFrame, seen: DataFrame, beam: int, step: int) -> DataFrame:
+    """``state`` with the nodes of ``seen`` (``home, searcher, nodes, scores``) in its beams and the ``step`` best open ones looked at."""
+
+    def waiting(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Which beam entries were next, and the searcher row of every entry."""
+        owner = np.repeat(np.arange(len(table)), _counts(table, "nodes"))
+        open_ = ~_flat(table, "looked").astype(bool)
+        before = np.cumsum(open_) - open_
+        first = before[np.searchsorted(owner, owner)] if len(owner) else before
+        return open_ & (before - first < step), owner
 
     def merge(old: pa.Table, new: pa.Table) -> pa.Table:
         taken, owner = waiting(old)
@@ -209,20 +262,18 @@ def _advance(state: DataFrame, graph: DataFrame, parts: int, width: int, beam: i
 def neighbour_graph(nodes: DataFrame, total: int, width: int) -> DataFrame:
     """NN-descent over ``nodes`` (``node, vector``): the graph as rows for ``search``.
 
-    Every round looks at all neighbours again, as their own neighbours may have
-    changed. Links only ever get better, so the rounds come to an end.
+    Links only ever get better, so the rounds come to an end.
     """
-    parts = total // PART_NODES + 1
+    home = F.pmod(F.xxhash64("searcher"), F.lit(total // PART_SEARCHERS + 1)).cast("int")
     beams = stored(_start(nodes, total, width), "neighbours")
     changed = total * LINKS if total > BLOCK else 0  # a single block holds the exact neighbours
     while changed > SETTLED * total * LINKS:
-        again = beams.withColumn("looked", F.transform("looked", lambda x: F.lit(False)))
-        beams = stored(_advance(again, _graph(beams, nodes, parts), parts, width, LINKS, LINKS), "neighbours")
+        beams = stored(_merged(beams, _introduced(_graph(beams), width).withColumn("home", home), LINKS, LINKS), "neighbours")
         changed = beams.agg(F.sum(F.size(F.filter("looked", lambda x: ~x)))).first()[0]
-    return stored(_graph(beams, nodes, parts), "neighbour-graph")
+    return stored(_graph(beams), "neighbour-graph")
 
 
-def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, total: int, width: int) -> DataFrame:
+def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, width: int) -> DataFrame:
     """Greedy search for ``queries`` (``searcher, vector``): beams of at most ``BEAM`` nodes, best first."""
     sample = nodes.orderBy(F.xxhash64("node", F.lit(-1))).limit(ENTRIES).toArrow()
     names, (entries, scale) = sample.column("node").to_numpy(), _rows(sample.column("vector").to_pylist(), width)
@@ -243,7 +294,7 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, total: int, w
     home = F.pmod(F.xxhash64("searcher"), F.lit(homes)).cast("int")
     state = stored(queries.select(home.alias("home"), "searcher", "vector").mapInArrow(enter, STATE), "beams")
     while state.where(F.exists("looked", lambda x: ~x)).limit(1).count():
-        state = stored(_advance(state, graph, total // PART_NODES + 1, width, BEAM, STEP), "beams")
+        state = stored(_advance(state, graph, width, BEAM, STEP), "beams")
     return state
 
 
@@ -253,19 +304,43 @@ def inner_product(a: Column, b: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
 
 
-def _near(classes: DataFrame, asking: DataFrame, total: int, width: int, k: int) -> DataFrame:
-    """``searcher, node``: what a search finds near the ``asking`` among ``classes``, all (``node, embedding``) of one length."""
+def numbered(classes: DataFrame, total: int, width: int) -> DataFrame:
+    """``node, name, vector``: nodes with numbers that tell their part, and their packed vectors.
+
+    A node belongs to its nearest pivot, by angle; pivots are a bounded sample of
+    the nodes. A pivot with many nodes gets several parts.
+    """
+    sample = classes.select("node", "embedding").orderBy(F.xxhash64("node", F.lit(-2)), "node").limit(min(total // PART_NODES + 1, MOST_PIVOTS))
+    pivots = np.array([row.embedding for row in sample.collect()], dtype=np.float64)
+    pivots /= np.abs(pivots).max(axis=1, keepdims=True)
+    pivots = (pivots / np.linalg.norm(pivots, axis=1, keepdims=True)).astype(np.float32)
 
-    def halved(batches):
+    def place(batches):
         for batch in batches:
             values = np.asarray(batch.column("embedding").flatten().to_numpy(zero_copy_only=False), np.float64).reshape(-1, width)
-            yield pa.record_batch([batch.column("node"), pa.array(packed(values), pa.binary())], names=["node", "vector"])
+            shares = (values / np.abs(values).max(axis=1, initial=0, keepdims=True)).astype(np.float32)
+            near = [np.argmax(shares[i : i + ROWS_AT_ONCE] @ pivots.T, axis=1) for i in range(0, len(shares), ROWS_AT_ONCE)]
+            pivot = np.concatenate([np.zeros(0, np.int64), *near])
+            yield pa.record_batch([batch.column("node"), pa.array(packed(values), pa.binary()), pa.array(pivot.astype(np.int32))], names=["name", "vector", "pivot"])
 
-    nodes = stored(classes.select("node", "embedding").mapInArrow(halved, "node bigint, vector binary"), "nodes")
-    searchers = nodes.join(asking.select("node"), "node").select(F.col("node").alias("searcher"), "vector")
-    beams = search(neighbour_graph(nodes, total, width), nodes, searchers, total, width)
+    placed = stored(classes.select("node", "embedding").mapInArrow(place, "name bigint, vector binary, pivot int"), "vectors-by-pivot")
+    pieces = placed.groupBy("pivot").agg(F.ceil(F.count("name") / PART_NODES).alias("pieces"))
+    first = F.coalesce(F.sum("pieces").over(Window.orderBy("pivot").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = placed.join(F.broadcast(pieces.withColumn("first", first)), "pivot")  # one row per pivot
+    dealt = parts.select("name", "vector", (F.col("first") + F.pmod(F.xxhash64("name"), F.col("pieces"))).alias("part"))
+    number = F.row_number().over(Window.partitionBy("part").orderBy("name"))
+    return stored(dealt.select((F.shiftleft("part", PART_SHIFT) + number).alias("node"), "name", "vector"), "nodes")
+
+
+def _near(classes: DataFrame, asking: DataFrame, total: int, width: int, k: int) -> DataFrame:
+    """``searcher, node``: what a search finds near the ``asking`` among ``classes``, all (``node, embedding``) of one length."""
+    nodes = numbered(classes, total, width)
+    searchers = nodes.join(asking.select(F.col("node").alias("name")), "name").select(F.col("node").alias("searcher"), "vector")
+    beams = search(neighbour_graph(nodes, total, width), nodes, searchers, width)
     # A class is a neighbour of its own members; k + 1 more classes are enough for any of them.
-    return beams.select("searcher", F.explode(F.array_append(F.slice("nodes", 1, 2 * k + 1), F.col("searcher"))).alias("node"))
+    found = beams.select("searcher", F.explode(F.array_append(F.slice("nodes", 1, 2 * k + 1), F.col("searcher"))).alias("node"))
+    names = [nodes.select(F.col("node").alias(number), F.col("name").alias(name)) for number, name in (("searcher", "from"), ("node", "to"))]
+    return found.join(names[0], "searcher").join(names[1], "node").select(F.col("from").alias("searcher"), F.col("to").alias("node"))
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
