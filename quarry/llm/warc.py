@@ -27,7 +27,7 @@ from quarry.llm.tables import stored
 ARCHIVE_BYTES = 128 << 20
 MIN_REVISIT_BYTES = 1000
 RANGE_ENTRIES = 100_000
-READ_BYTES = 1 << 20
+READ_BYTES = 1 << 16
 
 CRLF = "\r\n"
 END = b"\r\n\r\n"
@@ -99,12 +99,13 @@ class _Archive:
 
     def _fill(self) -> bool:
         if self.unpack.eof:  # archives may hold one gzip member per record
-            self.packed, self.at = self.unpack.unused_data + self.packed[self.at :], 0
+            self.at -= len(self.unpack.unused_data)
             self.unpack = zlib.decompressobj(31)
         if self.at >= len(self.packed):
             return False
-        self.buffer += self.unpack.decompress(self.packed[self.at : self.at + READ_BYTES])
-        self.at += READ_BYTES
+        piece = self.packed[self.at : self.at + READ_BYTES]
+        self.at += len(piece)
+        self.buffer += self.unpack.decompress(piece)
         return True
 
     def until(self, mark: bytes) -> bytes | None:
