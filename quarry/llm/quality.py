@@ -1,56 +1,63 @@
 """Score documents with two co-trained classifiers: one reads the text, one the metadata.
 
-Both start from labelled documents. In every round each view labels the
-unlabelled documents that it is sure of, and the other view learns from them
+Both start from labelled documents. In every round both score all unlabelled
+documents, and each view labels those that it is sure of for the other to learn from
 as well. At last the two scores are calibrated together on labelled documents
 that neither view has seen, which gives each document one probability.
 
 The views are sparse logistic regressions on yes/no features. They are fitted
-on the driver from a bounded sample of documents (``SAMPLE_LABELLED`` and
-``SAMPLE_UNLABELLED``); scoring runs on all documents in place, without a
-shuffle.
+on the driver from a bounded sample of labelled rows: ``SAMPLE_LABELLED`` with known
+labels and ``SAMPLE_TAUGHT`` with labels from each view, half of them rejects where
+there are enough. Scoring runs on all documents in place, without a shuffle.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.text import list_array, text_slices
+from quarry.llm.repeats import Words
+from quarry.llm.tables import stored
+from quarry.llm.text import expand, list_array, text_slices
 
 SAMPLE_LABELLED = 8_000
-SAMPLE_UNLABELLED = 3_000
+SAMPLE_TAUGHT = 3_000
 ROUNDS = 3
 SURE = 0.97
 MAX_FEATURES = 3_000
 MIN_DOCUMENTS = 4
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 200_000
 STEMS = (4, 5)
+WORD, STEM, SIGNS = (zlib.crc32(kind) for kind in (b"w ", b"s ", b"p "))  # where the hashes of each kind start
 METADATA = ("lang", "source", "n_chars")
 
 
 def word_features(word: bytes) -> list[int]:
     """Features of one word: its letters, their first four and five, and the signs around them."""
     text = word.decode("utf-8", "replace")
-    core = text.strip("".join(c for c in {*text} if not c.isalnum())).lower()
-    found = [f"w {core}"] if core else []
-    letters = "".join(c for c in core if c.isalnum())
-    found += [f"s {letters[:n]}" for n in STEMS if len(letters) > n]
-    if signs := "".join(c for c in text if not c.isalnum()):
-        found.append(f"p {signs[:4]}")
-    return [zlib.crc32(f.encode()) for f in found]
-
-
-def shape_features(words: list[bytes], distinct: int) -> list[int]:
-    """Features of a text as a whole: how varied it is and how often a word follows itself."""
-    n = len(words)
-    again = sum(map(bytes.__eq__, words[1:], words[:-1]))
+    letters = "".join(filter(str.isalnum, text))
+    if text.startswith(letters):  # most words: letters, then signs if any
+        core, signs = letters.lower(), text[len(letters) :]
+    else:
+        signs = "".join(c for c in text if not c.isalnum())
+        core = text.strip(signs).lower()
+    found = [zlib.crc32(core.encode(), WORD)] if core else []
+    letters = core if core.isalnum() else "".join(filter(str.isalnum, core))
+    found += [zlib.crc32(letters[:n].encode(), STEM) for n in STEMS if len(letters) > n]
+    return [*found, zlib.crc32(signs[:4].encode(), SIGNS)] if signs else found
+
+
+@lru_cache(maxsize=REMEMBERED_WORDS)
+def shape_features(n: int, distinct: int, again: int) -> list[int]:
+    """Features of a text of ``n`` words as a whole: how varied it is and how often a word follows itself."""
     found = [f"distinct {10 * distinct // max(n, 1)} of {min(n.bit_length(), 9)}", f"again {min(10, 20 * again // max(n, 1))}", f"empty {n == 0}"]
     return [zlib.crc32(f.encode()) for f in found]
 
@@ -61,21 +68,35 @@ class _Features(dict):
     def __init__(self, only: frozenset[int] | None = None) -> None:
         self.only = only
 
+    def _used(self, found: list[int]) -> tuple[int, ...]:
+        return tuple(f for f in found if self.only is None or f in self.only)
+
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        found = word_features(word)
-        self[word] = value = tuple(f for f in found if self.only is None or f in self.only)
+        self[word] = value = self._used(word_features(word.rstrip()))
         return value
 
-    def of(self, text: bytes) -> set[int]:
-        words = text.split()
-        distinct = set(words)
-        found = set(shape_features(words, len(distinct)))
-        for features in map(self.__getitem__, distinct):
-            if features:
-                found.update(features)
-        return found
+    def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct features of some texts, as pairs of text and feature in order."""
+        words = Words(texts)
+        text, kinds = words.text_of(), len(words.distinct)
+        by_word = [self[word] for word in words.distinct.tolist()]
+        counts = np.fromiter(map(len, by_word), np.int64, kinds)
+        flat = np.fromiter(chain.from_iterable(by_word), np.int64, counts.sum())
+        pairs = np.unique(text * max(kinds, 1) + words.number)
+        distinct = np.bincount(pairs // max(kinds, 1), minlength=len(texts))
+        again = np.bincount(text[1:][(words.number[1:] == words.number[:-1]) & (text[1:] == text[:-1])], minlength=len(texts))
+        shapes = [self._used(shape_features(*shape)) for shape in zip(words.n_words.tolist(), distinct.tolist(), again.tolist(), strict=True)]
+
+        owner, word = pairs // max(kinds, 1), pairs % max(kinds, 1)
+        has = counts[word] > 0 if kinds else np.zeros(0, bool)
+        owner, word = owner[has], word[has]
+        at = expand((np.cumsum(counts) - counts)[word], counts[word])
+        owners = np.r_[np.repeat(owner, counts[word]), np.repeat(np.arange(len(texts)), [len(s) for s in shapes])]
+        found = np.r_[flat[at], np.fromiter(chain.from_iterable(shapes), np.int64)]
+        both = np.unique((owners << 32) | found)  # features are 32-bit numbers
+        return both >> 32, both & 0xFFFFFFFF
 
 
 def text_features(text: Column) -> Column:
@@ -84,8 +105,11 @@ def text_features(text: Column) -> Column:
     def extracted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen = _Features()
         for batch in batches:
-            rows = [sorted(seen.of(text)) for texts in text_slices(batch) for text in texts]
-            yield list_array(pa.array([f for row in rows for f in row], pa.int64()), np.array([len(r) for r in rows], dtype=np.int64))
+            parts = []
+            for texts in text_slices(batch):
+                owner, found = seen.of(texts)
+                parts.append(list_array(pa.array(found), np.bincount(owner, minlength=len(texts))))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
     return F.arrow_udf(extracted, "array<bigint>")(text)
 
@@ -179,10 +203,13 @@ def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float, fl
     return tuple(weights.tolist())
 
 
-def co_train(labelled: list[tuple[np.ndarray, np.ndarray, int]], unlabelled: list[tuple[np.ndarray, np.ndarray]], rounds: int = ROUNDS) -> CoTrained:
-    """Fit both views on (text features, metadata features, label) rows and let them teach each other.
+Row = tuple[np.ndarray, np.ndarray, int]  # text features, metadata features, label
+
 
-    Every fifth labelled row is held back for the calibration. Without labelled
+def co_train(labelled: list[Row], teach: Callable[[list[View]], list[list[Row]]], rounds: int = ROUNDS) -> CoTrained:
+    """Fit both views on labelled rows and let them teach each other.
+
+    ``teach`` gives, for each view, rows that the other one labelled. Every fifth labelled row is held back for the calibration. Without labelled
     rows nothing speaks for a reject, and its probability is 0.
     """
     if not labelled:
@@ -190,19 +217,14 @@ def co_train(labelled: list[tuple[np.ndarray, np.ndarray, int]], unlabelled: lis
     held = labelled[::5]
     taught = [row for i, row in enumerate(labelled) if i % 5]
     truth = np.array([label for *_, label in taught], dtype=np.float64)
-    lessons: list[list[tuple[int, int]]] = [[], []]  # pseudo-labels by the view that learns from them
+    lessons: list[list[Row]] = [[], []]
     views: list[View] = []
-    for _ in range(rounds):
+    for k in range(rounds):
+        lessons = teach(views) if k else lessons
         views = [
-            fit_view(
-                [row[v] for row in taught] + [unlabelled[i][v] for i, _ in lessons[v]],
-                np.concatenate([truth, np.array([label for _, label in lessons[v]], dtype=np.float64)]),
-            )
+            fit_view([row[v] for row in taught + lessons[v]], np.concatenate([truth, np.array([label for *_, label in lessons[v]], dtype=np.float64)]))
             for v in (0, 1)
         ]
-        for v in (0, 1):
-            odds = _sigmoid(np.array([views[v].score(pair[v].tolist()) for pair in unlabelled]))
-            lessons[1 - v] = [(i, int(p > 0.5)) for i, p in enumerate(odds.tolist()) if max(p, 1 - p) >= SURE]
     scores = np.array([[views[v].score(row[v].tolist()) for v in (0, 1)] for row in held]).reshape(-1, 2)
     return CoTrained(*views, _calibrate(scores, np.array([label for *_, label in held], dtype=np.float64)))
 
@@ -211,35 +233,58 @@ def fit(docs: DataFrame, labels: DataFrame) -> CoTrained:
     """Fit on a sample of ``docs`` (``doc_id, text, lang, source, n_chars``) and ``labels`` (``doc_id, quality, toxic``).
 
     A document is to be rejected when its quality is 0 or it is toxic. The
-    sample holds at most ``SAMPLE_LABELLED`` labelled and ``SAMPLE_UNLABELLED``
-    other documents, chosen by a hash of their ids. Labels without a document,
+    sample holds at most ``SAMPLE_LABELLED`` documents, chosen by a hash of their
+    ids; all others can be taught. Labels without a document,
     null labels and null ids are left out; of repeated labels of a document the worst counts.
     """
     reject = ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max(reject).alias("label")).where("label is not null")
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     draw = F.xxhash64("doc_id", F.lit(7))
-    others = docs.select("doc_id").join(known, "doc_id", "left_anti").where("doc_id is not null").distinct()
-    sample = known.orderBy(draw).limit(SAMPLE_LABELLED).unionByName(
-        others.orderBy(draw).limit(SAMPLE_UNLABELLED).withColumn("label", F.lit(None).cast("int"))
-    )
-    # Both limits bound the sample, so it can travel to the documents.
-    rows = (
-        docs.join(F.broadcast(sample), "doc_id")
-        .select("doc_id", "label", text_features(F.col("text")).alias("words"), metadata_features().alias("facts"))
-        .limit(SAMPLE_LABELLED + SAMPLE_UNLABELLED)
-        .toArrow()
-        .sort_by("doc_id")
-    )
-    pairs = list(zip(*([x.values.to_numpy() for x in rows.column(c)] for c in ("words", "facts")), rows.column("label").to_pylist(), strict=True))
-    return co_train([p for p in pairs if p[2] is not None], [p[:2] for p in pairs if p[2] is None])
+
+    def rows_of(chosen: DataFrame, read_text: bool) -> list[Row]:
+        """The features of the ``chosen`` documents (``doc_id, label``, a bounded number); of rows that repeat an id, the first text."""
+        words = text_features(F.col("text")) if read_text else F.array().cast("array<bigint>")
+        found = docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min(F.struct("text", "lang", "source", "n_chars", "label")).alias("doc"))
+        rows = found.select("doc_id", "doc.*").select("doc_id", "label", words.alias("words"), metadata_features().alias("facts"))
+        table = rows.toArrow().sort_by("doc_id")
+        features = [[x.values.to_numpy().astype(np.uint32) for x in table.column(c)] for c in ("words", "facts")]
+        return list(zip(*features, table.column("label").to_pylist(), strict=True))
+
+    def teach(views: list[View]) -> list[list[Row]]:
+        text, metadata = _text_score(F.col("text"), views[0]), _metadata_score(views[1])
+        scores = stored(docs.where("doc_id is not null").select("doc_id", text.alias("text"), metadata.alias("metadata")), "scores")
+        unlabelled = scores.join(known, "doc_id", "left_anti")
+        sure = float(np.log(SURE / (1 - SURE)))
+        lessons = []
+        for teacher in ("metadata", "text"):
+            said = unlabelled.select("doc_id", F.col(teacher).alias("score")).where(F.abs("score") >= sure)
+            sides = [said.where(side).orderBy(draw).limit(SAMPLE_TAUGHT // 2).select("doc_id", F.lit(label).alias("label")) for label, side in enumerate(("score < 0", "score > 0"))]
+            lessons.append(rows_of(sides[0].unionByName(sides[1]).groupBy("doc_id").agg(F.max("label").alias("label")), teacher == "metadata"))
+        return lessons
+
+    return co_train(rows_of(known.orderBy(draw).limit(SAMPLE_LABELLED), True), teach)
+
+
+def _metadata_score(view: View) -> Column:
+    score = F.lit(view.bias)
+    if not view.weights:
+        return score
+    known = F.create_map(*[F.lit(x) for pair in view.weights.items() for x in pair])
+    return F.aggregate(metadata_features(), score, lambda total, f: total + F.coalesce(F.try_element_at(known, f), F.lit(0.0)))
 
 
 def _text_score(text: Column, view: View) -> Column:
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen = _Features(frozenset(view.weights))
+        names = np.array(sorted(view.weights), dtype=np.int64)
+        weights = np.array([view.weights[name] for name in names.tolist()])
         for batch in batches:
-            yield pa.array([view.score(sorted(seen.of(text))) for texts in text_slices(batch) for text in texts], pa.float64())
+            scores = [np.zeros(0)]
+            for texts in text_slices(batch):
+                owner, found = seen.of(texts)
+                scores.append(view.bias + np.bincount(owner, weights[np.searchsorted(names, found)] if len(found) else None, len(texts)))
+            yield pa.array(np.concatenate(scores), pa.float64())
 
     return F.arrow_udf(scored, "double")(text)
 
@@ -251,10 +296,7 @@ def with_quality(docs: DataFrame, model: CoTrained, column: str, limit: float =
     are scored like any other; they just have few features.
     """
     bias, by_text, by_metadata = model.combine
-    known = F.create_map(*[F.lit(x) for pair in model.metadata.weights.items() for x in pair]) if model.metadata.weights else None
-    facts = F.lit(model.metadata.bias)
-    if known is not None:
-        facts = F.aggregate(metadata_features(), facts, lambda total, f: total + F.coalesce(F.try_element_at(known, f), F.lit(0.0)))
+    facts = _metadata_score(model.metadata)
     text_score = F.greatest(F.lit(-12.0), F.least(F.lit(12.0), F.col(column)))
     odds = F.lit(bias) + text_score * by_text + F.greatest(F.lit(-12.0), F.least(F.lit(12.0), facts)) * by_metadata
     probability = 1 / (1 + F.exp(-odds))

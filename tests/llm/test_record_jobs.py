@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 
 import numpy as np
@@ -96,6 +97,25 @@ def test_stray_vectors_leave_the_others_their_neighbours(spark):
     assert sum(len({*np.argsort(-scores[query])[:9].tolist()} & {*got}) for query, got in near) >= 0.95 * 9 * 60
 
 
+def test_search_walks_the_graph_from_few_entries(spark, monkeypatch):
+    for name, value in {"BLOCK": 64, "ENTRIES": 20, "PART_NODES": 150, "BEAM": 120, "STEP": 40}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    vectors = np.random.default_rng(4).normal(size=(1500, 8)).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0, k=10).toPandas()
+    scores = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(scores, -np.inf)
+    near = found.groupby("query_id").vec_id
+    assert sum(len({*np.argsort(-scores[query])[:10].tolist()} & {*got}) for query, got in near) >= 0.9 * 10 * 75
+
+
+def test_reading_one_gzip_member_per_record():
+    records = [f"record {k} ".encode() * (k % 50) for k in range(3000)]
+    archive = warc._Archive(b"".join(gzip.compress(record + b"\r\n") for record in records))
+    assert [archive.until(b"\r\n") for _ in records] == records
+    assert archive.until(b"\r\n") is None
+
+
 def test_neighbour_graph_settles_from_a_poor_start(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 32)
     vectors = np.random.default_rng(1).normal(size=(2000, 8))
@@ -115,7 +135,7 @@ def test_classifier_finds_held_out_rejects():
         words = {draw.randrange(200) for _ in range(20)} | ({1000 + draw.randrange(5)} if bad else set())
         return np.array(sorted(words)), np.array([5000 + int(bad and draw.random() < 0.7)]), int(bad)
 
-    model = quality.co_train([row(i % 4 == 0) for i in range(1200)], [row(i % 4 == 0)[:2] for i in range(300)])
+    model = quality.co_train([row(i % 4 == 0) for i in range(1200)], lambda views: [[row(i % 4 == 0) for i in range(300)]] * 2)
     bias, text, metadata = model.combine
     right = 0
     for i in range(400):
@@ -125,6 +145,21 @@ def test_classifier_finds_held_out_rejects():
     assert right >= 380
 
 
+def test_wording_that_only_unlabelled_documents_hold_is_learned(spark):
+    # Made-up texts: the source tells junk, and the text view learns the new word from the metadata view.
+    def doc(i: int, word: str, source: str) -> tuple:
+        return (i, f"some plain words {i % 7} {word} {i % 11}", "en", source, 30)
+
+    rows = [doc(i, "oldjunk" if i % 2 else "fine", "farm" if i % 2 else "web") for i in range(3000)]
+    rows += [doc(i, "newjunk" if i % 2 else "fine", "farm" if i % 2 else "web") for i in range(3000, 5000)]
+    docs = spark.createDataFrame([*rows, doc(9000, "newjunk", "web")], "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.range(3000).selectExpr("id as doc_id", "cast(1 - id % 2 as int) as quality", "0 as toxic")
+    model = quality.fit(docs, labels)
+    scored = {r.doc_id: r for r in quality.with_quality(docs, model, "scored").where("doc_id >= 4998").select("doc_id", "scored.*").collect()}
+    assert scored[9000].text_score > 0 > scored[4998].text_score
+    assert scored[4999].rejected and not scored[4998].rejected
+
+
 def test_only_labels_of_given_documents_count(spark, monkeypatch):
     monkeypatch.setattr(quality, "SAMPLE_LABELLED", 100)
     # Made-up texts: every other one holds a word that stands for junk.
