@@ -67,6 +67,7 @@ class _Features(dict):
 
     def __init__(self, only: frozenset[int] | None = None) -> None:
         self.only = only
+        self.shared: dict[str, tuple[int, ...]] = {}  # of beginnings and signs, which many words have in common
 
     def _used(self, found: list[int]) -> tuple[int, ...]:
         return tuple(f for f in found if self.only is None or f in self.only)
@@ -74,7 +75,20 @@ class _Features(dict):
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        self[word] = value = self._used(word_features(word.rstrip()))
+            self.shared.clear()
+        text = word[:-1].decode("utf-8", "replace")  # a space follows every word
+        letters = text.rstrip(".,")
+        core = letters.lower()
+        if core.isalnum() and len(core) == len(letters):  # the first six letters and the signs tell all but the word's own feature
+            rest = core[:5] + "x" * (len(core) > 5) + text[len(core) :]
+            shared = self.shared.get(rest)
+            if shared is None:
+                shared = self.shared[rest] = self._used(word_features(rest.encode())[1:])
+            own = zlib.crc32(core.encode(), WORD)
+            value = shared if self.only is not None and own not in self.only else (own, *shared)
+        else:
+            value = self._used(word_features(word[:-1]))
+        self[word] = value
         return value
 
     def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
