@@ -76,9 +76,10 @@ def layout(texts: list[str], rng: random.Random) -> str:
 
 
 def labelled_layouts(pages: DataFrame, most_pages: int = 800) -> DataFrame:
-    """``html`` of labelled pages, one for each of up to ``most_pages`` pages (``html``).
+    """``html`` of labelled pages, one for each of up to ``most_pages`` distinct pages (``html``).
 
-    Pages are chosen, and laid out, by a hash of their content. Pages without text give none.
+    Pages are chosen, and laid out, by a hash of their content. Pages without
+    text give none. Hashes are ranked first, so only chosen pages are shuffled.
     """
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,5 +91,7 @@ def labelled_layouts(pages: DataFrame, most_pages: int = 800) -> DataFrame:
                     made.append(layout(texts, random.Random(seed)))
             yield pa.RecordBatch.from_arrays([pa.array(made, pa.string())], names=["html"])
 
-    chosen = pages.select("html", F.xxhash64("html").alias("seed")).where("html <> ''").orderBy("seed", "html").limit(most_pages)
-    return chosen.mapInArrow(lay_out, "html string")
+    seeded = pages.where("html <> ''").select("html", F.xxhash64("html").alias("seed"))
+    last = seeded.select("seed").distinct().orderBy("seed").limit(most_pages).agg(F.max("seed")).first()[0]
+    chosen = seeded.where(F.col("seed") <= F.lit(last).cast("bigint")).groupBy("seed").agg(F.min("html").alias("html"))
+    return chosen.orderBy("seed").mapInArrow(lay_out, "html string")
