@@ -13,7 +13,9 @@ from quarry.operators.matrix import combine, matmul
 from quarry.session import checkpointed
 
 MAX_DRAWS = 10  # a row makes fewer draws than this
-TILE = 1024
+TILE = 64  # rows of the product that are multiplied together
+INNER = 1024  # inner indices of a tile that are held as dense arrays at a time
+STRIP_ENTRIES = 1 << 15
 
 
 def drawn(*parts: Column) -> Column:
@@ -36,59 +38,62 @@ def seeded_sparse_matrix(index: DataFrame, n: int, seed: int) -> DataFrame:
     return first.withColumnRenamed("k", "i").join(index, "id").select("i", F.col("k").alias("j"), "v")
 
 
-def _dense(part: pd.DataFrame, rows: int, columns: int) -> np.ndarray:
-    cells = np.zeros((rows, columns))
-    cells[part.row.to_numpy(), part.column.to_numpy()] = part.v.to_numpy()
-    return cells
+def _tile_mismatches(tile: pd.DataFrame, tolerance: float) -> int:
+    """In how many cells the ``c`` entries of a tile differ from the dense product of its ``a`` and ``b`` entries."""
+    left, right, got = (tile[tile.side == side] for side in "abc")
+
+    def numbered(*parts: pd.Series) -> tuple[int, list[np.ndarray]]:
+        known, at = np.unique(np.concatenate([part.to_numpy() for part in parts]), return_inverse=True)
+        return len(known), np.split(at, np.cumsum([len(part) for part in parts])[:-1])
+
+    def dense(shape: tuple[int, int], row: np.ndarray, column: np.ndarray, v: np.ndarray) -> np.ndarray:
+        cells = np.zeros(shape)
+        cells[row, column] = v
+        return cells
+
+    n_rows, (left_row, got_row) = numbered(left.i, got.i)
+    n_inner, (left_inner, right_inner) = numbered(left.j, right.i)
+    n_columns, (right_column, got_column) = numbered(right.j, got.j)
+    total, magnitude = np.zeros((n_rows, n_columns)), np.zeros((n_rows, n_columns))
+    for start in range(0, n_inner, INNER):
+        size = min(INNER, n_inner - start)
+        x_part, y_part = (at // INNER == start // INNER for at in (left_inner, right_inner))
+        x = dense((n_rows, size), left_row[x_part], left_inner[x_part] - start, left.v.to_numpy()[x_part])
+        y = dense((size, n_columns), right_inner[y_part] - start, right_column[y_part], right.v.to_numpy()[y_part])
+        total += x @ y
+        magnitude += np.abs(x) @ np.abs(y)
+    found = dense((n_rows, n_columns), got_row, got_column, got.v.to_numpy())
+    return int((~(np.abs(found - total) <= tolerance * magnitude)).sum())
 
 
 def dense_mismatches(a: DataFrame, b: DataFrame, product: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """``n``: in how many cells ``product`` differs from the dense product of ``a`` and ``b``, one row per tile.
 
-    All have one row per cell; absent cells are 0. Rows, columns and inner
-    indices are numbered densely and the product is cut into square tiles. A task makes
-    one tile: it multiplies dense blocks over the whole inner index, so its memory is a few
-    tiles and the rows it was sent. A cell may differ by ``tolerance`` times the sum
-    of its terms' magnitudes. Work grows with the cube of the matrix, as for any dense product.
+    All have one row per cell; absent cells are 0. A tile is about ``TILE`` rows of ``a``
+    with all rows of ``b`` that they meet, multiplied as dense arrays. Inner indices at which all these
+    rows are 0, and columns in which all those of ``b`` are, would add zeros to zeros and are left
+    out, so the work grows with the entries and not with the cube of the matrix. Every cell of
+    ``product`` is in some tile, also where the dense product is 0. A tile that meets
+    many entries of ``b`` is cut by columns into strips of about ``STRIP_ENTRIES``, each made by a task of its own.
+    A cell may differ by ``tolerance`` times the sum of its terms' magnitudes.
     """
+    n_tiles = -(-a.select("i").union(product.select("i")).distinct().count() // TILE)
+    tile, strips = F.pmod(F.xxhash64("i"), F.lit(max(n_tiles, 1))).alias("tile"), F.coalesce("strips", F.lit(1).cast("bigint"))
+    strip = F.pmod(F.xxhash64("j"), strips)
+
+    met = a.select(tile, F.col("j").alias("k")).distinct()
+    lengths = b.groupBy(F.col("i").alias("k")).agg(F.count("v").alias("length"))
+    cuts = met.join(lengths, "k").groupBy("tile").agg(F.ceil(F.sum("length") / STRIP_ENTRIES).alias("strips"))
+
+    every_strip = F.explode(F.sequence(F.lit(0).cast("bigint"), strips - 1))
+    rows_met = met.join(b.withColumnRenamed("i", "k"), "k").select("tile", F.col("k").alias("i"), "j", "v")
+    sides = [("a", a.select(tile, "i", "j", "v"), every_strip), ("b", rows_met, strip), ("c", product.select(tile, "i", "j", "v"), strip)]
+    placed = [rows.join(cuts, "tile", "left").select(F.lit(side).alias("side"), "tile", at.alias("strip"), "i", "j", "v") for side, rows, at in sides]
+
+    def compare(cells: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"n": [_tile_mismatches(cells, tolerance)]})
 
-    def positions(*names: Column, sides: tuple[DataFrame, ...]) -> DataFrame:
-        values = [side.select(name.alias("key")) for name, side in zip(names, sides, strict=True)]
-        return checkpointed(dense_index(values[0].union(values[1]).distinct(), "key"))
-
-    i, j = F.col("i"), F.col("j")
-    rows, inner, columns = positions(i, i, sides=(a, product)), positions(j, i, sides=(a, b)), positions(j, j, sides=(b, product))
-    n_inner = inner.count()
-    row_tiles, column_tiles = (F.lit(-(-side.count() // TILE)).cast("bigint") for side in (rows, columns))
-
-    def placed(side: DataFrame, at_i: DataFrame, at_j: DataFrame) -> DataFrame:
-        numbered = side.join(at_i.select(i_key.alias("i"), F.col("id").alias("row")), "i")
-        return numbered.join(at_j.select(i_key.alias("j"), F.col("id").alias("column")), "j")
-
-    def every(tiles: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1))
-
-    i_key, row, column = F.col("key"), F.col("row"), F.col("column")
-    row_tile, column_tile = F.floor(row / TILE), F.floor(column / TILE)
-    sides = [
-        placed(a, rows, inner).select(F.lit("a").alias("side"), row_tile.alias("down"), every(column_tiles).alias("across"), row % TILE, column, "v"),
-        placed(b, inner, columns).select(F.lit("b").alias("side"), every(row_tiles).alias("down"), column_tile.alias("across"), row, column % TILE, "v"),
-        placed(product, rows, columns).select(F.lit("c").alias("side"), row_tile.alias("down"), column_tile.alias("across"), row % TILE, column % TILE, "v"),
-    ]
-    cells = sides[0].union(sides[1]).union(sides[2]).toDF("side", "down", "across", "row", "column", "v")
-
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        left, right, got = (tile[tile.side == side] for side in "abc")
-        total, magnitude = np.zeros((TILE, TILE)), np.zeros((TILE, TILE))
-        for start in range(0, n_inner, TILE):
-            x = _dense(left[left.column.between(start, start + TILE - 1)].assign(column=lambda p: p.column - start), TILE, TILE)
-            y = _dense(right[right.row.between(start, start + TILE - 1)].assign(row=lambda p: p.row - start), TILE, TILE)
-            total += x @ y
-            magnitude += np.abs(x) @ np.abs(y)
-        close = np.abs(_dense(got, TILE, TILE) - total) <= tolerance * magnitude
-        return pd.DataFrame({"n": [int((~close).sum())]})
-
-    return cells.groupBy("down", "across").applyInPandas(compare, "n bigint")
+    return placed[0].union(placed[1]).union(placed[2]).groupBy("tile", "strip").applyInPandas(compare, "n bigint")
 
 
 def random_product_check(b: DataFrame, seed: int = 42) -> DataFrame:

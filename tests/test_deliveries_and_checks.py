@@ -96,6 +96,24 @@ def test_dense_check_finds_every_wrong_cell(spark, monkeypatch):
     assert mismatches({}) == sum(v != 0 for v in product.values())
 
 
+def test_dense_check_grows_with_the_entries(spark, monkeypatch):
+    monkeypatch.setattr(dense_check, "TILE", 3)
+    diagonal = spark.range(90).selectExpr("id AS i", "id AS j", "2D AS v")
+    tiles = dense_check.dense_mismatches(diagonal, diagonal, diagonal.selectExpr("i", "j", "4D AS v")).collect()
+    assert len(tiles) <= 30 and sum(r.n for r in tiles) == 0
+
+
+def test_dense_check_cuts_long_rows_into_strips(spark, monkeypatch):
+    monkeypatch.setattr(dense_check, "STRIP_ENTRIES", 100)
+    monkeypatch.setattr(dense_check, "INNER", 2)
+    a = spark.range(5).selectExpr("0L AS i", "id AS j", "1D AS v")
+    b = spark.range(2000).selectExpr("id % 5 AS i", "id DIV 5 AS j", "id + 1D AS v")
+    product = b.groupBy("j").agg({"v": "sum"}).toDF("j", "v").selectExpr("0L AS i", "j", "v")
+    tiles = dense_check.dense_mismatches(a, b, product).collect()
+    assert len(tiles) == 20 and sum(r.n for r in tiles) == 0
+    assert sum(r.n for r in dense_check.dense_mismatches(a, b, product.where("j != 7")).collect()) == 1
+
+
 def test_a_broken_product_is_reported(spark, monkeypatch):
     b = spark.createDataFrame([(i * 7, j, float(i + j)) for i in range(20) for j in range(0, 20, 3)], CELLS)
     good = dense_check.random_product_check(b).first()
