@@ -39,6 +39,11 @@ STEMS = (4, 5)
 WORD, STEM, SIGNS = (zlib.crc32(kind) for kind in (b"w ", b"s ", b"p "))  # where the hashes of each kind start
 METADATA = ("lang", "source", "n_chars")
 
+LONG_WORD = 32
+CRC_TABLE = np.array([zlib.crc32(bytes([i])) ^ zlib.crc32(b"\0") for i in range(256)], dtype=np.uint32)
+IS_LETTER = np.array([i < 128 and chr(i).isalnum() for i in range(256)])
+LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
+
 
 def word_features(word: bytes) -> list[int]:
     """Features of one word: its letters, their first four and five, and the signs around them."""
@@ -62,54 +67,110 @@ def shape_features(n: int, distinct: int, again: int) -> list[int]:
     return [zlib.crc32(f.encode()) for f in found]
 
 
-class _Features(dict):
-    """Features by word, computed when first asked for; ``only`` keeps those a model uses."""
-
-    def __init__(self, only: frozenset[int] | None = None) -> None:
-        self.only = only
-        self.shared: dict[str, tuple[int, ...]] = {}  # of beginnings and signs, which many words have in common
-
-    def _used(self, found: list[int]) -> tuple[int, ...]:
-        return tuple(f for f in found if self.only is None or f in self.only)
-
-    def __missing__(self, word: bytes) -> tuple[int, ...]:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-            self.shared.clear()
-        text = word[:-1].decode("utf-8", "replace")  # a space follows every word
-        letters = text.rstrip(".,")
-        core = letters.lower()
-        if core.isalnum() and len(core) == len(letters):  # the first six letters and the signs tell all but the word's own feature
-            rest = core[:5] + "x" * (len(core) > 5) + text[len(core) :]
-            shared = self.shared.get(rest)
-            if shared is None:
-                shared = self.shared[rest] = self._used(word_features(rest.encode())[1:])
-            own = zlib.crc32(core.encode(), WORD)
-            value = shared if self.only is not None and own not in self.only else (own, *shared)
-        else:
-            value = self._used(word_features(word[:-1]))
-        self[word] = value
-        return value
+def _crc32(data: np.ndarray, start: np.ndarray, length: np.ndarray, seed: int) -> np.ndarray:
+    """``zlib.crc32`` of many short stretches of ``data`` at once, byte by byte; long ones are hashed alone."""
+    found = np.full(len(start), seed ^ 0xFFFFFFFF, dtype=np.uint32)
+    order = np.argsort(-length, kind="stable")
+    order = order[np.count_nonzero(length > LONG_WORD) :]
+    at, state = start[order], found[order]
+    longer = len(order) - np.cumsum(np.bincount(length[order], minlength=LONG_WORD + 1))  # stretches of more than i bytes
+    for i, n in enumerate(longer[longer > 0].tolist()):
+        state[:n] = CRC_TABLE[(state[:n] ^ data[at[:n] + i]) & 0xFF] ^ (state[:n] >> 8)
+    found[order] = state
+    found ^= np.uint32(0xFFFFFFFF)
+    for i in np.flatnonzero(length > LONG_WORD).tolist():
+        found[i] = zlib.crc32(data[start[i] : start[i] + length[i]].tobytes(), seed)
+    return found
+
+
+def ascii_word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """``word_features`` of many words at once, as pairs of word number and feature.
+
+    A space follows every word. Words with other than ASCII characters are left out.
+    """
+    raw = np.frombuffer(b"".join(words), dtype=np.uint8)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    word = np.repeat(np.arange(len(words)), lengths)
+    plain = np.bincount(word[raw >= 128], minlength=len(words)) == 0
+    lower, letter = LOWER[raw], np.flatnonzero(IS_LETTER[raw])
+    sign = np.flatnonzero(~IS_LETTER[raw] & (raw != 32))
+
+    n_letters, n_signs = (np.bincount(word[at], minlength=len(words)) for at in (letter, sign))
+    first_letter, first_sign = np.cumsum(n_letters) - n_letters, np.cumsum(n_signs) - n_signs
+    letters, signs = lower[letter], raw[sign]
+    found = []
+
+    def add(which: np.ndarray, data: np.ndarray, start: np.ndarray, length: np.ndarray, kind: int) -> None:
+        found.append((which, _crc32(data, start, length, kind)))
+
+    named = np.flatnonzero(plain & (n_letters > 0))
+    start = letter[first_letter[named]]
+    add(named, lower, start, letter[first_letter[named] + n_letters[named] - 1] + 1 - start, WORD)
+    for n in STEMS:
+        longer = np.flatnonzero(plain & (n_letters > n))
+        add(longer, letters, first_letter[longer], np.full(len(longer), n), STEM)
+    signed = np.flatnonzero(plain & (n_signs > 0))
+    add(signed, signs, first_sign[signed], np.minimum(n_signs[signed], 4), SIGNS)
+    return np.concatenate([w for w, _ in found]), np.concatenate([f for _, f in found]).astype(np.int64)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]][: len(values)]]
+
+
+class _Features:
+    """Features of texts; with ``only``, those that a model uses."""
+
+    def __init__(self, only: Iterable[int] | None = None) -> None:
+        self.only = None if only is None else np.array(sorted(only), dtype=np.int64)
+        self.other: dict[bytes, list[int]] = {}  # of words with other than ASCII characters
+
+    def _remembered(self, word: bytes) -> list[int]:
+        found = self.other.get(word)
+        if found is None:
+            if len(self.other) >= REMEMBERED_WORDS:
+                self.other.clear()
+            found = self.other[word] = word_features(word[:-1])
+        return found
+
+    def _of_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of features of each word, and all features in the order of the words."""
+        word, found = ascii_word_features(words)
+        others = [i for i, w in enumerate(words) if not w.isascii()]
+        theirs = [self._remembered(words[i]) for i in others]
+        word = np.r_[word, np.repeat(np.array(others, dtype=np.int64), np.fromiter(map(len, theirs), np.int64, len(theirs)))]
+        found = np.r_[found, np.fromiter(chain.from_iterable(theirs), np.int64)]
+        used = self._used(found)
+        word, found = word[used], found[used]
+        return np.bincount(word, minlength=len(words)), found[np.argsort(word, kind="stable")]
+
+    def _used(self, found: np.ndarray) -> np.ndarray:
+        if self.only is None:
+            return np.ones(len(found), dtype=bool)
+        if not len(self.only):
+            return np.zeros(len(found), dtype=bool)
+        return self.only[np.minimum(np.searchsorted(self.only, found), len(self.only) - 1)] == found
 
     def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The distinct features of some texts, as pairs of text and feature in order."""
         words = Words(texts)
-        text, kinds = words.text_of(), len(words.distinct)
-        by_word = [self[word] for word in words.distinct.tolist()]
-        counts = np.fromiter(map(len, by_word), np.int64, kinds)
-        flat = np.fromiter(chain.from_iterable(by_word), np.int64, counts.sum())
-        pairs = np.unique(text * max(kinds, 1) + words.number)
-        distinct = np.bincount(pairs // max(kinds, 1), minlength=len(texts))
+        text, kinds = words.text_of(), max(len(words.distinct), 1)
+        counts, flat = self._of_words(words.distinct.tolist())
+        pairs = _distinct(text * kinds + words.number)
+        owner, word = np.divmod(pairs, kinds)
+        distinct = np.bincount(owner, minlength=len(texts))
         again = np.bincount(text[1:][(words.number[1:] == words.number[:-1]) & (text[1:] == text[:-1])], minlength=len(texts))
-        shapes = [self._used(shape_features(*shape)) for shape in zip(words.n_words.tolist(), distinct.tolist(), again.tolist(), strict=True)]
-
-        owner, word = pairs // max(kinds, 1), pairs % max(kinds, 1)
-        has = counts[word] > 0 if kinds else np.zeros(0, bool)
-        owner, word = owner[has], word[has]
+        shapes = [shape_features(*shape) for shape in zip(words.n_words.tolist(), distinct.tolist(), again.tolist(), strict=True)]
+        shape_owner = np.repeat(np.arange(len(texts)), [len(s) for s in shapes])
+        shape = np.fromiter(chain.from_iterable(shapes), np.int64)
+        used = self._used(shape)
+
+        if len(word):
+            has = counts[word] > 0
+            owner, word = owner[has], word[has]
         at = expand((np.cumsum(counts) - counts)[word], counts[word])
-        owners = np.r_[np.repeat(owner, counts[word]), np.repeat(np.arange(len(texts)), [len(s) for s in shapes])]
-        found = np.r_[flat[at], np.fromiter(chain.from_iterable(shapes), np.int64)]
-        both = np.unique((owners << 32) | found)  # features are 32-bit numbers
+        both = _distinct((np.r_[np.repeat(owner, counts[word]), shape_owner[used]] << 32) | np.r_[flat[at], shape[used]])  # features are 32-bit numbers
         return both >> 32, both & 0xFFFFFFFF
 
 
@@ -290,7 +351,7 @@ def _metadata_score(view: View) -> Column:
 
 def _text_score(text: Column, view: View) -> Column:
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        seen = _Features(frozenset(view.weights))
+        seen = _Features(view.weights)
         names = np.array(sorted(view.weights), dtype=np.int64)
         weights = np.array([view.weights[name] for name in names.tolist()])
         for batch in batches:

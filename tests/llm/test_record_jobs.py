@@ -171,3 +171,17 @@ def test_only_labels_of_given_documents_count(spark, monkeypatch):
     for none in (labels.limit(0), labels.where("doc_id >= 100")):
         scored = quality.with_quality(docs, quality.fit(docs, none), "scored")
         assert scored.where("not scored.rejected").count() == 100
+
+
+def test_features_of_plain_words_are_computed_together(monkeypatch):
+    # Made-up words: ASCII ones never reach the function for single words, and get the same features.
+    words = [b"plain", b"Word,", b"don't", b"(x)", b"--", b"12.50", b"abcd", b"abcde.", b"a" * 40 + b"?!?!?", b"\x7fab"]
+    expected = [sorted({*quality.word_features(word)}) for word in words]
+    calls = []
+    of_one_word = quality.word_features
+    monkeypatch.setattr(quality, "word_features", lambda word: calls.append(word) or of_one_word(word))
+    shape = {*quality.shape_features(1, 1, 0)}
+    owner, found = quality._Features().of([*words, "été.".encode()])
+    for i, features in enumerate([*expected, sorted(of_one_word("été.".encode()))]):
+        assert sorted({*found[owner == i].tolist()} - shape) == features
+    assert calls == ["été.".encode()]
