@@ -1,7 +1,7 @@
 """From a wiki page dump to a link graph: valid names, anchors inside the
 body, relative links resolved to page names, one sorted link set per page.
 
-Only anchor extraction runs in Python (an Arrow UDF); name
+Only anchor extraction runs in Python (a UDF); name
 filtering happens before it, so invalid pages are never parsed, and every
 other step is a Spark SQL expression or aggregate.
 """

@@ -47,6 +47,11 @@ def test_a_batch_is_parsed_a_page_at_a_time():
     assert anchors_of_batch(batch.slice(0, 0)).to_pylist() == []
 
 
+def test_pages_reach_the_parser_in_small_batches(spark):
+    plan = link_ops.link_graph(read_page_dump(line_table(spark, PAGES)))._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
 def _reference_links(html):
     parser = xml.parsers.expat.ParserCreate()
     stack, hrefs = [], []
