@@ -31,8 +31,8 @@ from quarry.llm.text import text_slices
 
 WINDOW = 35
 PART_BYTES = 12 << 20
-PARTS_PER_BUCKET = 4  # fewer buckets than parts make fewer and longer messages between them
 SLICE_BYTES = 1 << 20
+LOOKUP_VALUES = 1 << 16
 
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -119,24 +119,39 @@ def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _contains(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
-    if not len(sorted_values):
-        return np.zeros(len(values), dtype=bool)
-    at = np.minimum(np.searchsorted(sorted_values, values), len(sorted_values) - 1)
-    return sorted_values[at] == values
+    found = np.zeros(len(values), dtype=bool)
+    for start in range(0, len(values) if len(sorted_values) else 0, LOOKUP_VALUES):
+        some = values[start : start + LOOKUP_VALUES]
+        at = np.minimum(np.searchsorted(sorted_values, some), len(sorted_values) - 1)
+        found[start : start + LOOKUP_VALUES] = sorted_values[at] == some
+    return found
+
+
+def _sorted(arrays: list[np.ndarray]) -> np.ndarray:
+    values = np.concatenate(arrays)
+    values.sort()
+    return values
+
+
+def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows of sorted columns start a run of equal rows, and which of these runs have more than one row."""
+    first = np.ones(len(columns[0]) + 1, dtype=bool)
+    first[1:-1] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return first[:-1], ~first[1:][first[:-1]]
 
 
 def _distinct_pairs(buckets: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs, sorted, and which of them occur more than once."""
     order = np.lexsort((codes, buckets))
     buckets, codes = buckets[order], codes[order]
-    first = np.flatnonzero(np.r_[True, (codes[1:] != codes[:-1]) | (buckets[1:] != buckets[:-1])][: len(codes)])
-    return buckets[first], codes[first], np.diff(np.r_[first, len(codes)]) > 1
+    first, repeated = _runs(buckets, codes)
+    return buckets[first], codes[first], repeated
 
 
 def _distinct(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values, and which of them occur more than once."""
-    first = np.flatnonzero(np.r_[True, sorted_values[1:] != sorted_values[:-1]][: len(sorted_values)])
-    return sorted_values[first], np.diff(np.r_[first, len(sorted_values)]) > 1
+    first, repeated = _runs(sorted_values)
+    return sorted_values[first], repeated
 
 
 def _texts(part: pa.Table, slice_bytes: int = SLICE_BYTES):
@@ -160,9 +175,9 @@ def _met(code: type):
 
     def met(rows: pa.Table) -> pa.Table:
         codes, blocks, repeated = ([np.frombuffer(x, dtype=code) for x in rows.column(c).to_pylist()] for c in ("codes", "blocks", "repeated"))
-        distinct, shared = _distinct(np.sort(np.concatenate(codes)))
-        shared |= _contains(np.sort(np.concatenate(repeated)), distinct)
-        shared &= _contains(np.sort(np.concatenate(blocks)), distinct)
+        distinct, shared = _distinct(_sorted(codes))
+        shared |= _contains(_sorted(repeated), distinct)
+        shared &= _contains(_sorted(blocks), distinct)
         shared = distinct[shared]
         high = np.uint64(rows.column("bucket")[0].as_py() << 32 if code is np.uint32 else 0)
         answers = [(x[_contains(shared, x)].astype(np.uint64) | high).tobytes() for x in codes]
@@ -194,7 +209,7 @@ def with_repeats_removed(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     block = (window + 1) // 2
     size = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     parts = int(size // PART_BYTES) + 1
-    buckets = parts // PARTS_PER_BUCKET + 1
+    buckets = parts  # a bucket then gets about as many hashes as a part has, however many parts there are
     doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     keyed = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("part"), doc.alias("doc"), "text")
 
@@ -205,8 +220,8 @@ def with_repeats_removed(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             starts = words.window_starts(block)
             keys.append(_anchor_keys(words.hashes(starts, block, seed=1), buckets))
             blocks.append(keys[-1][words.place()[starts] % block == 0])
-        distinct, repeated = _distinct(np.sort(np.concatenate(keys)))
-        is_block = _contains(np.sort(np.concatenate(blocks)), distinct)
+        distinct, repeated = _distinct(_sorted(keys))
+        is_block = _contains(_sorted(blocks), distinct)
         return _sent(part.column("part")[0].as_py(), distinct, distinct >> np.uint64(32), is_block, repeated, np.uint32)
 
     def extend(part: pa.Table, shared: pa.Table) -> pa.Table:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -48,6 +51,21 @@ def test_repeats_of_an_empty_table(spark):
     assert repeats.with_repeats_removed(docs_frame(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_comparing_hashes_takes_little_more_memory_than_they_do():
+    draw = np.random.default_rng(3)
+    codes = [np.unique(draw.integers(0, 1 << 22, 1 << 18, dtype=np.uint32)) for _ in range(4)]
+    packed = [c.tobytes() for c in codes]
+    rows = pa.table({"part": range(4), "bucket": [0] * 4, "codes": packed, "blocks": packed, "repeated": [b""] * 4})
+    tracemalloc.start()
+    answers = repeats._met(np.uint32)(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    counts = Counter(np.concatenate(codes).tolist())
+    for part, answer in zip(answers["part"].to_pylist(), answers["codes"].to_pylist(), strict=True):
+        assert np.frombuffer(answer, np.uint64).tolist() == [c for c in codes[part].tolist() if counts[c] > 1]
+    assert peak < 6 * sum(map(len, packed))
+
+
 def simhash(text: str | None) -> int:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, min(len(words), 1)))]
