@@ -11,6 +11,9 @@ A text splits into words before a space that follows another character and
 around line breaks, because no piece of the vocabulary reaches across. This is
 checked when a model is read; a model with such pieces treats each text as one
 word.
+
+Results go back to Spark a slice of texts at a time. A batch of texts may be
+large, and its ids and decoded texts together are several times its size.
 """
 
 from __future__ import annotations
@@ -297,8 +300,7 @@ def encode(text: Column, model: bytes) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen = _WordIds(piece_model(model))
         for batch in batches:
-            parts = [seen.ids_of(texts) for texts in text_slices(batch)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            yield from map(seen.ids_of, text_slices(batch))
 
     return F.arrow_udf(encoded, "array<int>")(text)
 
@@ -315,11 +317,9 @@ def encode_and_decode(text: Column, model: bytes) -> Column:
         pieces = piece_model(model)
         seen = _WordIds(pieces)
         for batch in batches:
-            parts = []
             for texts in text_slices(batch):
                 ids = seen.ids_of(texts)
-                parts.append(pa.StructArray.from_arrays([ids, pa.array(pieces.texts(ids), pa.string())], fields=fields))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct(fields))
+                yield pa.StructArray.from_arrays([ids, pa.array(pieces.texts(ids), pa.string())], fields=fields)
 
     return F.arrow_udf(both, "ids array<int>, decoded string")(text)
 
@@ -334,8 +334,8 @@ def decode(ids: Column, model: bytes) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = piece_model(model)
         for batch in batches:
-            parts = [pa.array(pieces.texts(batch.slice(i, ROWS_AT_ONCE)), pa.string()) for i in range(0, len(batch), ROWS_AT_ONCE)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+            for i in range(0, len(batch), ROWS_AT_ONCE):
+                yield pa.array(pieces.texts(batch.slice(i, ROWS_AT_ONCE)), pa.string())
 
     return F.arrow_udf(decoded, "string")(ids)
 

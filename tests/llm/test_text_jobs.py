@@ -132,6 +132,17 @@ def test_piece_ids_equal_the_library(spark):
             assert (row.ids, row.decoded) == (expected, library.decode(expected))
 
 
+def test_ids_leave_before_their_batch_is_through(monkeypatch):
+    monkeypatch.setattr(pieces.F, "arrow_udf", lambda function, kind: lambda column: function)
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    texts = pa.array(["a few words " * 20_000] * 20)
+    ids = pa.array([[5, 6]] * 2000, pa.list_(pa.int32()))
+    for step, batch in ((pieces.encode, texts), (pieces.encode_and_decode, texts), (pieces.decode, ids)):
+        sizes = [len(part) for part in step(None, model)(iter([batch]))]
+        assert sum(sizes) == len(batch)
+        assert max(sizes) <= len(batch) // 4
+
+
 def test_shards_hold_the_same_mixture(spark):
     rows = [(i, None if i % 7 == 0 else f"t{i}", [None, "big", "big", "small"][i % 4]) for i in range(1001)]
     dealt = sharding.interleaved_shards(spark.createDataFrame(rows, "doc_id long, text string, source string"), 8).toPandas()
